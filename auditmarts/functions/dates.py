@@ -15,6 +15,11 @@ def is_date_text_column(name: str) -> bool:
     return name.lower().endswith(DATE_TEXT_SUFFIXES) or name.lower() in DATE_TEXT_NAMES
 
 
+def is_slashed_date(text: Column) -> Column:
+    """Whether the whole text has the form YYYY/MM/DD; its length settles that for nearly all values."""
+    return (F.octet_length(text) == 10) & text.rlike(SLASHED_DATE)
+
+
 def normalize_date_text(text: Column) -> Column:
     """Dashes for slashes, no time of day, and no trace of an empty input mask such as ``//``.
 

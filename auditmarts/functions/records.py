@@ -4,6 +4,8 @@ Spark's own parsers are forgiving: they mend broken quoting, ignore text after a
 numbers as text. A load that quarantines bad input has to notice all of that.
 """
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,6 +15,8 @@ from pyspark.sql import types as T
 _CSV_FIELD = r'\G("(?:[^"]++|"")*+"|(?!")[^,]*+),'
 _CSV_NULLS = ("", r"\N")
 
+# A key that follows the document and that no document can imitate.
+_REACHED_END = f"end_{uuid.uuid4().hex}"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -53,8 +57,8 @@ def json_document(text: Column, schema: T.StructType) -> Column:
     are read as variants, which remember whether they were quoted.
     """
     fields = [T.StructField(f.name, T.VariantType() if f.dataType == T.StringType() else f.dataType) for f in schema]
-    envelope = T.StructType().add("records", T.ArrayType(T.StructType(fields))).add("whole", "boolean")
-    wrapped = F.concat(F.lit('{"records":'), text, F.lit(',"whole":true}'))
+    envelope = T.StructType().add("records", T.ArrayType(T.StructType(fields))).add(_REACHED_END, "boolean")
+    wrapped = F.concat(F.lit('{"records":'), text, F.lit(f',"{_REACHED_END}":true}}'))
     return F.from_json(wrapped, envelope.add("corrupt", "string"), _STRICT_JSON)
 
 
@@ -69,7 +73,7 @@ def json_is_intact(document: Column, schema: T.StructType) -> Column:
                 result &= value.isNull() | F.schema_of_variant(value).isin("STRING", "VOID")
         return result
 
-    intact = document["corrupt"].isNull() & document["whole"] & F.forall(document["records"], fits)
+    intact = document["corrupt"].isNull() & document[_REACHED_END] & F.forall(document["records"], fits)
     return F.coalesce(intact, F.lit(False))
 
 

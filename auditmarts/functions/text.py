@@ -22,7 +22,8 @@ def matches_whole(text: Column, pattern: str) -> Column:
 
 def strip_cjk(text: Column) -> Column:
     """Delete CJK ideographs; kana, punctuation and the surrounding spaces stay."""
-    return F.regexp_replace(text, CJK_IDEOGRAPHS, "")
+    is_ascii = F.length(text) == F.octet_length(text)
+    return F.when(is_ascii, text).otherwise(F.regexp_replace(text, CJK_IDEOGRAPHS, ""))
 
 
 def look_up(key: Column, mapping: Mapping) -> Column:

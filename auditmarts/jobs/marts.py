@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditmarts.jobs.outcome import Outcome, conclude
-from auditmarts.operators.checks import evaluate, failed_names, max_group_size, uniqueness_verdict
+from auditmarts.operators.checks import distinct_rows_verdict, evaluate, failed_names, max_group_size
 from auditmarts.plans import actions, assurance, manual, organisation, timing
 from auditmarts.plans.consistency import entity_key_verdict
 from auditmarts.plans.security import visible_entities
@@ -48,11 +48,11 @@ def refresh_timing_mart(
     control layer.
     """
     master_list = dimensions["entity_master_list"]
-    transitions = timing.describe_transitions(sources, dimensions["auditing_to_division"], master_list)
+    transitions = timing.count_transitions(sources, dimensions["auditing_to_division"], master_list)
     intervals = timing.status_intervals(sources["wal_state_log"], day)
     drafts = warehouse.mart.stage(
         {
-            "status_timing_input": transitions.distinct(),
+            "status_timing_input": transitions.drop("row_count"),
             "status_timing_fact": timing.number_intervals(intervals, sources["auditing"]),
         }
     )
@@ -60,7 +60,7 @@ def refresh_timing_mart(
     drafts |= warehouse.mart.stage(
         {"status_aggregation": timing.summarise_statuses(fact), "status_moving_average": timing.trailing_mean(fact)}
     )
-    verdicts = [entity_key_verdict(master_list), uniqueness_verdict("transition", timing_input, timing_input.columns)]
+    verdicts = [entity_key_verdict(master_list), distinct_rows_verdict("transition", timing_input)]
     if failed := failed_names(evaluate(verdicts)):
         warehouse.control.table("refused_status_aggregation").replace(drafts["status_aggregation"].read())
         for draft in drafts.values():

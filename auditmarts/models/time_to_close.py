@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 from auditmarts.functions.records import once
 from auditmarts.operators.checks import max_group_size
 from auditmarts.operators.joins import lookup
-from auditmarts.plans.timing import CHANGE_ORDER, dated_changes, status_intervals
-from auditmarts.plans.workflow import count_moves, with_audit_type
+from auditmarts.plans.timing import latest_statuses, status_intervals
+from auditmarts.plans.workflow import count_moves, is_running, with_audit_type
 from auditmarts.sources.inputs import InputFolder
 from auditmarts.sources.storage import materialize
 
-FINAL_STATUSES = ("Closed", "Cancelled")
 LOOK_AHEAD_MOVES = 100
 
 # The most kinds of move that an audit type may have for its whole chain to be worked on as one row.
@@ -20,10 +19,6 @@ _JOINS_PER_WRITE = 5
 _STATE = ["audit_type", "status"]
 
 
-def is_running(status: Column) -> Column:
-    return status.isNull() | ~status.isin(*FINAL_STATUSES)
-
-
 def expected_days(moves: DataFrame, steps: int = LOOK_AHEAD_MOVES, max_in_row: int = MAX_MOVES_IN_ROW) -> DataFrame:
     """Per audit type and status, the expected days of the next ``steps`` moves or up to a final status.
 
@@ -37,11 +32,7 @@ def expected_days(moves: DataFrame, steps: int = LOOK_AHEAD_MOVES, max_in_row: i
 
 def forecast_running_audits(log: DataFrame, auditing: DataFrame) -> DataFrame:
     """Each audit that isn't in a final status, with the days expected from its latest change on."""
-    latest = F.max(F.struct(*CHANGE_ORDER))
-    current = dated_changes(log).groupBy("auditing_id").agg(
-        latest["to_status"].alias("status"), latest["change_date"].alias("since")
-    )
-    running = with_audit_type(current.where(is_running(F.col("status"))), auditing)
+    running = with_audit_type(latest_statuses(log).where(is_running(F.col("status"))), auditing)
     outlook = expected_days(count_moves(status_intervals(log), auditing))
     return lookup(running, outlook, _STATE, nulls_match=True).select(
         "auditing_id", *_STATE, "since", F.coalesce("expected_days", F.lit(0.0)).alias("expected_days")

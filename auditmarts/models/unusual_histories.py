@@ -23,8 +23,8 @@ _OBSERVATION = [*_CONTEXT, "next_status", "days"]
 _SCORE_DECIMALS = 3
 
 
-def observe_histories(intervals: DataFrame, auditing: DataFrame) -> DataFrame:
-    """One row per interval and signal, holding what was observed and what it is to be compared with."""
+def observe_histories(intervals: DataFrame) -> DataFrame:
+    """One row per typed interval and signal, holding what was observed and what it is to be compared with."""
 
     def observation(signal: str, applies: Column, status: Column, next_status: Column, days: Column) -> Column:
         parts = {"signal": F.lit(signal), "status": status, "next_status": next_status, "days": days}
@@ -37,31 +37,36 @@ def observe_histories(intervals: DataFrame, auditing: DataFrame) -> DataFrame:
         observation("duration", is_closed, status, unused, F.col("days")),
         observation("backdating", shift.isNotNull(), unused, unused, shift),
     )
-    typed = with_audit_type(intervals, auditing)
-    return typed.select("auditing_id", "audit_type", F.inline(observations)).where(F.col("signal").isNotNull())
+    return intervals.select("auditing_id", "audit_type", F.inline(observations)).where(F.col("signal").isNotNull())
 
 
 def learn_norms(observations: DataFrame) -> DataFrame:
-    """For every distinct observation, the ``tail``: the share of its context that is as long or as rare."""
+    """Every distinct observation with its ``tail``: the share of its context that is as long or as rare.
+
+    ``rarity`` numbers them within their signal, from the smallest tail on. There are only as many as
+    there are statuses and lengths in days.
+    """
     context = Window.partitionBy(_CONTEXT)
     as_extreme = F.sum("count").over(context.orderBy(F.desc("days"), "count"))
     counts = observations.groupBy(_OBSERVATION).count()
-    return counts.select(*_OBSERVATION, (as_extreme / F.sum("count").over(context)).alias("tail"))
+    norms = counts.select(*_OBSERVATION, (as_extreme / F.sum("count").over(context)).alias("tail"))
+    return norms.withColumn("rarity", F.row_number().over(Window.partitionBy("signal").orderBy("tail", *_OBSERVATION)))
 
 
 def score_histories(observations: DataFrame, norms: DataFrame) -> DataFrame:
     """Per audit: a score for each signal, their sum, and the observation that weighs most, in words."""
-    chance = 1 - F.pow(1 - F.min("tail"), F.count(F.lit(1)))
-    signals = (
+    worst = (
         lookup(observations, norms, _OBSERVATION, "inner", nulls_match=True)
-        .groupBy("auditing_id", "audit_type", "signal")
-        .agg(F.abs(F.log10(chance)).alias("score"), F.min(F.struct("tail", "status", "next_status", "days")).alias("worst"))
+        .groupBy("auditing_id", "signal")
+        .agg(F.min("rarity").alias("rarity"), F.count(F.lit(1)).alias("observations"))
     )
-    signal, worst = F.col("signal"), F.col("worst")
+    chance = 1 - F.pow(1 - F.col("tail"), F.col("observations"))
+    signals = lookup(worst, norms, ["signal", "rarity"], "inner").withColumn("score", F.abs(F.log10(chance)))
+    signal = F.col("signal")
     reason = (
-        F.when(signal == "order", F.format_string("moved from %s to %s", worst["status"], worst["next_status"]))
-        .when(signal == "duration", F.format_string("stayed %d days in %s", worst["days"], worst["status"]))
-        .otherwise(F.format_string("dated a change %d days from when it was saved", worst["days"]))
+        F.when(signal == "order", F.format_string("moved from %s to %s", "status", "next_status"))
+        .when(signal == "duration", F.format_string("stayed %d days in %s", "days", "status"))
+        .otherwise(F.format_string("dated a change %d days from when it was saved", "days"))
     )
 
     def total(score: Column) -> Column:
@@ -87,8 +92,10 @@ def rank_by_score(scored: DataFrame) -> DataFrame:
 
 def rank_histories(log: DataFrame, auditing: DataFrame) -> DataFrame:
     """All audits with a dated change, ranked from the most unusual history to the most ordinary."""
-    observations = materialize(observe_histories(status_intervals(log), auditing), "observations")
-    return rank_by_score(materialize(score_histories(observations, learn_norms(observations)), "scores"))
+    intervals = with_audit_type(status_intervals(log).drop("step_no", "end_date"), auditing)
+    observations = observe_histories(materialize(intervals, "intervals"))
+    norms = materialize(learn_norms(observations), "norms")
+    return rank_by_score(materialize(score_histories(observations, norms), "scores"))
 
 
 def unusual_audit_histories(spark: SparkSession, data_dir: str) -> DataFrame:

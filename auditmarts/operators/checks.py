@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from auditmarts.functions.text import column_named
 from auditmarts.operators.joins import lookup, union_all
 
 log = logging.getLogger(__name__)
@@ -86,6 +87,17 @@ def uniqueness_verdict(name: str, rows: DataFrame, keys: Sequence[str], require_
     return _verdict(name, totals, require_rows)
 
 
+def distinct_rows_verdict(name: str, rows: DataFrame) -> DataFrame:
+    """Passes if no row repeats. Wide rows are compared by a 128-bit digest, so only that is shuffled.
+
+    Equal rows always share their digest, so no repeat can slip through.
+    """
+    # Hashing skips nulls, so where they stand is hashed as well.
+    cells = [part for column in map(column_named, rows.columns) for part in (column, column.isNull())]
+    digests = rows.select([F.xxhash64(F.lit(half), *cells).alias(f"half_{half}") for half in (1, 2)])
+    return uniqueness_verdict(name, digests, digests.columns)
+
+
 def rule_verdict(name: str, rows: DataFrame, broken: Column, require_rows: bool = False) -> DataFrame:
     """Passes if ``broken`` is true for no row; each row for which it is true is a violation."""
     totals = rows.agg(

@@ -58,23 +58,24 @@ def conform_to_schema(
     being read in ``zone``. Free text loses its ideographs and date text is normalised. A value that can't
     take its type becomes null and, unless it was empty, is listed in ``REJECTED``.
     """
-    columns, rejections = [], []
+    converted, columns, rejections = {}, [], []
     for target in schema:
         name = target.name.lower()
         raw, raw_type = blank_missing_or_binary(find_field(rows.schema, name), target.dataType)
-        value = _convert(raw, raw_type, target.dataType, zone)
-        if target.dataType not in (raw_type, AS_IN_SOURCE, T.StringType()):
+        converted[f"_converted_{name}"] = _convert(raw, raw_type, target.dataType, zone)
+        value = column_named(f"_converted_{name}")
+        if target.dataType == T.StringType():
+            value = _clean(name, value)
+        elif target.dataType == AS_IN_SOURCE:
+            value = strip_cjk(value) if raw_type == T.StringType() and name in FREE_TEXT_COLUMNS else value
+        elif target.dataType != raw_type:
             rejections.append(_rejection(name, raw, value))
         if isinstance(target.dataType, _EXACT_NUMBER) and name not in keep_nulls:
             value = fill_numeric_nulls(raw, value, target.dataType)
-        if target.dataType == T.StringType():
-            value = _clean(name, value)
-        elif target.dataType == AS_IN_SOURCE and raw_type == T.StringType() and name in FREE_TEXT_COLUMNS:
-            value = strip_cjk(value)
         columns.append(value.alias(name))
     rejected = F.array(*rejections).cast("array<struct<column_name:string,raw_value:string>>")
     any_rejected = F.coalesce(*rejections).isNotNull() if rejections else F.lit(False)
-    return rows.select(*columns, F.when(any_rejected, rejected).alias(REJECTED))
+    return rows.withColumns(converted).select(*columns, F.when(any_rejected, rejected).alias(REJECTED))
 
 
 def rejected_values(conformed: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ def is_root(parent_id: Column) -> Column:
 
 
 def resolve_chains(nodes: DataFrame, carry: Sequence[str]) -> DataFrame:
-    """Return ``id`` and ``chain`` for every node: the ``carry`` columns from its root down to itself.
+    """Add to every node its ``chain``: the ``carry`` columns of the nodes from its root down to itself.
 
     ``nodes`` has a unique ``id`` and a ``parent_id``. The chain is null for a node that reaches no root
     because it lies under an unknown parent or on or under a cycle.
@@ -28,7 +28,7 @@ def resolve_chains(nodes: DataFrame, carry: Sequence[str]) -> DataFrame:
     exist, and whatever is still climbing is going in circles.
     """
     stretches = nodes.select(
-        "id",
+        "*",
         F.array(F.struct(*carry)).alias("chain"),
         F.when(~is_root(F.col("parent_id")), F.col("parent_id")).alias("above"),
     )
@@ -44,17 +44,18 @@ def resolve_chains(nodes: DataFrame, carry: Sequence[str]) -> DataFrame:
         stretches = materialize(longer, "chains")
         reach *= _HOPS_PER_PASS + 1
         if not progress.get["climbing"] or progress.get["deepest"] != reach:
-            return stretches.select("id", F.when(finished, F.col("chain")).alias("chain"))
+            return stretches.select(*nodes.columns, F.when(finished, F.col("chain")).alias("chain"))
 
 
 def _climb(stretches: DataFrame) -> DataFrame:
     """Prepend the next stretches; a missing node leaves a null chain with nothing above it."""
-    upper = stretches.toDF("target", "upper_chain", "upper_above")
+    upper = stretches.select("id", "chain", "above").toDF("target", "upper_chain", "upper_above")
+    own = stretches.drop("chain", "above").columns
     finished = F.col("above").isNull()
     for _ in range(_HOPS_PER_PASS):
         # Finished nodes look themselves up, which spreads them evenly instead of piling them on null.
         stretches = lookup(stretches.withColumn("target", F.coalesce("above", "id")), upper, "target").select(
-            "id",
+            *own,
             F.when(finished, F.col("chain")).otherwise(F.concat("upper_chain", "chain")).alias("chain"),
             F.when(~finished, F.col("upper_above")).alias("above"),
         )

@@ -19,8 +19,8 @@ def lookup(
 
     Adaptive execution splits a hot partition only if both sides come straight from a shuffle and no
     later step relies on the join's partitioning. A plain equi-join loses that as soon as ``details`` was
-    aggregated by the same key. Null-safe equality partitions by derived keys that no neighbouring step
-    shares, so the join can always be split.
+    aggregated by the same key. Null-safe equality partitions by derived keys, which only another lookup
+    on the same key shares, so avoid just that: two such lookups in a row.
     """
     keys = [on] if isinstance(on, str) else list(on)
     renamed = {key: f"_looked_up_{key}" for key in keys}

@@ -9,7 +9,7 @@ from auditmarts.functions.dates import parse_date_text
 from auditmarts.functions.flags import is_set
 from auditmarts.functions.paths import classify_division
 from auditmarts.operators.joins import lookup
-from auditmarts.plans.organisation import link_audits_to_divisions, resolve_entity_tree
+from auditmarts.plans.organisation import link_audits_to_divisions, trace_entities
 from auditmarts.settings import REPORTING_DAY
 from auditmarts.sources.inputs import InputFolder, Tables
 
@@ -29,12 +29,12 @@ def summed_measures() -> list[Column]:
     return [F.sum(name).alias(name) for name in AUDIT_MEASURES]
 
 
-def roll_up_findings(sources: Tables, tree: DataFrame) -> DataFrame:
+def roll_up_findings(sources: Tables) -> DataFrame:
     """The distinct audits at or below each node of the organisation tree, and their findings."""
-    nodes = tree.where("resolved")
+    nodes = trace_entities(sources["audit_universe"]).where(F.col("chain").isNotNull())
     measures = measure_audits(sources["auditing"], sources["issue"])
     links = lookup(sources["contains_pu"], measures, "auditing_id", "inner")
-    ancestors = nodes.select(F.col("id").alias("planning_unit_id"), "ancestor_ids")
+    ancestors = nodes.select(F.col("id").alias("planning_unit_id"), F.col("chain.id").alias("ancestor_ids"))
     totals = (
         lookup(links, ancestors, "planning_unit_id", "inner")
         .select(F.explode("ancestor_ids").alias("id"), "auditing_id", *AUDIT_MEASURES)
@@ -42,8 +42,7 @@ def roll_up_findings(sources: Tables, tree: DataFrame) -> DataFrame:
         .groupBy("id")
         .agg(*summed_measures())
     )
-    names = nodes.select("id", F.element_at("ancestor_names", -1).alias("entity_name"))
-    return names.join(totals, "id", "left").fillna(0, AUDIT_MEASURES)
+    return nodes.select("id", "entity_name").join(totals, "id", "left").fillna(0, AUDIT_MEASURES)
 
 
 def measure_coverage(sources: Tables, day: date = REPORTING_DAY) -> DataFrame:
@@ -156,8 +155,7 @@ def _earlier_sightings(sightings: DataFrame) -> DataFrame:
 
 def entity_finding_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audits and findings rolled up the organisation tree."""
-    sources = InputFolder(spark, data_dir)
-    return roll_up_findings(sources, resolve_entity_tree(sources["audit_universe"]))
+    return roll_up_findings(InputFolder(spark, data_dir))
 
 
 def audit_coverage(spark: SparkSession, data_dir: str, day: date = REPORTING_DAY) -> DataFrame:

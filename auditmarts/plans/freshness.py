@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from auditmarts.functions.dates import day_in_zone
@@ -74,6 +74,34 @@ def find_outages(history: DataFrame, day: date = REPORTING_DAY, zone: str = WARE
     )
 
 
+def summarise_runs(history: DataFrame) -> DataFrame:
+    """Per task: its distinct runs by result, their waiting and running times, and its latest error."""
+    state, failed = F.col("run_state"), F.col("run_state") == "FAILED"
+
+    def seconds(start: str, end: str) -> Column:
+        return F.unix_seconds(end) - F.unix_seconds(start)
+
+    last_failure = F.max(F.when(failed, F.struct("scheduled_time", "error_message")))
+    return (
+        history.distinct()
+        .groupBy("name")
+        .agg(
+            F.count(F.lit(1)).alias("runs"),
+            F.count_if(state == "SUCCEEDED").alias("succeeded"),
+            F.count_if(failed).alias("failed"),
+            F.avg(seconds("scheduled_time", "query_start_time")).alias("mean_wait_seconds"),
+            F.max(seconds("query_start_time", "completed_time")).alias("max_run_seconds"),
+            last_failure["scheduled_time"].alias("last_failed"),
+            last_failure["error_message"].alias("last_error"),
+        )
+    )
+
+
 def task_outages(spark: SparkSession, data_dir: str, day: date = REPORTING_DAY) -> DataFrame:
     """The stretches of days on which a warehouse task did not start."""
     return find_outages(InputFolder(spark, data_dir)["task_history"], day)
+
+
+def task_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each warehouse task fails and how long it takes; a task that only fails is still fresh."""
+    return summarise_runs(InputFolder(spark, data_dir)["task_history"])

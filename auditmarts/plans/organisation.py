@@ -30,10 +30,15 @@ def business_units(entities: DataFrame) -> DataFrame:
     return entities.where(F.col("au_type") == BUSINESS_UNIT)
 
 
-def resolve_entity_tree(universe: DataFrame) -> DataFrame:
+def trace_entities(universe: DataFrame) -> DataFrame:
+    """Every node with the ``chain`` of ids and names from its root down, null if it reaches no root."""
+    return resolve_chains(universe.select("id", "parent_id", "entity_name"), ["id", "entity_name"])
+
+
+def list_ancestors(traced: DataFrame) -> DataFrame:
     """Depth, root and ancestors of every node; nodes that reach no root are flagged, not dropped."""
     chain = F.col("chain")
-    return resolve_chains(universe, ["id", "entity_name"]).select(
+    return traced.select(
         "id",
         chain.isNotNull().alias("resolved"),
         F.get(chain, 0)["id"].alias("root_id"),
@@ -43,10 +48,10 @@ def resolve_entity_tree(universe: DataFrame) -> DataFrame:
     )
 
 
-def flatten_entity_tree(tree: DataFrame, universe: DataFrame, levels: int = DRILL_DOWN_LEVELS) -> DataFrame:
+def flatten_entities(traced: DataFrame, levels: int = DRILL_DOWN_LEVELS) -> DataFrame:
     """One name column for each of the top ``levels`` ancestors of every node."""
-    flat = tree.select("id", "depth", *tree_flat(F.col("ancestor_names"), levels))
-    return universe.select("id", "entity_name").join(flat, "id")
+    names = F.col("chain")["entity_name"]
+    return traced.select("id", "entity_name", F.array_size(names).alias("depth"), *tree_flat(names, levels))
 
 
 def unit_paths(universe: DataFrame) -> DataFrame:
@@ -61,10 +66,10 @@ def link_audits_to_divisions(sources: Tables) -> DataFrame:
     Every audit appears. Its links that lead to no active path, or the lack of any link, give one row
     with a null path.
     """
-    links = lookup(sources["contains_pu"], unit_paths(sources["audit_universe"]), "planning_unit_id")
-    paths = links.select("auditing_id", "cc_sort_order").distinct()
     audits = sources["auditing"].select(F.col("id").alias("auditing_id"))
-    bridge = with_children(audits, paths, "auditing_id")
+    links = with_children(audits, sources["contains_pu"], "auditing_id")
+    resolved = lookup(links, unit_paths(sources["audit_universe"]), "planning_unit_id")
+    bridge = resolved.select("auditing_id", "cc_sort_order").distinct()
     return bridge.withColumn("division", classify_division(F.col("cc_sort_order")))
 
 
@@ -100,10 +105,9 @@ def division_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """The organisation's parent links, resolved into depth, root and ancestors."""
-    return resolve_entity_tree(InputFolder(spark, data_dir)["audit_universe"])
+    return list_ancestors(trace_entities(InputFolder(spark, data_dir)["audit_universe"]))
 
 
 def entity_tree_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     """The organisation tree with one name column per level, for drill-down."""
-    universe = InputFolder(spark, data_dir)["audit_universe"]
-    return flatten_entity_tree(resolve_entity_tree(universe), universe)
+    return flatten_entities(trace_entities(InputFolder(spark, data_dir)["audit_universe"]))

@@ -28,15 +28,10 @@ def scopes_of_path(path: Column) -> Column:
 
 def user_scopes(auditor: DataFrame) -> DataFrame:
     """Each active user with their sorted ``scopes``; a grant inside another of theirs is dropped."""
-    grants = F.col("grants")
-
-    def outermost(grant: Column) -> Column:
-        return F.array_size(F.array_intersect(grants, ancestor_paths(grant))) == 1
-
-    granted = F.sort_array(F.transform(F.filter(grants, outermost), _scope))
+    outermost = F.filter("grants", lambda grant: ~_lies_in_another(grant, F.col("grants")))
+    granted = F.sort_array(F.transform(outermost, _scope))
     scopes = F.when(is_set(F.col("corporate")), F.array(F.lit(EVERYTHING))).otherwise(granted)
-    users = auditor.where(is_set(F.col("active"))).withColumn("grants", F.array_distinct("granted_paths"))
-    return users.select(F.col("id").alias("user_id"), "email", scopes.alias("scopes"))
+    return _active_users(auditor).select("user_id", "email", scopes.alias("scopes"))
 
 
 def visible_entities(auditor: DataFrame, universe: DataFrame, shards: int = WIDE_SCOPE_SHARDS) -> DataFrame:
@@ -86,6 +81,34 @@ def count_visible_findings(sources: Tables) -> DataFrame:
     return lookup(users, totals, "rights").select("user_id", *AUDIT_MEASURES).fillna(0, AUDIT_MEASURES)
 
 
+def find_idle_grants(auditor: DataFrame, universe: DataFrame) -> DataFrame:
+    """Active users' grants that could be revoked without changing what anyone sees.
+
+    ``reason`` is the first that applies: 'no_entity' if no active entity lies at or below the path,
+    'corporate' if the user sees everything anyway, and 'covered' if it lies inside another of their grants.
+    """
+    grant = F.col("granted_path")
+    needless = F.when(is_set(F.col("corporate")), "corporate").when(_lies_in_another(grant, F.col("grants")), "covered")
+    grants = (
+        _active_users(auditor)
+        .withColumn("granted_path", F.explode("grants"))
+        .select("user_id", "email", grant, _scope(grant).alias("scope"), needless.alias("needless"))
+    )
+    inhabited = active_paths(universe).select(F.explode(scopes_of_path(F.col("cc_sort_order"))).alias("scope"))
+    reason = F.when(F.col("count").isNull(), "no_entity").otherwise(F.col("needless"))
+    judged = lookup(grants, inhabited.groupBy("scope").count(), "scope")
+    return judged.where(reason.isNotNull()).select("user_id", "email", grant, reason.alias("reason"))
+
+
+def _active_users(auditor: DataFrame) -> DataFrame:
+    users = auditor.where(is_set(F.col("active"))).withColumnRenamed("id", "user_id")
+    return users.withColumn("grants", F.array_distinct(F.array_compact("granted_paths")))
+
+
+def _lies_in_another(grant: Column, grants: Column) -> Column:
+    return F.array_size(F.array_intersect(grants, ancestor_paths(grant))) > 1
+
+
 def _audits_by_scope(sources: Tables, held: DataFrame) -> DataFrame:
     links = lookup(sources["contains_pu"], unit_paths(sources["audit_universe"]), "planning_unit_id", "inner")
     measured = lookup(links, measure_audits(sources["auditing"], sources["issue"]), "auditing_id", "inner")
@@ -101,3 +124,9 @@ def _scope(path: Column) -> Column:
 def secured_finding_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many audits and findings each active user may see."""
     return count_visible_findings(InputFolder(spark, data_dir))
+
+
+def idle_grants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grants that give their holder nothing, because they are mistyped, outdated or redundant."""
+    sources = InputFolder(spark, data_dir)
+    return find_idle_grants(sources["auditor"], sources["audit_universe"])

@@ -1,6 +1,8 @@
 """Profiles of the source tables that show what cleaning does to them and what it leaves behind."""
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +11,10 @@ from pyspark.sql.types import StringType
 from auditmarts.functions.dates import SLASHED_DATE, is_date_text_column, iso_day, normalize_date_text
 from auditmarts.functions.text import column_named
 from auditmarts.operators import profiling
-from auditmarts.operators.conform import clean_text
+from auditmarts.operators.checks import group_sizes
+from auditmarts.operators.conform import clean_text, conform_to_schema, rejected_values
 from auditmarts.operators.joins import union_all
+from auditmarts.plans.catalog import target_columns, target_schema
 from auditmarts.sources.inputs import SOURCE_TABLES, InputFolder
 
 
@@ -36,13 +40,30 @@ def count_date_spellings(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def text_that_may_keep_slashes(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The tables that hold text, cleaned, without the date-text columns, which lose every slash."""
-    return {
-        name: clean_text(rows.drop(*filter(is_date_text_column, rows.columns)))
-        for name, rows in tables.items()
-        if any(field.dataType == StringType() for field in rows.schema)
-    }
+def text_with_slashes(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The rows that keep a slash through cleaning, cleaned, so that few have to meet a pattern.
+
+    Date-text columns lose every slash and are left out, as are tables without any other text.
+    """
+    kept = {}
+    for name, rows in tables.items():
+        rows = rows.drop(*filter(is_date_text_column, rows.columns))
+        slashed = [column_named(field.name).contains("/") for field in rows.schema if field.dataType == StringType()]
+        if slashed:
+            kept[name] = clean_text(rows.where(reduce(or_, slashed)))
+    return kept
+
+
+def count_rejects(tables: Mapping[str, DataFrame], catalog: DataFrame) -> DataFrame:
+    """Each distinct non-empty value that can't take the type its replica gives it, and its frequency."""
+    columns = target_columns(catalog, list(tables))
+
+    def rejects(name: str, rows: DataFrame) -> DataFrame:
+        conformed = conform_to_schema(rows, target_schema(columns[name], rows.schema))
+        return rejected_values(conformed).withColumn("table_name", F.lit(name))
+
+    values = union_all(rejects(name, rows) for name, rows in tables.items())
+    return group_sizes(values, ["table_name", "column_name", "raw_value"])
 
 
 def date_text_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,13 +73,13 @@ def date_text_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slashed_date_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text columns that still hold whole YYYY/MM/DD values after cleaning."""
-    tables = text_that_may_keep_slashes(_source_tables(spark, data_dir))
+    tables = text_with_slashes(_source_tables(spark, data_dir))
     return profiling.columns_matching_pattern(tables, SLASHED_DATE)
 
 
 def slashed_date_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to three values per text column that still contain a YYYY/MM/DD date after cleaning."""
-    tables = text_that_may_keep_slashes(_source_tables(spark, data_dir))
+    tables = text_with_slashes(_source_tables(spark, data_dir))
     return profiling.pattern_samples(tables, SLASHED_DATE, order_by="id")
 
 
@@ -67,6 +88,11 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.approximate_profile(_source_tables(spark, data_dir))
 
 
+def replication_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of replication: the source values that it would turn into nulls."""
+    return count_rejects(_source_tables(spark, data_dir), InputFolder(spark, data_dir)["catalog_columns"])
+
+
 def _source_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     folder = InputFolder(spark, data_dir)
     return {name: folder[name] for name in SOURCE_TABLES}

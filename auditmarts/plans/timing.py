@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from auditmarts.functions.dates import hour_number
 from auditmarts.functions.text import full_name, look_up
-from auditmarts.operators.checks import check_duplicate_rows
+from auditmarts.operators.checks import check_unique_key, group_sizes, largest_first
 from auditmarts.operators.joins import lookup
 from auditmarts.operators.sequences import heavy_keys, with_neighbours
 from auditmarts.plans.organisation import LOCATION_COLUMNS, link_audits_to_divisions, list_active_entities
 from auditmarts.settings import REPORTING_DAY
 from auditmarts.sources.inputs import InputFolder, Tables
+from auditmarts.sources.storage import materialize
 
 # The regular statuses of an audit, in workflow order.
 WORKFLOW = ("Planned", "Announced", "Fieldwork", "Draft", "Review", "Final", "Followup", "Closed")
@@ -21,43 +22,62 @@ WORKFLOW = ("Planned", "Announced", "Fieldwork", "Draft", "Review", "Final", "Fo
 # What identifies and orders the changes of one audit.
 CHANGE_ORDER = ("change_date", "metatime", "to_status")
 
+TRANSITION_COLUMNS = (
+    *LOCATION_COLUMNS,
+    "cc_sort_order",
+    "audit_number",
+    "audit_title",
+    "audit_status",
+    "ws_sort_order",
+    "ws_status_rank",
+    "lead_auditor",
+    "auditor",
+    "metatime",
+    "from_status",
+    "to_status",
+    "change_date",
+)
+
 MOVING_AVERAGE_DAYS = 7
 
 
-def describe_transitions(sources: Tables, bridge: DataFrame, master_list: DataFrame) -> DataFrame:
-    """Every log row once for each path and location of its audit, with names in place of ids.
+def count_transitions(sources: Tables, bridge: DataFrame, master_list: DataFrame) -> DataFrame:
+    """Each distinct combination of ``TRANSITION_COLUMNS`` with the ``row_count`` of log rows behind it.
 
-    All that is known about an audit is put together first, so the log meets it in a single join.
+    Repeats are counted while the log is still narrow, before it is multiplied by the entities of each
+    audit. The wide rows are shuffled only where they may coincide with another audit's, that is, where
+    the audit is unknown or has no number of its own.
     """
-    people = sources["auditor"].select("id", full_name(F.col("firstname"), F.col("lastname")))
-    audits = sources["auditing"].select(
+    changes = group_sizes(
+        lookup(sources["wal_state_log"], _names(sources["auditor"], "auditor_id", "auditor"), "auditor_id"),
+        ["auditing_id", "auditor", "from_status", *CHANGE_ORDER],
+    )
+    audited = materialize(_audited_entities(sources, bridge, master_list), "audited-entities")
+    rank = look_up(F.col("to_status"), {status: rank for rank, status in enumerate(WORKFLOW, 1)})
+    described = lookup(changes, audited, "auditing_id").withColumns({"ws_sort_order": rank * 10, "ws_status_rank": rank})
+    distinctive = F.col("has_own_number").eqNullSafe(True)
+    merged = described.where(~distinctive).groupBy(*TRANSITION_COLUMNS).agg(F.sum("row_count").alias("row_count"))
+    return described.where(distinctive).select(merged.columns).union(merged)
+
+
+def _audited_entities(sources: Tables, bridge: DataFrame, master_list: DataFrame) -> DataFrame:
+    """All that the timing input tells about an audit, once for each of its paths and locations."""
+    auditing = sources["auditing"]
+    led = lookup(auditing, _names(sources["auditor"], "leading_auditor_id", "lead_auditor"), "leading_auditor_id")
+    audits = lookup(led, check_unique_key(auditing, "a_number"), "a_number").select(
         F.col("id").alias("auditing_id"),
         F.col("a_number").alias("audit_number"),
         F.col("title").alias("audit_title"),
         F.col("status").alias("audit_status"),
-        "leading_auditor_id",
+        "lead_auditor",
+        (F.col("a_number").isNotNull() & F.col("row_count").isNull()).alias("has_own_number"),
     )
-    audits = lookup(audits, people.toDF("leading_auditor_id", "lead_auditor"), "leading_auditor_id")
     locations = master_list.select("cc_sort_order", *LOCATION_COLUMNS).distinct()
-    audited = lookup(lookup(bridge, locations, "cc_sort_order"), audits, "auditing_id", "inner")
+    return lookup(lookup(bridge.drop("division"), audits, "auditing_id", "inner"), locations, "cc_sort_order")
 
-    changes = lookup(sources["wal_state_log"], people.toDF("auditor_id", "auditor"), "auditor_id")
-    rank = look_up(F.col("to_status"), {status: rank for rank, status in enumerate(WORKFLOW, 1)})
-    return lookup(changes, audited, "auditing_id").select(
-        *LOCATION_COLUMNS,
-        "cc_sort_order",
-        "audit_number",
-        "audit_title",
-        "audit_status",
-        (rank * 10).alias("ws_sort_order"),
-        rank.alias("ws_status_rank"),
-        "lead_auditor",
-        "auditor",
-        "metatime",
-        "from_status",
-        "to_status",
-        "change_date",
-    )
+
+def _names(auditor: DataFrame, key: str, name: str) -> DataFrame:
+    return auditor.select(F.col("id").alias(key), full_name(F.col("firstname"), F.col("lastname")).alias(name))
 
 
 def dated_changes(log: DataFrame) -> DataFrame:
@@ -65,6 +85,13 @@ def dated_changes(log: DataFrame) -> DataFrame:
     return log.where(F.col("auditing_id").isNotNull() & F.col("change_date").isNotNull())
 
 
+def latest_statuses(log: DataFrame) -> DataFrame:
+    """The ``status`` of each audit's open interval and ``since`` when it has lasted."""
+    latest = F.max(F.struct(*CHANGE_ORDER))
+    per_audit = dated_changes(log).groupBy("auditing_id")
+    return per_audit.agg(latest["to_status"].alias("status"), latest["change_date"].alias("since"))
+
+
 def status_intervals(log: DataFrame, day: date = REPORTING_DAY, heavy: Sequence[int] | None = None) -> DataFrame:
     """Turn each audit's distinct changes into intervals that follow each other without gap or overlap.
 
@@ -144,12 +171,12 @@ def trailing_mean(intervals: DataFrame, days: int = MOVING_AVERAGE_DAYS) -> Data
 
 def status_timing_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct status change for every audited entity, with location, auditors and status rank."""
-    return _transitions_of(InputFolder(spark, data_dir)).distinct()
+    return _transitions_of(InputFolder(spark, data_dir)).drop("row_count")
 
 
 def duplicate_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the timing input that several log rows give rise to, the most repeated first."""
-    return check_duplicate_rows(_transitions_of(InputFolder(spark, data_dir)))
+    return largest_first(_transitions_of(InputFolder(spark, data_dir)).where(F.col("row_count") > 1))
 
 
 def status_timing_fact(spark: SparkSession, data_dir: str, day: date = REPORTING_DAY) -> DataFrame:
@@ -165,4 +192,4 @@ def status_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _transitions_of(sources: Tables) -> DataFrame:
     master_list = list_active_entities(sources["audit_universe"])
-    return describe_transitions(sources, link_audits_to_divisions(sources), master_list)
+    return count_transitions(sources, link_audits_to_divisions(sources), master_list)

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from auditmarts.functions.dates import hour_number
@@ -11,13 +11,18 @@ from auditmarts.operators.joins import lookup
 from auditmarts.operators.profiling import SKETCH_PRECISION
 from auditmarts.operators.sequences import as_of_join, heavy_keys, with_neighbours
 from auditmarts.plans.organisation import audit_divisions, link_audits_to_divisions
-from auditmarts.plans.timing import closed, dated_changes, status_intervals
+from auditmarts.plans.timing import closed, dated_changes, latest_statuses, status_intervals
 from auditmarts.settings import HISTORY_START, REPORTING_DAY
 from auditmarts.sources.inputs import InputFolder
 
+FINAL_STATUSES = ("Closed", "Cancelled")
 DURATION_PERCENTILES = (50, 90, 99)
 
 
+def is_running(status: Column) -> Column:
+    return status.isNull() | ~status.isin(*FINAL_STATUSES)
+
+
 def with_audit_type(rows: DataFrame, auditing: DataFrame) -> DataFrame:
     """Add the type of each row's audit, which is null for unknown audits."""
     return lookup(rows, auditing.select(F.col("id").alias("auditing_id"), "audit_type"), "auditing_id")
@@ -47,6 +52,15 @@ def find_chain_breaks(log: DataFrame, heavy: Sequence[int] | None = None) -> Dat
     )
 
 
+def find_status_conflicts(auditing: DataFrame, log: DataFrame) -> DataFrame:
+    """Audits whose hand-kept status isn't the one that their latest logged change implies."""
+    logged = latest_statuses(log).withColumnRenamed("status", "logged_status")
+    implied = F.when(is_running(F.col("logged_status")), "open").otherwise(F.lower("logged_status"))
+    audits = auditing.select(F.col("id").alias("auditing_id"), "a_number", F.col("status").alias("audit_status"))
+    compared = audits.join(logged, "auditing_id").withColumn("implied_status", implied)
+    return compared.where(~F.col("audit_status").eqNullSafe(F.col("implied_status")))
+
+
 def attach_status(issue: DataFrame, log: DataFrame, heavy: Sequence[int] | None = None) -> DataFrame:
     """For each finding, the last change that had been saved for its audit when it was entered."""
     findings = issue.select(F.col("id").alias("issue_id"), "auditing_id", "metatime")
@@ -160,6 +174,12 @@ def status_chain_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_chain_breaks(InputFolder(spark, data_dir)["wal_state_log"])
 
 
+def audit_status_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audits on which the status mart and the timing mart would disagree."""
+    sources = InputFolder(spark, data_dir)
+    return find_status_conflicts(sources["auditing"], sources["wal_state_log"])
+
+
 def status_at_finding(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status that each finding's audit was in when the finding was entered."""
     sources = InputFolder(spark, data_dir)

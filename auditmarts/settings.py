@@ -1,6 +1,7 @@
 """Defaults that several reports share; every job takes them as arguments too."""
 
-from datetime import date
+from datetime import date, datetime
+from zoneinfo import ZoneInfo
 
 # The day that reports describe unless the caller names another, and the day their history begins.
 REPORTING_DAY = date(2024, 6, 30)
@@ -11,3 +12,7 @@ WAREHOUSE_ZONE = "CET"
 
 # Models learn from what happened before this day and are judged on what came after.
 LEARNING_CUTOFF = date(2024, 1, 1)
+
+
+def today(zone: str = WAREHOUSE_ZONE) -> date:
+    return datetime.now(ZoneInfo(zone)).date()

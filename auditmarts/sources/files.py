@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from auditmarts.functions.text import matches_whole
+from auditmarts.sources.inputs import literal_rows
 from auditmarts.sources.storage import Location
 
 # Records may hold line breaks, so unpacked files end each with the byte FF, which UTF-8 never uses.
@@ -68,7 +69,11 @@ def unpack_records(staged: DataFrame, folder: str) -> None:
 
 def read_unpacked_records(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """``file_path``, ``record_no`` and ``content`` of the unpacked files whose path matches ``pattern``."""
-    lines = spark.read.schema("value string, file_path string").options(**_RECORD_FRAMING).text(folder)
+    schema = "value string, file_path string"
+    if Location(spark, folder).last_match("file_path=*"):
+        lines = spark.read.schema(schema).options(**_RECORD_FRAMING).text(folder)
+    else:
+        lines = literal_rows(spark, [], schema)
     number = F.substring_index("value", ",", 1)
     return lines.where(matches_whole(F.col("file_path"), pattern)).select(
         "file_path", number.cast("long").alias("record_no"), F.substr("value", F.length(number) + 2).alias("content")

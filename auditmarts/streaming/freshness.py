@@ -1,14 +1,13 @@
 """Live freshness verdicts over the stream of task runs."""
 
 from collections.abc import Sequence
-from datetime import date, datetime
-from zoneinfo import ZoneInfo
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from auditmarts.plans.freshness import WATCHED_TASKS, judge_freshness, latest_run_per_task
-from auditmarts.settings import WAREHOUSE_ZONE
+from auditmarts.settings import WAREHOUSE_ZONE, today
 from auditmarts.sources.inputs import literal_rows
 from auditmarts.sources.warehouse import Warehouse
 from auditmarts.streaming import runner
@@ -32,7 +31,7 @@ def track_task_freshness(
     table = warehouse.control.table("live_task_freshness")
 
     def judge(tasks: DataFrame, _: int | None = None) -> None:
-        table.replace(judge_freshness(tasks, watched, day or datetime.now(ZoneInfo(zone)).date(), zone))
+        table.replace(judge_freshness(tasks, watched, day or today(zone), zone))
 
     if not table.exists():
         judge(literal_rows(warehouse.spark, [], latest_runs.schema))

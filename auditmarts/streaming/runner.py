@@ -5,11 +5,21 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from auditmarts.session import where_unset
 from auditmarts.sources.inputs import SCHEMAS
 from auditmarts.sources.published import Table
 from auditmarts.sources.storage import temporary_folder
 from auditmarts.sources.warehouse import Warehouse
 
+# State lives on the executors' disks rather than in their heaps, and only its changes are checkpointed.
+STATE_STORE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 _LAST_BATCH = "last_batch"
 
 
@@ -44,7 +54,8 @@ def start(
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(deliver)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    return writer.start(checkpointLocation=f"{warehouse.root}/checkpoints/{name}")
+    with where_unset(stream.sparkSession, STATE_STORE_DEFAULTS):
+        return writer.start(checkpointLocation=f"{warehouse.root}/checkpoints/{name}")
 
 
 def is_new_batch(table: Table, batch_id: int) -> bool:

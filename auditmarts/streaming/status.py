@@ -1,8 +1,7 @@
 """Live tables over the stream of status changes.
 
 Changes arrive weeks late, and none may be dropped or counted twice, so these jobs set no watermark. Their
-state grows with the audits or the distinct changes and belongs in the RocksDB state store, which
-``build_session`` selects. Work per batch follows the batch, not the length of the log.
+state grows with the audits or the distinct changes and is kept in RocksDB. No batch rereads the log.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,7 +13,6 @@ from auditmarts.operators.joins import lookup
 from auditmarts.plans.organisation import audit_divisions
 from auditmarts.plans.timing import CHANGE_ORDER, dated_changes
 from auditmarts.sources.sinks import merge_into, touched_segments
-from auditmarts.sources.storage import materialize
 from auditmarts.sources.warehouse import Warehouse
 from auditmarts.streaming import runner
 
@@ -56,19 +54,19 @@ def track_current_status(log: DataFrame, warehouse: Warehouse, interval: str | N
 
 
 def count_division_transitions(
-    log: DataFrame, bridge: DataFrame, warehouse: Warehouse, interval: str | None = None
+    log: DataFrame, warehouse: Warehouse, interval: str | None = None, bridge: DataFrame | None = None
 ) -> StreamingQuery:
     """Keep the mart table ``division_transitions`` at the distinct changes per division, week and status.
 
-    ``bridge`` is read once, when the job starts.
+    Without a ``bridge``, each batch uses the ``auditing_to_division`` table that is published at the time.
     """
     transitions = dated_changes(log).select("auditing_id", "from_status", *CHANGE_ORDER).dropDuplicates()
-    divisions = materialize(audit_divisions(bridge), "audit-divisions")
     table = warehouse.mart.table("division_transitions").create(WEEKLY_TRANSITIONS)
 
     def add(batch: DataFrame, batch_id: int) -> None:
         if not runner.is_new_batch(table, batch_id):
             return
+        divisions = audit_divisions(warehouse.dimension["auditing_to_division"] if bridge is None else bridge)
         week = week_start(F.col("change_date")).alias("week_start")
         added = lookup(batch, divisions, "auditing_id", "inner").select(
             "division", week, "to_status", F.lit(1).alias("transitions")
