@@ -1,6 +1,8 @@
 """Building small tables, and comparing Spark results with DuckDB's."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -8,6 +10,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -84,6 +87,18 @@ def assert_matches_sql(frame: DataFrame, statement: str, folder: str) -> None:
     assert len(actual) == len(expected)
 
 
+def failing(frame: DataFrame) -> DataFrame:
+    """The same rows, except that computing any of them fails."""
+    fails = F.raise_error(F.concat_ws(" ", F.lit("broken on purpose at"), frame.columns[0]))
+    return frame.where(fails.cast("boolean"))
+
+
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
 
