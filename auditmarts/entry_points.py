@@ -15,7 +15,11 @@ def entry_points() -> dict[str, Callable[..., DataFrame]]:
     found = {}
     for package in (jobs, plans, models):
         for listed in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(listed.name), inspect.isfunction):
-                if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
-                    found[name] = function
+            found.update(inspect.getmembers(importlib.import_module(listed.name), _is_entry_point))
     return dict(sorted(found.items()))
+
+
+def _is_entry_point(member: object) -> bool:
+    if not inspect.isfunction(member) or member.__name__.startswith("_"):
+        return False
+    return list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]

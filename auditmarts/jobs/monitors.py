@@ -34,9 +34,12 @@ def task_freshness_monitor(
     return verdicts
 
 
-def quality_report(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
+def quality_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Run all consistency checks together, and return one verdict for each."""
-    checks = all_verdicts(InputFolder(spark, data_dir), manual_tree(spark, data_dir), entity_master_list(spark, data_dir))
+    sources = InputFolder(spark, data_dir)
+    checks = all_verdicts(sources, manual_tree(spark, data_dir), entity_master_list(spark, data_dir))
     table = Warehouse(spark, output_dir).control.table("quality_report")
     table.replace(union_all(checks))
     verdicts = table.read()

@@ -32,10 +32,10 @@ def fit_severity_model(rated: DataFrame) -> PipelineModel:
     One untitled finding of each severity serves as a prior, so that the model knows all four even with
     nothing to learn from.
     """
-    prior = literal_rows(rated.sparkSession, [(None, name) for name in SEVERITIES], "finding_title string, label string")
-    examples = rated.select("finding_title", "label").union(prior).select(
-        _terms(F.col("finding_title")).alias("terms"),
-        look_up(F.col("label"), {name: float(index) for index, name in enumerate(SEVERITIES)}).alias("grade"),
+    untitled = literal_rows(rated.sparkSession, [(name,) for name in SEVERITIES], "label string")
+    grade = look_up(F.col("label"), {name: float(index) for index, name in enumerate(SEVERITIES)})
+    examples = rated.unionByName(untitled, allowMissingColumns=True).select(
+        _terms(F.col("finding_title")).alias("terms"), grade.alias("grade")
     )
     stages = [
         CountVectorizer(
@@ -69,5 +69,6 @@ def finding_severity_model(
     table = warehouse.mart.table("suggested_severity")
     table.replace(suggest_severity(PipelineModel.load(path), findings.where(~is_example)))
     is_right = (F.col("predicted") == F.col("label")).cast("int")
-    record_quality(warehouse, "finding_severity", path, "accuracy", *table.read().agg(F.avg(is_right), F.count(is_right)).first())
+    accuracy, judged = table.read().agg(F.avg(is_right), F.count(is_right)).first()
+    record_quality(warehouse, "finding_severity", path, "accuracy", accuracy, judged)
     return table.read()

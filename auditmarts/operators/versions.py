@@ -29,7 +29,9 @@ def diff_snapshots(records: DataFrame, names: Sequence[str], key: str) -> DataFr
     values = [name for name in records.columns if name not in ("snapshot", key)]
     pairs = list(zip(names, names[1:]))
     roles = [(name, newer, older, name == newer) for older, newer in pairs for name in (older, newer)]
-    comparisons = literal_rows(records.sparkSession, roles, "snapshot string, newer string, older string, is_new boolean")
+    comparisons = literal_rows(
+        records.sparkSession, roles, "snapshot string, newer string, older string, is_new boolean"
+    )
     in_new, in_old = F.col("in_new"), F.col("in_old")
     change_type = (
         F.when(~F.bool_or(in_old), "inserted")

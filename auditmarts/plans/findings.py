@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditmarts.functions.dates import parse_date_text
@@ -33,7 +33,7 @@ def roll_up_findings(sources: Tables) -> DataFrame:
     """The distinct audits at or below each node of the organisation tree, and their findings."""
     nodes = trace_entities(sources["audit_universe"]).where(F.col("chain").isNotNull())
     measures = measure_audits(sources["auditing"], sources["issue"])
-    links = lookup(sources["contains_pu"], measures, "auditing_id", "inner")
+    links = lookup(sources["contains_pu"].distinct(), measures, "auditing_id", "inner")
     ancestors = nodes.select(F.col("id").alias("planning_unit_id"), F.col("chain.id").alias("ancestor_ids"))
     totals = (
         lookup(links, ancestors, "planning_unit_id", "inner")
@@ -92,67 +92,13 @@ def cube_findings(issue: DataFrame, bridge: DataFrame) -> DataFrame:
         .agg(*sums)
     )
     subsets = [["division", *kept] for kept in ([], ["severity"], ["found_year"], ["severity", "found_year"])]
-    cube = cells.groupingSets(subsets, "division", "severity", "found_year").agg(F.grouping_id().alias("left_out"), *sums)
+    cube = cells.groupingSets(subsets, "division", "severity", "found_year").agg(
+        F.grouping_id().alias("left_out"), *sums
+    )
     rolled_up = F.col("left_out").cast("int") + F.when(F.col("division").isNull(), 4).otherwise(0)
     return cube.select(rolled_up.alias("rolled_up"), "division", "severity", "found_year", "findings", "exposure")
 
 
-def find_repeats(issue: DataFrame, contains_pu: DataFrame) -> DataFrame:
-    """Each finding's latest predecessor: another audit's earlier finding on the same guideline and unit.
-
-    Findings are never paired. Those that one audit raised on one guideline and day share their
-    predecessor and travel as one row, which looks its predecessor up in a day-by-day history of each of
-    its units.
-    """
-    occasion = ["auditing_id", "guideline_id", "found_date"]
-    findings = issue.select(
-        F.col("id").alias("issue_id"),
-        "auditing_id",
-        "guideline_id",
-        parse_date_text(F.col("found_date")).alias("found_date"),
-    ).dropna()
-    occasions = findings.groupBy(occasion).agg(F.max("issue_id").alias("issue_id"))
-    sightings = lookup(occasions, contains_pu.dropna().distinct(), "auditing_id", "inner")
-
-    latest, other = F.col("latest"), F.col("latest_other")
-    predecessor = F.when(latest["auditing_id"] != F.col("auditing_id"), latest).otherwise(other)
-    predecessors = (
-        lookup(sightings, _earlier_sightings(sightings), ["planning_unit_id", "guideline_id", "found_date"], "inner")
-        .where(predecessor.isNotNull())
-        .groupBy(occasion)
-        .agg(F.max(predecessor).alias("previous"))
-    )
-    return lookup(findings, predecessors, occasion, "inner").select(
-        "issue_id",
-        "guideline_id",
-        "found_date",
-        F.col("previous.issue_id").alias("previous_issue_id"),
-        F.datediff("found_date", "previous.found_date").alias("days_since"),
-    )
-
-
-def _earlier_sightings(sightings: DataFrame) -> DataFrame:
-    """Per unit, guideline and day: the ``latest`` earlier finding, and the latest of any other audit.
-
-    Whichever audit asks, one of those two is its answer. Only the top two audits of a day can ever be one
-    of them, so the history that is sorted holds at most two rows per calendar day.
-    """
-    topic = ["planning_unit_id", "guideline_id"]
-    rank = F.row_number().over(Window.partitionBy(*topic, "found_date").orderBy(F.desc("issue_id")))
-    in_order = Window.partitionBy(topic).orderBy("found_date", "issue_id")
-    latest = F.col("latest")
-    displaced = F.when(latest["auditing_id"] != F.col("auditing_id"), latest)
-    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        sightings.withColumn("rank", rank)
-        .where(F.col("rank") <= 2)
-        .withColumn("latest", F.lag(F.struct("found_date", "issue_id", "auditing_id")).over(in_order))
-        .withColumn("latest_other", F.last(displaced, ignorenulls=True).over(before))
-        .where(latest["found_date"] < F.col("found_date"))
-        .select(*topic, "found_date", "latest", "latest_other")
-    )
-
-
 def entity_finding_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audits and findings rolled up the organisation tree."""
     return roll_up_findings(InputFolder(spark, data_dir))
@@ -167,9 +113,3 @@ def findings_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard totals of findings by division, severity and year, with all subtotals."""
     sources = InputFolder(spark, data_dir)
     return cube_findings(sources["issue"], link_audits_to_divisions(sources))
-
-
-def repeat_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Findings that an earlier audit had already raised on the same guideline at the same unit."""
-    sources = InputFolder(spark, data_dir)
-    return find_repeats(sources["issue"], sources["contains_pu"])

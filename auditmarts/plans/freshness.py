@@ -34,10 +34,10 @@ def latest_run_per_task(history: DataFrame) -> DataFrame:
 
 def judge_freshness(latest_runs: DataFrame, watched: Sequence[str], day: date, zone: str) -> DataFrame:
     """A verdict for each task that ran or is watched: ``fresh`` only if it last started on ``day``."""
-    expected = literal_rows(latest_runs.sparkSession, [(name, True) for name in watched], "name string, watched boolean")
+    expected = literal_rows(latest_runs.sparkSession, [(name,) for name in watched], "name string")
     tasks = (
         latest_runs.withColumn("watched", F.lit(False))
-        .unionByName(expected, allowMissingColumns=True)
+        .unionByName(expected.withColumn("watched", F.lit(True)), allowMissingColumns=True)
         .groupBy("name")
         .agg(F.bool_or("watched").alias("watched"), F.max("latest_start").alias("latest_start"))
     )

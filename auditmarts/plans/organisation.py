@@ -67,7 +67,7 @@ def link_audits_to_divisions(sources: Tables) -> DataFrame:
     with a null path.
     """
     audits = sources["auditing"].select(F.col("id").alias("auditing_id"))
-    links = with_children(audits, sources["contains_pu"], "auditing_id")
+    links = with_children(audits, sources["contains_pu"].distinct(), "auditing_id")
     resolved = lookup(links, unit_paths(sources["audit_universe"]), "planning_unit_id")
     bridge = resolved.select("auditing_id", "cc_sort_order").distinct()
     return bridge.withColumn("division", classify_division(F.col("cc_sort_order")))

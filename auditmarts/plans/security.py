@@ -110,7 +110,8 @@ def _lies_in_another(grant: Column, grants: Column) -> Column:
 
 
 def _audits_by_scope(sources: Tables, held: DataFrame) -> DataFrame:
-    links = lookup(sources["contains_pu"], unit_paths(sources["audit_universe"]), "planning_unit_id", "inner")
+    paths = unit_paths(sources["audit_universe"])
+    links = lookup(sources["contains_pu"].distinct(), paths, "planning_unit_id", "inner")
     measured = lookup(links, measure_audits(sources["auditing"], sources["issue"]), "auditing_id", "inner")
     scope = F.explode(scopes_of_path(F.col("cc_sort_order"))).alias("scope")
     scoped = measured.select(scope, "auditing_id", *AUDIT_MEASURES)

@@ -1,5 +1,6 @@
 WITH grants AS (
-    SELECT DISTINCT id AS user_id, email, corporate, unnest(granted_paths) AS granted_path FROM auditor WHERE active <> 0
+    SELECT DISTINCT id AS user_id, email, corporate, unnest(granted_paths) AS granted_path
+    FROM auditor WHERE active <> 0
 ), judged AS (
     SELECT user_id, email, granted_path,
            CASE WHEN NOT EXISTS (

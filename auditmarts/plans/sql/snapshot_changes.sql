@@ -6,7 +6,8 @@ WITH states AS (
     SELECT snapshot, previous_snapshot, id, state FROM finished_snapshots JOIN states USING (snapshot)
     WHERE previous_snapshot IS NOT NULL
 ), older AS (
-    SELECT f.snapshot, previous_snapshot, id, state FROM finished_snapshots f JOIN states s ON s.snapshot = previous_snapshot
+    SELECT f.snapshot, previous_snapshot, id, state
+    FROM finished_snapshots f JOIN states s ON s.snapshot = previous_snapshot
 )
 SELECT snapshot, id, previous_snapshot,
        CASE WHEN older.state IS NULL THEN 'inserted' WHEN newer.state IS NULL THEN 'deleted' ELSE 'updated' END

@@ -54,7 +54,9 @@ def count_transitions(sources: Tables, bridge: DataFrame, master_list: DataFrame
     )
     audited = materialize(_audited_entities(sources, bridge, master_list), "audited-entities")
     rank = look_up(F.col("to_status"), {status: rank for rank, status in enumerate(WORKFLOW, 1)})
-    described = lookup(changes, audited, "auditing_id").withColumns({"ws_sort_order": rank * 10, "ws_status_rank": rank})
+    described = lookup(changes, audited, "auditing_id").withColumns(
+        {"ws_sort_order": rank * 10, "ws_status_rank": rank}
+    )
     distinctive = F.col("has_own_number").eqNullSafe(True)
     merged = described.where(~distinctive).groupBy(*TRANSITION_COLUMNS).agg(F.sum("row_count").alias("row_count"))
     return described.where(distinctive).select(merged.columns).union(merged)

@@ -102,7 +102,7 @@ class Table:
             folder.remove()
             raise
         if segment is None:
-            segments = {folder.name: folder.name}
+            segments = {folder.name: folder.name} if observed.get["row_count"] else {}
         else:
             segments = {str(value): f"{folder.name}/{_SEGMENT}={value}" for value in observed.get["segments"]}
         schema = rows.schema.toNullable().jsonValue()

@@ -1,6 +1,6 @@
 """The warehouse: a folder of layers, each a folder of published tables."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +23,10 @@ class Layer:
     def __getitem__(self, name: str) -> DataFrame:
         return self.table(name).read()
 
+    def row_counts(self, names: Iterable[str]) -> dict[str, int]:
+        """The number of rows that readers find in each of the named tables."""
+        return concurrently(self.spark, {name: self[name].count for name in names})
+
     def stage(self, contents: Mapping[str, DataFrame]) -> dict[str, Draft]:
         """Write several tables side by side without publishing any."""
         writes = {name: partial(self.table(name).stage, rows) for name, rows in contents.items()}

@@ -12,19 +12,19 @@ from decimal import Decimal
 from tests.support import utc
 
 FLAGS = [None, 0, 1, 1, 1, -1, 2]
-STATUSES = [None, "Planned", "Draft", "Draft ", "draft", "Review", "Closed", "Cancelled", "Ünknown", "😀", "￮", ""]
+STATUSES = [None, "Planned", "Draft", "Draft ", "draft", "Review", "Closed", "Cancelled", "Ünknown", "😀", "\uffee", ""]
 DATE_TEXTS = [
     *[None, "", "//", "----/--/--", "2024//", "31/12/2024", "2024/3/5", "2023/02/30", " 2024/01/01", "tbd"],
     *["2024/06/30", "2024/06/29", "2024/07/01", "2024-05-31", "2024/05/30 23:30-05:00", "2024/04/01", "2024/03/31"],
     *["2023/12/31", "2024/01/01", "2020/12/31", "2021/01/31", "2022/02/28\n", "2099/12/31", "0000/01/01", "9999/12/31"],
 ]
 FREE_TEXTS = [
-    *[None, "", " ", "None", "a审计 b", "。か한\U00020000", "㏿㐀䶿䷀豈ﬀ"],
+    *[None, "", " ", "None", "a审计 b", "。か한\U00020000", "\u33ff\u3400\u4dbf\u4dc0\uf900\ufb00"],
     *['say "hi"\\', "two\r\nlines", "2024/01/02", "2024/01/02\n", "2024/审01/02", "due\n2024/13/45 or so", "\x00"],
 ]
 EMAILS = [
     *[None, "", "nope", "@x.example", "...@x.example", "a@b@x.example", "ab@x.example", "A.B@x.example"],
-    *["a.b@x.example", " a.b@x.example", "jörg@x.example", "JÖRG@x.example", "jörg@x.example", "weiß@x.example"],
+    *["a.b@x.example", " a.b@x.example", "jörg@x.example", "JÖRG@x.example", "jo\u0308rg@x.example", "weiß@x.example"],
     *["o'k_1@x.example", "two\nlines@x.example", "c@x.example", "d@x.example", "d@y.example", "e@x.example"],
 ]
 DAYS = [None, date(2020, 12, 30), date(2020, 12, 31), date(2021, 1, 1), date(2024, 6, 30), date(2024, 7, 2)]
@@ -83,8 +83,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     _grow_tree(rng, guideline)
     paths = [node["cc_sort_order"] for node in universe] + ODD_PATHS
 
-    instants = ["2024-06-29 21:59:59", "2024-06-29 22:00", "2024-06-30 21:59:59", "2024-06-30 22:00", "2024-06-27 12:00"]
-    instants += ["2024-03-30 22:59:59", "2024-03-30 23:00", "2024-03-31 22:00"]
+    instants = ["2024-06-29 21:59:59", "2024-06-29 22:00", "2024-06-30 21:59:59", "2024-06-30 22:00"]
+    instants += ["2024-06-27 12:00", "2024-03-30 22:59:59", "2024-03-30 23:00", "2024-03-31 22:00"]
     switches, counts = [None, "true", "FALSE", "yes", " true", "1"], [None, "", "7", "-7", "+7", " 7", "1234567890"]
     accounts = rows(
         12,
@@ -153,7 +153,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             responsible_id=ids(24),
             action_description=FREE_TEXTS,
             priority=[None, 1, 3],
-            accepted=[None, "", "0", "-0", "000", " 1 ", "+2", "1.0", "true", "1\n", "١", "9" * 30],
+            accepted=[None, "", "0", "-0", "000", " 1 ", "+2", "1.0", "true", "1\n", "\u0661", "9" * 30],
             budget=money,
             due_date=DATE_TEXTS,
             closed_when=DATE_TEXTS,
@@ -193,7 +193,7 @@ def _grow_tree(rng: random.Random, nodes: list[dict]) -> None:
 
 
 def _staged_files(rng: random.Random) -> list[dict]:
-    texts = ["", r"\N", r'"\N"', '""', "a", '"a"', " a", '"a,b"', '"x""y"', 'x"y', '"two\r\nlines"', "ÿ\nz", "﻿a"]
+    texts = ["", r"\N", r'"\N"', '""', "a", '"a"', " a", '"a,b"', '"x""y"', 'x"y', '"two\r\nlines"', "ÿ\nz", "\ufeffa"]
     texts = texts * 4 + ['"open', '"a"b', '"""', "a,b", "back\\"]
     periods = ["2024-01-01", '"2024-01-01"', "2023-02-01"] * 5 + ["", '""', r"\N", r'"\N"', "2024-02-30", "2024/01/01"]
     amounts = ["1", "-1.5", '"2.25"', "999999999999.99"] * 4 + ["", '""', r"\N", "+1", "1.", ".5", "1.234", "1" * 13]
@@ -219,14 +219,16 @@ def _staged_files(rng: random.Random) -> list[dict]:
         damaged = [text[:-1], text + " x", "", "null", '{"id": 1}', "[null]", '[{"id": "1"}]', '[{"full_name": 5}]']
         return text if rng.random() < 0.75 else rng.choice(damaged)
 
-    files = {name: [feed_record() for _ in range(120)] for name in ("feed.csv", "feed.csv.10", "feed.csv.2", "feed.csv/a b%")}
+    feeds = ("feed.csv", "feed.csv.10", "feed.csv.2", "feed.csv/a b%")
+    files = {name: [feed_record() for _ in range(120)] for name in feeds}
     files |= {name: [feed_record()] for name in ("FEED.CSV.1", "old_feed.csv", "backup/feed.csv", "feedxcsv", "")}
     for snapshot in ("T1", "T10", "T2", "T3", "T4", "T5", "T6", "T7", "T8"):
         if snapshot != "T5":
             files |= {f"extract/{snapshot}/auditee.json{suffix}": [extract_file()] for suffix in ("", ".1", ".2")}
         if snapshot not in ("T3", "T8"):
             files[f"extract/{snapshot}/complete"] = [""]
-    for name in ("T7/auditee_group.json", "T7/former_auditee.json", "T9/x/auditee.json", "T9/x/complete", "T9/complete2"):
+    strays = ("T7/auditee_group.json", "T7/former_auditee.json", "T9/x/auditee.json", "T9/x/complete", "T9/complete2")
+    for name in strays:
         files[f"extract/{name}"] = ['[{"id": 99}]']
     landed = {path: utc(f"2024-06-30 0{rng.randint(1, 3)}:00") for path in files}
     return [

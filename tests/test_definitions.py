@@ -4,7 +4,7 @@ import pytest
 
 from auditmarts.definitions import sql_definition
 from auditmarts.entry_points import entry_points
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, in_order
 
 # Estimates, learned scores and the run that feeds on its own output have tests of their own.
 WITHOUT_SQL = {
@@ -25,3 +25,16 @@ def test_result_matches_its_definition(spark, name, data_dir):
 def test_unknown_definition_is_an_error():
     with pytest.raises(KeyError, match="nothing"):
         sql_definition("nothing")
+
+
+@pytest.mark.parametrize("name", ["lead_auditor_counts", "duplicate_transitions"])
+def test_the_largest_groups_come_first(spark, name, awkward_dir, sample_dir):
+    for folder in (awkward_dir, sample_dir):
+        sizes = [row.row_count for row in entry_points()[name](spark, folder).collect()]
+        assert sizes == sorted(sizes, reverse=True)
+
+
+def test_discovery_is_ordered_by_schema_table_and_position(spark, awkward_dir):
+    listing = entry_points()["schema_discovery"](spark, awkward_dir).collect()
+    keys = [(row.table_schema, row.table_name, row.ordinal_position) for row in listing]
+    assert keys == in_order(keys)

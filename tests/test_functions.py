@@ -62,14 +62,16 @@ def test_date_text_columns_are_known_by_name():
 def test_flags(spark):
     check(spark, flags.is_set, {None: False, 0: False, 1: True, -1: True, 2: True}, "int")
     check(spark, flags.is_set, {None: False, False: False, True: True}, "boolean")
-    check(spark, flags.number_flag, {Decimal("0.9"): False, Decimal("-0.9"): False, Decimal("-1"): True}, "decimal(2,1)")
+    fractions = {Decimal("0.9"): False, Decimal("-0.9"): False, Decimal("-1"): True}
+    check(spark, flags.number_flag, fractions, "decimal(2,1)")
     check(spark, flags.text_flag, {"-00": False, " +2 ": True, "9" * 40: True, "true": None, "": None, "1\n": None})
     check(spark, flags.word_flag, {"TRUE": True, "False": False, " true": None, "1": None, None: None})
 
 
 def test_only_ideographs_are_stripped(spark):
     kept = "。かな한\U00020000\u33ff\u4dc0\ua000\uf8ff\ufb00"
-    check(spark, text.strip_cjk, {"a审计 b": "a b", "\u3400\u4dbf\u4e00\u9fff\uf900\ufaff": "", kept: kept, None: None})
+    block_ends = "\u3400\u4dbf\u4e00\u9fff\uf900\ufaff"
+    check(spark, text.strip_cjk, {"a审计 b": "a b", block_ends: "", kept: kept, None: None})
 
 
 def test_codes_are_remapped_once(spark):

@@ -25,7 +25,8 @@ def test_null_keys_match_only_on_request(spark):
 def test_with_children_is_a_left_join(spark):
     parents = literal_rows(spark, [(None, "x"), (1, "a"), (2, "b")], "k int, name string")
     children = literal_rows(spark, [(None, 0), (1, 1), (1, 1), (3, 2)], "k int, n int")
-    assert rows_of(with_children(parents, children, "k"), "k", "name", "n") == rows_of(parents.join(children, "k", "left"))
+    expected = parents.join(children, "k", "left")
+    assert rows_of(with_children(parents, children, "k"), *expected.columns) == rows_of(expected)
 
 
 def test_heavy_keys_are_the_frequent_ones(spark):
@@ -57,7 +58,8 @@ def test_as_of_join_finds_the_latest_event(spark, heavy):
         return max(earlier)[1] if earlier else None
 
     asked, events = draw(200), draw(30)
-    rows, happened = literal_rows(spark, asked, "n int, k int, t int"), literal_rows(spark, events, "e int, k int, t int")
+    rows = literal_rows(spark, asked, "n int, k int, t int")
+    happened = literal_rows(spark, events, "e int, k int, t int")
     result = as_of_join(rows, happened, "k", "t", F.floor(F.col("t") / 2), heavy)
     assert rows_of(result) == [(n, key, time, latest(key, time)) for n, key, time in asked]
 

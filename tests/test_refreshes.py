@@ -87,7 +87,8 @@ def test_the_status_mart_follows_the_reporting_day_and_survives_a_failed_input(s
 
 def test_the_monitor_judges_every_task_and_names_the_stale_ones(spark, inputs, warehouse):
     starts = [("today", utc("2024-01-01 23:30")), ("yesterday", utc("2024-01-01 22:30")), ("ahead", utc("2024-01-03"))]
-    folder, tasks = inputs(task_history=records("name, query_start_time", *starts)), ["today", "yesterday", "ahead", "never"]
+    folder = inputs(task_history=records("name, query_start_time", *starts))
+    tasks = ["today", "yesterday", "ahead", "never"]
     with pytest.raises(JobFailed) as failure:
         monitors.task_freshness_monitor(spark, folder, warehouse.root, tasks, date(2024, 1, 2), "CET", strict=True)
     assert failure.value.names == ("ahead", "never", "yesterday")
@@ -109,7 +110,8 @@ def test_accounts_are_dropped_first_and_then_created(spark, inputs, warehouse):
         auditor=records("id, email, active", *people, (5, "ed@x.example", 1), (6, "nameless", 1)),
         account_listing=records("name, email, comment", *[(*account, "AUDIT_AUTO") for account in listed]),
     )
-    assert rows_of(reconciliation.account_reconciliation(spark, folder, warehouse.root), "name", "outcome", "email") == [
+    accounts = reconciliation.account_reconciliation(spark, folder, warehouse.root)
+    assert rows_of(accounts, "name", "outcome", "email") == [
         ("ANN", "replaced", "a.nn@new.example"),
         ("BO", "dropped", "bo@x.example"),
         ("CY", "kept", "cy@x.example"),

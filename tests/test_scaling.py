@@ -11,12 +11,12 @@ from auditmarts.entry_points import entry_points
 from auditmarts.jobs.replication import ISSUE_REPLICA
 from auditmarts.operators.conform import conform_to_schema
 from auditmarts.operators.joins import lookup, with_children
-from auditmarts.plans import landing, timing, workflow
+from auditmarts.plans import landing, repeats, timing, workflow
 from auditmarts.plans.freshness import check_task_freshness
 from auditmarts.sources.inputs import InputFolder
 from tests.support import assert_matches_sql, plan_of
 
-REPORTS = [name for name, function in entry_points().items() if "output_dir" not in inspect.signature(function).parameters]
+REPORTS = [name for name, run in entry_points().items() if "output_dir" not in inspect.signature(run).parameters]
 
 # With these, a few megabytes behave like tables that are too large to broadcast or to give to one task.
 AS_IF_LARGE = {
@@ -31,7 +31,8 @@ AS_IF_LARGE = {
 
 def lopsided(spark, rows: int = 180_000):
     """Rows of which a third have the key 1."""
-    return spark.range(rows, numPartitions=8).withColumn("k", F.when(F.col("id") % 3 == 0, 1).otherwise(F.col("id") % 5000))
+    key = F.when(F.col("id") % 3 == 0, 1).otherwise(F.col("id") % 5000)
+    return spark.range(rows, numPartitions=8).withColumn("k", key)
 
 
 def largest_share(rows) -> float:
@@ -75,11 +76,17 @@ def test_cutting_up_audits_changes_no_result(spark, awkward_dir, heavy):
         "status_timing_fact": timing.number_intervals(timing.status_intervals(log, heavy=heavy), sources["auditing"]),
         "status_chain_breaks": workflow.find_chain_breaks(log, heavy),
         "status_at_finding": workflow.attach_status(sources["issue"], log, heavy),
+        "repeat_findings": repeats.find_repeats(sources["issue"], sources["contains_pu"], heavy),
     }
     for name, result in results.items():
         assert_matches_sql(result, sql_definition(name), awkward_dir)
 
 
+def test_the_findings_of_a_wide_audit_are_not_multiplied_by_its_units(spark):
+    links = lopsided(spark, 3000).select(F.col("k").alias("auditing_id"), (F.col("id") % 500).alias("planning_unit_id"))
+    assert repeats.list_venues(links.distinct(), wide=[1]).where("auditing_id = 1").count() == 1
+
+
 def test_replication_neither_shuffles_nor_reads_what_it_drops(spark, small_dir):
     plan = plan_of(conform_to_schema(InputFolder(spark, small_dir)["issue"], StructType.fromDDL(ISSUE_REPLICA)))
     read = next(line for line in plan.splitlines() if line.startswith("ReadSchema"))
