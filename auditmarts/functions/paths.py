@@ -5,7 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from auditmarts.functions.text import look_up, matches_whole
+from auditmarts.functions.columns import map_value
+from auditmarts.functions.text import matches_whole
 
 SEPARATOR = "."
 DIVISION_WIDTH = 4
@@ -32,7 +33,7 @@ def classify_division(path: Column, labels: Mapping[int, str] = DIVISIONS, defau
     """The label of the division that a path lies in; ``default`` for unknown, garbled and null paths."""
     code = F.trim(F.substring(path, 1, DIVISION_WIDTH))
     number = F.when(matches_whole(code, "[0-9]+"), code.try_cast("int"))
-    return F.coalesce(look_up(number, labels), F.lit(default))
+    return F.coalesce(map_value(number, labels), F.lit(default))
 
 
 def business_unit_path(path: Column) -> Column:
@@ -53,6 +54,5 @@ def ancestor_paths(path: Column) -> Column:
 
     Listing them turns "lies at or below" into an equality that can be joined on.
     """
-    parts = F.split(path, r"\.")
-    levels = F.sequence(F.lit(1), F.array_size(parts))
-    return F.transform(levels, lambda level: F.array_join(F.slice(parts, 1, level), SEPARATOR))
+    levels = F.sequence(F.lit(1), F.array_size(F.split(path, r"\.")))
+    return F.transform(levels, lambda level: F.call_function("substring_index", path, F.lit(SEPARATOR), level))

@@ -24,15 +24,6 @@ _STRICT_JSON = {
 }
 
 
-def once(expensive: Column) -> Column:
-    """The same value, computed once per row.
-
-    A filter is pushed below a projection by copying the projected expression into each place that uses
-    it. It can't be pushed below a generator.
-    """
-    return F.explode(F.array(expensive))
-
-
 def csv_fields(record: Column) -> Column:
     """The fields of a record as written, quotes included, up to the first whose quoting is broken."""
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CSV_FIELD), 1)

@@ -5,16 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from auditmarts.functions.columns import map_value
+
 # The free-text columns from which ideographs are removed, and the Unicode blocks that hold them.
 FREE_TEXT_COLUMNS = ("finding_title", "action_description", "change_comment")
 CJK_IDEOGRAPHS = r"[\x{3400}-\x{4DBF}\x{4E00}-\x{9FFF}\x{F900}-\x{FAFF}]"
 
 
-def column_named(name: str) -> Column:
-    """The column with exactly this name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def matches_whole(text: Column, pattern: str) -> Column:
     """Whether a regular expression matches all of ``text``; its ``.`` matches line breaks too."""
     return text.rlike(rf"(?s)\A(?:{pattern})\z")
@@ -26,16 +23,9 @@ def strip_cjk(text: Column) -> Column:
     return F.when(is_ascii, text).otherwise(F.regexp_replace(text, CJK_IDEOGRAPHS, ""))
 
 
-def look_up(key: Column, mapping: Mapping) -> Column:
-    """The value that a short, fixed mapping has for ``key``, or null."""
-    if not mapping:
-        return F.lit(None)
-    return F.try_element_at(F.create_map(*[F.lit(item) for pair in mapping.items() for item in pair]), key)
-
-
 def remap_codes(code: Column, mapping: Mapping[str, str]) -> Column:
     """Rewrite the codes in ``mapping`` once and let all others through."""
-    return F.coalesce(look_up(code, mapping), code)
+    return F.coalesce(map_value(code, mapping), code)
 
 
 def full_name(first: Column, last: Column) -> Column:

@@ -47,13 +47,12 @@ def refresh_timing_mart(
     Otherwise the summary that would have been published goes to ``refused_status_aggregation`` in the
     control layer.
     """
-    master_list = dimensions["entity_master_list"]
-    transitions = timing.count_transitions(sources, dimensions["auditing_to_division"], master_list)
-    intervals = timing.status_intervals(sources["wal_state_log"], day)
+    master_list, heavy = dimensions["entity_master_list"], timing.heavy_audits(sources["wal_state_log"])
+    transitions = timing.count_transitions(sources, dimensions["auditing_to_division"], master_list, heavy)
     drafts = warehouse.mart.stage(
         {
             "status_timing_input": transitions.drop("row_count"),
-            "status_timing_fact": timing.number_intervals(intervals, sources["auditing"]),
+            "status_timing_fact": timing.audit_intervals(sources, day, heavy).select(*timing.FACT_COLUMNS),
         }
     )
     timing_input, fact = drafts["status_timing_input"].read(), drafts["status_timing_fact"].read()

@@ -8,7 +8,7 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditmarts.functions.text import look_up
+from auditmarts.functions.columns import map_value
 from auditmarts.models.registry import record_quality, save_model
 from auditmarts.settings import LEARNING_CUTOFF
 from auditmarts.sources.inputs import InputFolder, literal_rows
@@ -33,7 +33,7 @@ def fit_severity_model(rated: DataFrame) -> PipelineModel:
     nothing to learn from.
     """
     untitled = literal_rows(rated.sparkSession, [(name,) for name in SEVERITIES], "label string")
-    grade = look_up(F.col("label"), {name: float(index) for index, name in enumerate(SEVERITIES)})
+    grade = map_value(F.col("label"), {name: float(index) for index, name in enumerate(SEVERITIES)})
     examples = rated.unionByName(untitled, allowMissingColumns=True).select(
         _terms(F.col("finding_title")).alias("terms"), grade.alias("grade")
     )
@@ -48,7 +48,7 @@ def fit_severity_model(rated: DataFrame) -> PipelineModel:
 
 def suggest_severity(model: PipelineModel, findings: DataFrame) -> DataFrame:
     scored = model.transform(findings.withColumn("terms", _terms(F.col("finding_title"))))
-    predicted = look_up(F.col("prediction").cast("int"), dict(enumerate(SEVERITIES)))
+    predicted = map_value(F.col("prediction").cast("int"), dict(enumerate(SEVERITIES)))
     return scored.select("issue_id", "label", predicted.alias("predicted"))
 
 

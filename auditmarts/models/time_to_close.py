@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditmarts.functions.records import once
+from auditmarts.functions.columns import computed_once
 from auditmarts.operators.checks import max_group_size
 from auditmarts.operators.joins import lookup
 from auditmarts.plans.timing import latest_statuses, status_intervals
@@ -60,7 +60,7 @@ def _iterate_in_row(moves: DataFrame, steps: int) -> DataFrame:
 
     numbered = F.transform("states.exits", lambda state_exits: F.transform(state_exits, with_target))
     start = F.array_repeat(F.lit(0.0), F.array_size("states"))
-    solved = chains.withColumn("numbered", once(numbered)).select(
+    solved = chains.select("*", computed_once(numbered.alias("numbered"))).select(
         "audit_type",
         F.col("states.status").alias("status"),
         F.aggregate(F.array_repeat(F.lit(0), steps), start, advance).alias("expected_days"),

@@ -11,9 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from auditmarts.operators.joins import lookup
-from auditmarts.plans.timing import status_intervals
-from auditmarts.plans.workflow import with_audit_type
-from auditmarts.sources.inputs import InputFolder
+from auditmarts.plans.timing import audit_intervals
+from auditmarts.sources.inputs import InputFolder, Tables
 from auditmarts.sources.storage import materialize
 
 SIGNALS = ("order", "duration", "backdating")
@@ -90,9 +89,9 @@ def rank_by_score(scored: DataFrame) -> DataFrame:
     return lookup(scored, ranks, "score").select("rank", *scored.columns)
 
 
-def rank_histories(log: DataFrame, auditing: DataFrame) -> DataFrame:
+def rank_histories(sources: Tables) -> DataFrame:
     """All audits with a dated change, ranked from the most unusual history to the most ordinary."""
-    intervals = with_audit_type(status_intervals(log).drop("step_no", "end_date"), auditing)
+    intervals = audit_intervals(sources).drop("step_no", "end_date", "audit_number")
     observations = observe_histories(materialize(intervals, "intervals"))
     norms = materialize(learn_norms(observations), "norms")
     return rank_by_score(materialize(score_histories(observations, norms), "scores"))
@@ -100,5 +99,4 @@ def rank_histories(log: DataFrame, auditing: DataFrame) -> DataFrame:
 
 def unusual_audit_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank audits by how unusual their order of steps, their timing or their backdating is."""
-    sources = InputFolder(spark, data_dir)
-    return rank_histories(sources["wal_state_log"], sources["auditing"]).orderBy("rank", "auditing_id")
+    return rank_histories(InputFolder(spark, data_dir)).orderBy("rank", "auditing_id")

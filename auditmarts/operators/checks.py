@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auditmarts.functions.text import column_named
+from auditmarts.functions.columns import column_named
 from auditmarts.operators.joins import lookup, union_all
 
 log = logging.getLogger(__name__)

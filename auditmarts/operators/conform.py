@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from auditmarts.functions.columns import column_named
 from auditmarts.functions.dates import day_in_zone, is_date_text_column, normalize_date_text, parse_date_text
 from auditmarts.functions.flags import number_flag, text_flag
-from auditmarts.functions.text import FREE_TEXT_COLUMNS, column_named, strip_cjk
+from auditmarts.functions.text import FREE_TEXT_COLUMNS, strip_cjk
 
 # A target field of this type takes whatever the source has, unchanged.
 AS_IN_SOURCE = T.NullType()

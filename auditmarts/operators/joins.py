@@ -7,10 +7,13 @@ split an oversized partition.
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+SHARDS_PER_HEAVY_KEY = 128
+
 
 def lookup(
     rows: DataFrame, details: DataFrame, on: str | Sequence[str], how: str = "left", nulls_match: bool = False
@@ -25,11 +28,29 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     renamed = {key: f"_looked_up_{key}" for key in keys}
     if not nulls_match:
-        details = reduce(lambda kept, key: kept.where(F.col(key).isNotNull()), keys, details)
+        has_key = reduce(and_, [F.col(key).isNotNull() for key in keys])
+        details = details.where(has_key)
+        rows = rows.where(has_key) if how in ("inner", "left_semi") else rows
     equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(details.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
+def salted_lookup(
+    rows: DataFrame, details: DataFrame, key: str, heavy: Sequence, spread_by: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """``lookup`` with the rows of the ``heavy`` keys dealt into shards by their ``spread_by`` columns.
+
+    Adaptive execution only splits a partition of hundreds of compressed megabytes, which is too late where
+    the join multiplies or widens its rows. The details of a heavy key are copied to each of its shards.
+    """
+    if not heavy:
+        return lookup(rows, details, key, how)
+    shards = F.when(F.col(key).isin(list(heavy)), SHARDS_PER_HEAVY_KEY).otherwise(1)
+    dealt = rows.withColumn("_shard", F.pmod(F.hash(*spread_by), shards))
+    copied = details.withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1)))
+    return lookup(dealt, copied, [key, "_shard"], how).drop("_shard")
+
+
 def with_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
     """``parents`` left-joined to ``children``, where one parent may have most of the children.
 

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from auditmarts.functions.text import column_named, matches_whole
+from auditmarts.functions.columns import column_named
+from auditmarts.functions.text import matches_whole
 from auditmarts.operators.joins import union_all
 from auditmarts.sources.inputs import literal_rows
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from auditmarts.functions import records
+from auditmarts.functions.columns import computed_once
 from auditmarts.functions.dates import iso_day
 from auditmarts.functions.text import matches_whole
 from auditmarts.operators.conform import clean_text
@@ -51,21 +52,21 @@ def match_files(staged: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
 def parse_feed(staged: DataFrame) -> DataFrame:
     """The feed's staged rows with ``FEED_COLUMNS``, and the ``reason`` why a record is refused or null."""
     content, fields = F.col("content"), F.col("fields")
-    text = {name: records.csv_value(F.get(fields, index)) for index, name in enumerate(FEED_COLUMNS)}
-    typed = {
-        "period": iso_day(text["period"]),
-        "amount": F.when(matches_whole(text["amount"], _AMOUNT), text["amount"].try_cast("decimal(14,2)")),
-    }
-    reason = F.when(~records.csv_quoting_is_intact(content, fields), "quoting")
-    reason = reason.when(F.array_size(fields) != len(FEED_COLUMNS), "field_count")
-    for name in typed:
-        reason = reason.when(F.col(name).isNull() & (text[name] != ""), name)
+    period, amount = F.col("period_text"), F.col("amount_text")
+    names = ("unit_path", "period_text", "measure", "amount_text", "remark")
+    reason = (
+        F.when(~records.csv_quoting_is_intact(content, fields), "quoting")
+        .when(F.array_size(fields) != len(names), "field_count")
+        .when(F.col("period").isNull() & (period != ""), "period")
+        .when(F.col("amount").isNull() & (amount != ""), "amount")
+    )
     return (
         staged.where(matches_whole(F.col("file_path"), LOAD_PATTERNS["feed"]))
-        .withColumn("fields", records.once(records.csv_fields(content)))
-        .withColumns(text | typed)
-        .withColumn("reason", reason)
-        .drop("fields")
+        .withColumn("fields", records.csv_fields(content))
+        .withColumns({name: records.csv_value(F.get(fields, index)) for index, name in enumerate(names)})
+        .withColumn("period", iso_day(period))
+        .withColumn("amount", F.when(matches_whole(amount, _AMOUNT), amount.try_cast("decimal(14,2)")))
+        .select(*staged.columns, computed_once(*FEED_COLUMNS, reason.alias("reason")))
     )
 
 
@@ -120,7 +121,7 @@ def identified_contacts(staged: DataFrame, snapshots: list[str]) -> DataFrame:
 
 
 def _with_document(files: DataFrame) -> DataFrame:
-    return files.withColumn("document", records.once(records.json_document(F.col("content"), CONTACT_SCHEMA)))
+    return files.select("*", computed_once(records.json_document(F.col("content"), CONTACT_SCHEMA).alias("document")))
 
 
 def file_pattern_scan(spark: SparkSession, data_dir: str, patterns: Mapping[str, str] = LOAD_PATTERNS) -> DataFrame:

@@ -106,7 +106,7 @@ def _active_users(auditor: DataFrame) -> DataFrame:
 
 
 def _lies_in_another(grant: Column, grants: Column) -> Column:
-    return F.array_size(F.array_intersect(grants, ancestor_paths(grant))) > 1
+    return F.exists(grants, lambda other: grant.startswith(_scope(other)))
 
 
 def _audits_by_scope(sources: Tables, held: DataFrame) -> DataFrame:

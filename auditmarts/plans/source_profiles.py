@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from auditmarts.functions.columns import column_named
 from auditmarts.functions.dates import SLASHED_DATE, is_date_text_column, iso_day, normalize_date_text
-from auditmarts.functions.text import column_named
 from auditmarts.operators import profiling
 from auditmarts.operators.checks import group_sizes
 from auditmarts.operators.conform import clean_text, conform_to_schema, rejected_values

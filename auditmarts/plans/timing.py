@@ -6,10 +6,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from auditmarts.functions.columns import map_value
 from auditmarts.functions.dates import hour_number
-from auditmarts.functions.text import full_name, look_up
+from auditmarts.functions.text import full_name
 from auditmarts.operators.checks import check_unique_key, group_sizes, largest_first
-from auditmarts.operators.joins import lookup
+from auditmarts.operators.joins import lookup, salted_lookup
 from auditmarts.operators.sequences import heavy_keys, with_neighbours
 from auditmarts.plans.organisation import LOCATION_COLUMNS, link_audits_to_divisions, list_active_entities
 from auditmarts.settings import REPORTING_DAY
@@ -37,26 +38,33 @@ TRANSITION_COLUMNS = (
     "to_status",
     "change_date",
 )
+FACT_COLUMNS = ("auditing_id", "step_no", "audit_number", "status", "start_date", "end_date", "days", "is_open")
 
 MOVING_AVERAGE_DAYS = 7
 
 
-def count_transitions(sources: Tables, bridge: DataFrame, master_list: DataFrame) -> DataFrame:
+def heavy_audits(log: DataFrame, known: Sequence[int] | None = None) -> Sequence[int]:
+    """The audits with too many log rows for one task; they are counted unless the caller knows them."""
+    return heavy_keys(log, "auditing_id") if known is None else known
+
+
+def count_transitions(
+    sources: Tables, bridge: DataFrame, master_list: DataFrame, heavy: Sequence[int] | None = None
+) -> DataFrame:
     """Each distinct combination of ``TRANSITION_COLUMNS`` with the ``row_count`` of log rows behind it.
 
     Repeats are counted while the log is still narrow, before it is multiplied by the entities of each
     audit. The wide rows are shuffled only where they may coincide with another audit's, that is, where
     the audit is unknown or has no number of its own.
     """
-    changes = group_sizes(
-        lookup(sources["wal_state_log"], _names(sources["auditor"], "auditor_id", "auditor"), "auditor_id"),
-        ["auditing_id", "auditor", "from_status", *CHANGE_ORDER],
-    )
+    log = sources["wal_state_log"]
+    named = lookup(log, _names(sources["auditor"], "auditor_id", "auditor"), "auditor_id")
+    changes = group_sizes(named, ["auditing_id", "auditor", "from_status", *CHANGE_ORDER])
     audited = materialize(_audited_entities(sources, bridge, master_list), "audited-entities")
-    rank = look_up(F.col("to_status"), {status: rank for rank, status in enumerate(WORKFLOW, 1)})
-    described = lookup(changes, audited, "auditing_id").withColumns(
-        {"ws_sort_order": rank * 10, "ws_status_rank": rank}
-    )
+    located = salted_lookup(changes, audited, "auditing_id", heavy_audits(log, heavy), CHANGE_ORDER)
+
+    rank = map_value(F.col("to_status"), {status: rank for rank, status in enumerate(WORKFLOW, 1)})
+    described = located.withColumns({"ws_sort_order": rank * 10, "ws_status_rank": rank})
     distinctive = F.col("has_own_number").eqNullSafe(True)
     merged = described.where(~distinctive).groupBy(*TRANSITION_COLUMNS).agg(F.sum("row_count").alias("row_count"))
     return described.where(distinctive).select(merged.columns).union(merged)
@@ -100,11 +108,10 @@ def status_intervals(log: DataFrame, day: date = REPORTING_DAY, heavy: Sequence[
     The last interval is open and ends on ``day``, or on its own start if that is later. The changes of the
     ``heavy`` audits, by default those with very many, are sorted hour by hour in parallel.
     """
-    heavy = heavy_keys(log, "auditing_id") if heavy is None else heavy
     changes = dated_changes(log).select("auditing_id", *CHANGE_ORDER).distinct()
     start = F.col("change_date")
     end = F.coalesce(F.col("next.change_date"), F.greatest(start, F.lit(day)))
-    return with_neighbours(changes, "auditing_id", CHANGE_ORDER, _change_block(), heavy).select(
+    return with_neighbours(changes, "auditing_id", CHANGE_ORDER, _change_block(), heavy_audits(log, heavy)).select(
         "auditing_id",
         F.col("position").alias("step_no"),
         F.col("to_status").alias("status"),
@@ -128,12 +135,14 @@ def closed(intervals: DataFrame) -> DataFrame:
     return intervals.where(~F.col("is_open"))
 
 
-def number_intervals(intervals: DataFrame, auditing: DataFrame) -> DataFrame:
-    """The fact table: the intervals with their audit's number, which is null for unknown audits."""
-    numbers = auditing.select(F.col("id").alias("auditing_id"), F.col("a_number").alias("audit_number"))
-    return lookup(intervals, numbers, "auditing_id").select(
-        "auditing_id", "step_no", "audit_number", "status", "start_date", "end_date", "days", "is_open"
+def audit_intervals(sources: Tables, day: date = REPORTING_DAY, heavy: Sequence[int] | None = None) -> DataFrame:
+    """The intervals with their ``audit_number`` and ``audit_type``, which are null for unknown audits."""
+    log = sources["wal_state_log"]
+    heavy = heavy_audits(log, heavy)
+    audits = sources["auditing"].select(
+        F.col("id").alias("auditing_id"), F.col("a_number").alias("audit_number"), "audit_type"
     )
+    return salted_lookup(status_intervals(log, day, heavy), audits, "auditing_id", heavy, ["start_date"])
 
 
 def summarise_statuses(intervals: DataFrame) -> DataFrame:
@@ -183,8 +192,7 @@ def duplicate_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_timing_fact(spark: SparkSession, data_dir: str, day: date = REPORTING_DAY) -> DataFrame:
     """The days that each audit spent in each status it went through."""
-    sources = InputFolder(spark, data_dir)
-    return number_intervals(status_intervals(sources["wal_state_log"], day), sources["auditing"])
+    return audit_intervals(InputFolder(spark, data_dir), day).select(*FACT_COLUMNS)
 
 
 def status_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:

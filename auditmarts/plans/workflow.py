@@ -7,11 +7,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from auditmarts.functions.dates import hour_number
-from auditmarts.operators.joins import lookup
+from auditmarts.operators.joins import lookup, salted_lookup
 from auditmarts.operators.profiling import SKETCH_PRECISION
 from auditmarts.operators.sequences import as_of_join, heavy_keys, with_neighbours
 from auditmarts.plans.organisation import audit_divisions, link_audits_to_divisions
-from auditmarts.plans.timing import closed, dated_changes, latest_statuses, status_intervals
+from auditmarts.plans.timing import (
+    audit_intervals,
+    closed,
+    dated_changes,
+    heavy_audits,
+    latest_statuses,
+    status_intervals,
+)
 from auditmarts.settings import HISTORY_START, REPORTING_DAY
 from auditmarts.sources.inputs import InputFolder
 
@@ -33,7 +40,7 @@ def find_chain_breaks(log: DataFrame, heavy: Sequence[int] | None = None) -> Dat
 
     A change that was saved twice counts once, under its lowest id.
     """
-    heavy = heavy_keys(log, "auditing_id") if heavy is None else heavy
+    heavy = heavy_audits(log, heavy)
     changes = (
         log.where(F.col("auditing_id").isNotNull() & F.col("metatime").isNotNull())
         .groupBy("auditing_id", "metatime", "from_status", "to_status")
@@ -128,16 +135,14 @@ def count_moves(intervals: DataFrame, auditing: DataFrame) -> DataFrame:
     return steps.withColumn("share", F.col("moves") / departures)
 
 
-def duration_percentiles(
-    intervals: DataFrame, auditing: DataFrame, percents: Sequence[int] = DURATION_PERCENTILES
-) -> DataFrame:
-    """Percentiles of the days in each status, per audit type.
+def duration_percentiles(intervals: DataFrame, percents: Sequence[int] = DURATION_PERCENTILES) -> DataFrame:
+    """Percentiles of the days in each status, per audit type, from ``audit_intervals``.
 
     Durations are whole days, so their histogram is as small and as mergeable as a quantile sketch, and
     it has no error.
     """
     groups = ["audit_type", "status"]
-    histogram = with_audit_type(closed(intervals), auditing).groupBy(*groups, "days").count()
+    histogram = closed(intervals).groupBy(*groups, "days").count()
     whole = Window.partitionBy(groups)
     cumulative = histogram.withColumns(
         {"up_to": F.sum("count").over(whole.orderBy("days")), "total": F.sum("count").over(whole)}
@@ -154,10 +159,9 @@ def estimate_activity(log: DataFrame, bridge: DataFrame) -> DataFrame:
 
     Rows are sketched once, at the finest grain; the totals merge sketches instead of rereading rows.
     """
-    work = dated_changes(log).select("auditing_id", "auditor_id", F.trunc("change_date", "month").alias("month_start"))
     sketches = (
-        lookup(work, audit_divisions(bridge), "auditing_id", "inner")
-        .groupBy("division", "month_start")
+        salted_lookup(dated_changes(log), audit_divisions(bridge), "auditing_id", heavy_audits(log), ["id"], "inner")
+        .groupBy("division", F.trunc("change_date", "month").alias("month_start"))
         .agg(
             F.hll_sketch_agg("auditing_id", SKETCH_PRECISION).alias("audits"),
             F.hll_sketch_agg("auditor_id", SKETCH_PRECISION).alias("people"),
@@ -199,8 +203,7 @@ def status_transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and worst-case days per status and audit type."""
-    sources = InputFolder(spark, data_dir)
-    return duration_percentiles(status_intervals(sources["wal_state_log"]), sources["auditing"])
+    return duration_percentiles(audit_intervals(InputFolder(spark, data_dir)))
 
 
 def approx_active_audits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,10 +53,11 @@ def publish_newest_snapshot(staged: DataFrame, warehouse: Warehouse, interval: s
     def refresh(batch: DataFrame, batch_id: int) -> None:
         if not runner.is_new_batch(replica, batch_id):
             return
-        # One row for each extract that the batch has a part of.
+        # Each extract that the batch has a part of, and whether that includes its marker.
         landed = dict(batch.groupBy("snapshot").agg(F.bool_or(is_marker)).collect())
-        newest = max([replica.version().notes.get("snapshot", ""), *(name for name in landed if landed[name])])
-        if max(landed, default="") >= newest and landed and runner.is_new_batch(inbox, batch_id):
+        published = replica.version().notes.get("snapshot", "")
+        newest = max([published, *(name for name, finished in landed.items() if finished)])
+        if any(name >= newest for name in landed) and runner.is_new_batch(inbox, batch_id):
             _receive(inbox, batch.where(~is_marker & (F.col("snapshot") >= newest)), max(landed), newest, batch_id)
         if newest in landed:
             contacts = landing.parse_contacts(inbox.read().where(F.col("snapshot") == newest))

@@ -83,8 +83,8 @@ def assert_matches_sql(frame: DataFrame, statement: str, folder: str) -> None:
     assert frame.dtypes == list(zip(relation.columns, types))
     actual, expected = rows_of(frame), in_order(relation.fetchall())
     for got, wanted in zip(actual, expected):
-        assert got == wanted or all(map(_close, got, wanted)), f"{got} != {wanted}"
-    assert len(actual) == len(expected)
+        assert got == wanted or all(map(_close, got, wanted)), f"{got} != {wanted} in {folder}"
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)} in {folder}"
 
 
 def failing(frame: DataFrame) -> DataFrame:

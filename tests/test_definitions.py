@@ -1,9 +1,12 @@
 """Every entry point that has a plain SQL definition returns exactly what that definition says."""
 
+from functools import partial
+
 import pytest
 
 from auditmarts.definitions import sql_definition
 from auditmarts.entry_points import entry_points
+from auditmarts.session import concurrently
 from tests.support import assert_matches_sql, in_order
 
 # Estimates, learned scores and the run that feeds on its own output have tests of their own.
@@ -17,9 +20,18 @@ WITHOUT_SQL = {
 }
 
 
+@pytest.fixture(scope="module")
+def sessions(spark, sample_dir, awkward_dir, empty_dir) -> dict:
+    """A session for each set of input tables, so that the three can be checked side by side."""
+    return {folder: spark.newSession() for folder in (sample_dir, awkward_dir, empty_dir)}
+
+
 @pytest.mark.parametrize("name", [name for name in entry_points() if name not in WITHOUT_SQL])
-def test_result_matches_its_definition(spark, name, data_dir):
-    assert_matches_sql(entry_points()[name](spark, data_dir), sql_definition(name), data_dir)
+def test_result_matches_its_definition(spark, name, sessions):
+    def compare(folder):
+        assert_matches_sql(entry_points()[name](sessions[folder], folder), sql_definition(name), folder)
+
+    concurrently(spark, {folder: partial(compare, folder) for folder in sessions})
 
 
 def test_unknown_definition_is_an_error():

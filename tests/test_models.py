@@ -103,7 +103,8 @@ def test_planted_anomalies_rank_first_and_a_long_ordinary_history_does_not(spark
     for audit in range(5, 300):
         history(audit)
     columns = "id, auditing_id, to_status, change_date, metatime"
-    ranked = rank_histories(table(spark, "wal_state_log", columns, *log), table(spark, "auditing"))
+    sources = {"wal_state_log": table(spark, "wal_state_log", columns, *log), "auditing": table(spark, "auditing")}
+    ranked = rank_histories(sources)
     top = dict(rows_of(ranked.where("rank <= 3"), "auditing_id", "reason"))
     assert {audit: reason.split()[0] for audit, reason in top.items()} == {1: "moved", 2: "stayed", 3: "dated"}
     assert ranked.where("auditing_id = 4").first().score < 0.01

@@ -45,7 +45,7 @@ def test_staged_rows_are_invisible_until_published(spark, table):
 
 def test_a_failed_write_leaves_nothing_behind(spark, table):
     with pytest.raises(PySparkException):
-        table.replace(failing(spark.range(5)))
+        table.replace(failing(spark.range(5, numPartitions=1)))
     assert rows_of(table.read()) == ORIGINAL
     assert [str(folder) for folder in Path(table.path).glob("rows-*")] == table.live_folders()
 

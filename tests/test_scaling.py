@@ -10,9 +10,10 @@ from auditmarts.definitions import sql_definition
 from auditmarts.entry_points import entry_points
 from auditmarts.jobs.replication import ISSUE_REPLICA
 from auditmarts.operators.conform import conform_to_schema
-from auditmarts.operators.joins import lookup, with_children
+from auditmarts.operators.joins import lookup, salted_lookup, with_children
 from auditmarts.plans import landing, repeats, timing, workflow
 from auditmarts.plans.freshness import check_task_freshness
+from auditmarts.plans.organisation import auditing_to_division, entity_master_list
 from auditmarts.sources.inputs import InputFolder
 from tests.support import assert_matches_sql, plan_of
 
@@ -54,6 +55,11 @@ def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark, configu
     assert largest_share(lookup(rows, rows.groupBy("k").count(), "k")) < 1 / 6
 
 
+def test_a_salted_key_is_spread_without_adaptive_execution(spark, configure):
+    configure(AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"})
+    assert largest_share(salted_lookup(lopsided(spark), spark.range(5000).toDF("k"), "k", [1], ["id"])) < 1 / 6
+
+
 def test_the_children_of_a_hot_parent_are_split(spark, configure):
     configure(AS_IF_LARGE)
     assert largest_share(with_children(spark.range(6000).toDF("k"), lopsided(spark), "k")) < 1 / 6
@@ -72,8 +78,10 @@ def test_a_hot_audit_is_sorted_by_many_tasks(spark, configure):
 def test_cutting_up_audits_changes_no_result(spark, awkward_dir, heavy):
     sources = InputFolder(spark, awkward_dir)
     log = sources["wal_state_log"]
+    dimensions = auditing_to_division(spark, awkward_dir), entity_master_list(spark, awkward_dir)
     results = {
-        "status_timing_fact": timing.number_intervals(timing.status_intervals(log, heavy=heavy), sources["auditing"]),
+        "status_timing_input": timing.count_transitions(sources, *dimensions, heavy).drop("row_count"),
+        "status_timing_fact": timing.audit_intervals(sources, heavy=heavy).select(*timing.FACT_COLUMNS),
         "status_chain_breaks": workflow.find_chain_breaks(log, heavy),
         "status_at_finding": workflow.attach_status(sources["issue"], log, heavy),
         "repeat_findings": repeats.find_repeats(sources["issue"], sources["contains_pu"], heavy),
