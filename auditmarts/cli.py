@@ -2,19 +2,26 @@
 
 import argparse
 import inspect
+import json
 import logging
+import tomllib
 from collections.abc import Callable, Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from auditmarts.entry_points import entry_points
-from auditmarts.jobs.outcome import JobFailed
+from auditmarts.jobs.exports import refresh_from_sql
+from auditmarts.jobs.outcome import JobFailed, conclude
+from auditmarts.jobs.replication import replicate_database
 from auditmarts.session import build_session
 from auditmarts.settings import today
+from auditmarts.sources.files import csv_load_positional, load_parquet_by_name
+from auditmarts.sources.sinks import full_refresh
 from auditmarts.sources.warehouse import Warehouse
 from auditmarts.streaming import freshness, landing, status
-from auditmarts.streaming.runner import read_stream
+from auditmarts.streaming.runner import MAX_FILES_PER_BATCH, read_stream
 
 # Each streaming job and the input table whose rows it expects.
 STREAMS = {
@@ -25,6 +32,7 @@ STREAMS = {
     "feed_ingest": (landing.ingest_feed, "staged_records"),
     "snapshot_refresh": (landing.publish_newest_snapshot, "staged_records"),
 }
+FILE_READERS = {"csv": csv_load_positional, "parquet": load_parquet_by_name}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -37,9 +45,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("auditmarts").setLevel(logging.INFO)
-    spark = build_session(f"auditmarts {options.name}")
     try:
-        (_run if options.command == "run" else _stream)(spark, options)
+        options.handler(build_session(f"auditmarts {getattr(options, 'name', options.command)}"), options)
     except JobFailed:
         return 1
     return 0
@@ -47,11 +54,12 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     function = entry_points()[options.name]
-    arguments = _accepted(function, output_dir=options.output, day=options.day, strict=True)
+    offered = {"output_dir": options.output, "day": options.day, "strict": True}
+    arguments = {name: value for name, value in offered.items() if name in inspect.signature(function).parameters}
     result = function(spark, options.input, **arguments)
     if options.output and "output_dir" not in arguments:
         table = Warehouse(spark, options.output).mart.table(options.name)
-        table.replace(result)
+        full_refresh(result, table)
         result = table.read()
     if options.show or not options.output:
         result.show(options.show or 20, truncate=40)
@@ -63,8 +71,19 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     job(rows, Warehouse(spark, options.output), options.interval).awaitTermination()
 
 
-def _accepted(function: Callable, **offered) -> dict:
-    return {name: value for name, value in offered.items() if name in inspect.signature(function).parameters}
+def _replicate(spark: SparkSession, options: argparse.Namespace) -> None:
+    settings = tomllib.loads(options.settings.read_text(encoding="utf-8"))
+    conclude("replication", replicate_database(settings, Warehouse(spark, options.output)).failed, strict=True)
+
+
+def _load(spark: SparkSession, options: argparse.Namespace) -> None:
+    rows = FILE_READERS[options.format](spark, options.landing, options.schema, options.pattern)
+    full_refresh(rows, Warehouse(spark, options.output).replica.table(options.name))
+
+
+def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    query = options.query.read_text(encoding="utf-8")
+    refresh_from_sql(spark, options.input, options.output, query, [options.parameters], options.name)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -72,17 +91,37 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name all jobs, reports and models")
 
-    run = commands.add_parser("run", help="run a job, report or model once")
+    def command(name: str, handler: Callable, purpose: str, needs_output: bool = True) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=purpose, description=purpose)
+        added.add_argument("--output", required=needs_output, help="warehouse folder")
+        added.set_defaults(handler=handler)
+        return added
+
+    run = command("run", _run, "run a job, report or model; without --output, only show it", needs_output=False)
     run.add_argument("name", choices=entry_points(), metavar="NAME")
     run.add_argument("--input", required=True, help="folder of the input tables")
-    run.add_argument("--output", help="warehouse folder; without it the result is only shown")
     run.add_argument("--day", type=date.fromisoformat, default=today(), help="reporting day, by default today")
     run.add_argument("--show", type=int, metavar="ROWS", help="print the first rows of the result")
 
-    stream = commands.add_parser("stream", help="start or resume a streaming job")
+    stream = command("stream", _stream, "start or resume a streaming job")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--landing", required=True, help="folder in which Parquet files arrive")
-    stream.add_argument("--output", required=True, help="warehouse folder")
     stream.add_argument("--interval", help="such as '1 minute'; without it the job ends when it has caught up")
-    stream.add_argument("--max-files", type=int, default=1000, help="most files per batch")
+    stream.add_argument("--max-files", type=int, default=MAX_FILES_PER_BATCH, help="most files per batch")
+
+    replicate = command("replicate", _replicate, "replicate tables straight from a database")
+    replicate.add_argument("settings", type=Path, help="TOML file that names the databases and tables")
+
+    load = command("load", _load, "replace a replica with CSV files, by position, or Parquet files, by name")
+    load.add_argument("name", metavar="TABLE")
+    load.add_argument("--landing", required=True, help="folder of the files")
+    load.add_argument("--format", choices=FILE_READERS, required=True)
+    load.add_argument("--schema", required=True, help="such as 'id bigint, title string'")
+    load.add_argument("--pattern", default=".*", help="regular expression for the whole path below the folder")
+
+    sql = command("sql", _sql, "replace a mart table with the result of a query over the input tables")
+    sql.add_argument("name", metavar="TABLE")
+    sql.add_argument("query", type=Path, help="file of Spark SQL")
+    sql.add_argument("--input", required=True, help="folder of the input tables")
+    sql.add_argument("--parameters", type=json.loads, default={}, help="JSON object with a value per :name marker")
     return parser

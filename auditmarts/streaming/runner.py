@@ -20,10 +20,12 @@ STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+MAX_FILES_PER_BATCH = 1000
+
 _LAST_BATCH = "last_batch"
 
 
-def read_stream(spark: SparkSession, folder: str, table: str, max_files: int = 1000) -> DataFrame:
+def read_stream(spark: SparkSession, folder: str, table: str, max_files: int = MAX_FILES_PER_BATCH) -> DataFrame:
     """The Parquet files that land anywhere below ``folder``, as a stream of the input table ``table``."""
     reader = spark.readStream.schema(SCHEMAS[table])
     return reader.options(recursiveFileLookup=True, maxFilesPerTrigger=max_files).parquet(str(folder))

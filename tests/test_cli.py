@@ -2,6 +2,7 @@ import shutil
 
 from auditmarts.cli import main
 from auditmarts.entry_points import entry_points
+from tests.support import rows_of
 
 
 def test_every_entry_point_is_listed_with_its_purpose(capsys):
@@ -27,3 +28,19 @@ def test_a_stream_catches_up_and_ends(small_dir, warehouse, tmp_path):
     shutil.copy(f"{small_dir}/staged_records.parquet", landing)
     assert main(["stream", "feed_ingest", "--landing", str(landing), "--output", warehouse.root]) == 0
     assert warehouse.replica["live_feed"].count() > 0
+
+
+def test_csv_files_replace_a_replica(warehouse, tmp_path):
+    (tmp_path / "rates.csv").write_text('"a,b",1\n')
+    (tmp_path / "old_rates.csv").write_text("c,2\n")
+    files = ["--landing", str(tmp_path), "--format", "csv", "--pattern", r"rates\.csv.*"]
+    assert main(["load", "rates", *files, "--schema", "name string, rate int", "--output", warehouse.root]) == 0
+    assert rows_of(warehouse.replica["rates"]) == [("a,b", 1)]
+
+
+def test_a_query_file_replaces_a_mart_table(small_dir, warehouse, tmp_path):
+    query = tmp_path / "query.sql"
+    query.write_text("SELECT id FROM auditing WHERE id = :wanted")
+    folders = ["--input", small_dir, "--output", warehouse.root]
+    assert main(["sql", "chosen", str(query), "--parameters", '{"wanted": 7}', *folders]) == 0
+    assert rows_of(warehouse.mart["chosen"]) == [(7,)]

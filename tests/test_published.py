@@ -106,6 +106,15 @@ def test_sql_parameters_are_values(spark, table):
     assert sinks.refresh_from_sql(spark, "SELECT * FROM words WHERE word = :w", table, {"w": hostile}, views) == 1
 
 
+def test_a_view_shows_the_rows_that_were_current_when_it_was_pointed(spark, table):
+    table.append(spark.range(3, 4))
+    sinks.expose_as_view(table, "numbers")
+    table.clear("id bigint, note string")
+    assert rows_of(spark.table("numbers")) == [*ORIGINAL, (3,)]
+    sinks.expose_as_view(table, "numbers")
+    assert (spark.table("numbers").columns, spark.table("numbers").count()) == (["id", "note"], 0)
+
+
 def test_a_json_export_spells_out_nulls_and_loses_nothing(spark, tmp_path):
     values = [(1, None, None), (2, "", datetime(2024, 3, 31, 2, 30, 0, 123456)), (3, 'None "\\\r\n审😀', None)]
     sinks.json_export(spark.range(5), tmp_path)
