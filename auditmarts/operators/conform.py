@@ -82,7 +82,8 @@ def conform_to_schema(
 def rejected_values(conformed: DataFrame) -> DataFrame:
     """One row per value that could not take its type; ``row_key`` is the first column of its row."""
     row_key = column_named(conformed.columns[0]).cast("string").alias("row_key")
-    return conformed.select(row_key, F.inline(REJECTED)).where(F.col("column_name").isNotNull())
+    flawed = conformed.where(F.col(REJECTED).isNotNull())
+    return flawed.select(row_key, F.inline(REJECTED)).where(F.col("column_name").isNotNull())
 
 
 def blank_missing_or_binary(source: T.StructField | None, target: T.DataType) -> tuple[Column, T.DataType]:

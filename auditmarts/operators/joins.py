@@ -22,8 +22,8 @@ def lookup(
 
     Adaptive execution splits a hot partition only if both sides come straight from a shuffle and no
     later step relies on the join's partitioning. A plain equi-join loses that as soon as ``details`` was
-    aggregated by the same key. Null-safe equality partitions by derived keys, which only another lookup
-    on the same key shares, so avoid just that: two such lookups in a row.
+    aggregated by the same key. Null-safe equality partitions by derived keys, which no aggregation or
+    window shares. Another lookup on the same key does share them, so don't put two of those in a row.
     """
     keys = [on] if isinstance(on, str) else list(on)
     renamed = {key: f"_looked_up_{key}" for key in keys}
@@ -51,13 +51,14 @@ def salted_lookup(
     return lookup(dealt, copied, [key, "_shard"], how).drop("_shard")
 
 
-def with_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
+def with_children(parents: DataFrame, children: DataFrame, key: str, keys_in: DataFrame | None = None) -> DataFrame:
     """``parents`` left-joined to ``children``, where one parent may have most of the children.
 
     The nullable side of an outer join can't be split, so the children look up their parents and the
-    childless parents are added afterwards.
+    childless parents are added afterwards. ``keys_in`` may name a cheaper table with the children's keys.
     """
-    childless = parents.join(children.select(key).distinct(), key, "left_anti")
+    used_keys = (children if keys_in is None else keys_in).select(key).distinct()
+    childless = parents.join(used_keys, key, "left_anti")
     return lookup(children, parents, key, "inner").unionByName(childless, allowMissingColumns=True)
 
 

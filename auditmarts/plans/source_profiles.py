@@ -1,12 +1,12 @@
 """Profiles of the source tables that show what cleaning does to them and what it leaves behind."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
 
 from auditmarts.functions.columns import column_named
 from auditmarts.functions.dates import SLASHED_DATE, is_date_text_column, iso_day, normalize_date_text
@@ -15,72 +15,67 @@ from auditmarts.operators.checks import group_sizes
 from auditmarts.operators.conform import clean_text, conform_to_schema, rejected_values
 from auditmarts.operators.joins import union_all
 from auditmarts.plans.catalog import target_columns, target_schema
-from auditmarts.sources.inputs import SOURCE_TABLES, InputFolder
+from auditmarts.sources.inputs import SCHEMAS, SOURCE_TABLES, InputFolder, literal_rows
+
+
+def date_text_columns(schema: StructType) -> list[str]:
+    return [field.name for field in schema if field.dataType == StringType() and is_date_text_column(field.name)]
+
+
+def other_text_columns(schema: StructType) -> list[str]:
+    return [field.name for field in schema if field.dataType == StringType() and not is_date_text_column(field.name)]
 
 
 def count_date_spellings(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each distinct value of every date-text column, how often it occurs and what it becomes."""
     cells = union_all(
-        profiling.text_cells(name, rows.select([column_named(c) for c in rows.columns if is_date_text_column(c)]))
+        profiling.text_cells(name, rows.select(*map(column_named, date_text_columns(rows.schema))))
         for name, rows in tables.items()
-        if any(map(is_date_text_column, rows.columns))
     )
     cleaned = normalize_date_text(F.col("value"))
-    return (
-        cells.groupBy("table_name", "column_name", "value")
-        .count()
-        .select(
-            "table_name",
-            "column_name",
-            F.col("value").alias("raw_value"),
-            cleaned.alias("cleaned"),
-            iso_day(cleaned).alias("parsed"),
-            F.col("count").alias("row_count"),
-        )
+    return group_sizes(cells, cells.columns).select(
+        "table_name",
+        "column_name",
+        F.col("value").alias("raw_value"),
+        cleaned.alias("cleaned"),
+        iso_day(cleaned).alias("parsed"),
+        "row_count",
     )
 
 
-def text_with_slashes(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+def text_with_slashes(rows: DataFrame) -> DataFrame:
     """The rows that keep a slash through cleaning, cleaned, so that few have to meet a pattern.
 
-    Date-text columns lose every slash and are left out, as are tables without any other text.
+    Date-text columns lose every slash and are left out.
     """
-    kept = {}
-    for name, rows in tables.items():
-        rows = rows.drop(*filter(is_date_text_column, rows.columns))
-        slashed = [column_named(field.name).contains("/") for field in rows.schema if field.dataType == StringType()]
-        if slashed:
-            kept[name] = clean_text(rows.where(reduce(or_, slashed)))
-    return kept
+    slashed = [column_named(name).contains("/") for name in other_text_columns(rows.schema)]
+    return clean_text(rows.drop(*date_text_columns(rows.schema)).where(reduce(or_, slashed, F.lit(False))))
 
 
 def count_rejects(tables: Mapping[str, DataFrame], catalog: DataFrame) -> DataFrame:
     """Each distinct non-empty value that can't take the type its replica gives it, and its frequency."""
     columns = target_columns(catalog, list(tables))
-
-    def rejects(name: str, rows: DataFrame) -> DataFrame:
-        conformed = conform_to_schema(rows, target_schema(columns[name], rows.schema))
-        return rejected_values(conformed).withColumn("table_name", F.lit(name))
-
-    values = union_all(rejects(name, rows) for name, rows in tables.items())
-    return group_sizes(values, ["table_name", "column_name", "raw_value"])
+    values = literal_rows(catalog.sparkSession, [], "table_name string, column_name string, raw_value string")
+    for name, rows in tables.items():
+        if columns[name]:
+            rejects = rejected_values(conform_to_schema(rows, target_schema(columns[name], rows.schema)))
+            values = values.union(rejects.select(F.lit(name), "column_name", "raw_value"))
+    return group_sizes(values, values.columns)
 
 
 def date_text_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of a date held as text, with its cleaned and its parsed form."""
-    return count_date_spellings(_source_tables(spark, data_dir))
+    return count_date_spellings(_source_tables(spark, data_dir, having=date_text_columns))
 
 
 def slashed_date_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text columns that still hold whole YYYY/MM/DD values after cleaning."""
-    tables = text_with_slashes(_source_tables(spark, data_dir))
-    return profiling.columns_matching_pattern(tables, SLASHED_DATE)
+    return profiling.columns_matching_pattern(_slashed_text(spark, data_dir), SLASHED_DATE)
 
 
 def slashed_date_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to three values per text column that still contain a YYYY/MM/DD date after cleaning."""
-    tables = text_with_slashes(_source_tables(spark, data_dir))
-    return profiling.pattern_samples(tables, SLASHED_DATE, order_by="id")
+    return profiling.pattern_samples(_slashed_text(spark, data_dir), SLASHED_DATE, order_by="id")
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,6 +88,14 @@ def replication_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_rejects(_source_tables(spark, data_dir), InputFolder(spark, data_dir)["catalog_columns"])
 
 
-def _source_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def _slashed_text(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    tables = _source_tables(spark, data_dir, having=other_text_columns)
+    return {name: text_with_slashes(rows) for name, rows in tables.items()}
+
+
+def _source_tables(
+    spark: SparkSession, data_dir: str, having: Callable[[StructType], list[str]] = StructType.fieldNames
+) -> dict[str, DataFrame]:
+    """The source tables in which ``having`` finds a column; the others aren't even opened."""
     folder = InputFolder(spark, data_dir)
-    return {name: folder[name] for name in SOURCE_TABLES}
+    return {name: folder[name] for name in SOURCE_TABLES if having(StructType.fromDDL(SCHEMAS[name]))}

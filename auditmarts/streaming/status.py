@@ -66,7 +66,8 @@ def count_division_transitions(
     def add(batch: DataFrame, batch_id: int) -> None:
         if not runner.is_new_batch(table, batch_id):
             return
-        divisions = audit_divisions(warehouse.dimension["auditing_to_division"] if bridge is None else bridge)
+        links = warehouse.dimension["auditing_to_division"] if bridge is None else bridge
+        divisions = audit_divisions(lookup(links, batch.select("auditing_id").distinct(), "auditing_id", "left_semi"))
         week = week_start(F.col("change_date")).alias("week_start")
         added = lookup(batch, divisions, "auditing_id", "inner").select(
             "division", week, "to_status", F.lit(1).alias("transitions")
