@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from auditmarts.functions.columns import map_value
-from auditmarts.functions.dates import hour_number
 from auditmarts.functions.text import full_name
 from auditmarts.operators.checks import check_unique_key, group_sizes, largest_first
 from auditmarts.operators.joins import lookup, salted_lookup
@@ -125,10 +124,10 @@ def status_intervals(log: DataFrame, day: date = REPORTING_DAY, heavy: Sequence[
 
 
 def _change_block() -> Column:
-    """One block per day and hour of saving, and one each for changes saved before and after their day."""
-    day = F.unix_date("change_date").cast("long")
-    hour = hour_number(F.col("metatime")) - day * 24
-    return day * 26 + F.least(F.greatest(hour, F.lit(-1)), F.lit(24))
+    """Within each change date, one block per hour of saving on that day and one per other day of saving."""
+    delay = F.datediff(F.col("metatime").cast("date"), "change_date").cast("long")
+    slot = F.when(delay == 0, F.hour("metatime")).when(delay > 0, delay + 23).otherwise(delay)
+    return F.unix_date("change_date").cast("long") * 2**32 + F.coalesce(slot, F.lit(-(2**31)))
 
 
 def closed(intervals: DataFrame) -> DataFrame:
@@ -142,7 +141,7 @@ def audit_intervals(sources: Tables, day: date = REPORTING_DAY, heavy: Sequence[
     audits = sources["auditing"].select(
         F.col("id").alias("auditing_id"), F.col("a_number").alias("audit_number"), "audit_type"
     )
-    return salted_lookup(status_intervals(log, day, heavy), audits, "auditing_id", heavy, ["start_date"])
+    return salted_lookup(status_intervals(log, day, heavy), audits, "auditing_id", heavy, ["start_date", "metatime"])
 
 
 def summarise_statuses(intervals: DataFrame) -> DataFrame:

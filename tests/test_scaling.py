@@ -65,13 +65,12 @@ def test_the_children_of_a_hot_parent_are_split(spark, configure):
     assert largest_share(with_children(spark.range(6000).toDF("k"), lopsided(spark), "k")) < 1 / 6
 
 
-def test_a_hot_audit_is_sorted_by_many_tasks(spark, configure):
+@pytest.mark.parametrize("dated", ["date(metatime)", "DATE '1970-03-01'"], ids=["when saved", "all on one day"])
+def test_a_hot_audit_is_sorted_by_many_tasks(spark, configure, dated):
     configure(AS_IF_LARGE)
     saved = F.timestamp_seconds(F.col("id") * 60).cast("timestamp_ntz")
-    log = lopsided(spark).withColumns(
-        {"auditing_id": F.col("k"), "metatime": saved, "change_date": saved.cast("date"), "to_status": F.lit("Draft")}
-    )
-    assert largest_share(timing.status_intervals(log)) < 1 / 6
+    log = lopsided(spark).withColumns({"auditing_id": F.col("k"), "metatime": saved, "to_status": F.lit("Draft")})
+    assert largest_share(timing.status_intervals(log.withColumn("change_date", F.expr(dated)))) < 1 / 6
 
 
 @pytest.mark.parametrize("heavy", [[1], list(range(-5, 30))], ids=["one audit", "nearly all"])

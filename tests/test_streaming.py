@@ -3,7 +3,7 @@
 import json
 import random
 from collections import Counter
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -87,6 +87,27 @@ def test_status_durations(replay, warehouse, awkward_dir):
     assert_matches_sql(warehouse.mart["status_durations"], expected, awkward_dir)
 
 
+def test_a_running_stream_repairs_the_interval_that_a_late_change_splits(spark, warehouse, tmp_path):
+    folder = tmp_path / "arrivals"
+    folder.mkdir()
+    query = status.track_status_durations(read_stream(spark, folder, "wal_state_log"), warehouse, "100 milliseconds")
+
+    def land(name, *changes):
+        rows = records("auditing_id, to_status, change_date", *[(1, to, date(2024, 1, day)) for to, day in changes])
+        pq.write_table(arrow_table("wal_state_log", rows), tmp_path / name)
+        (tmp_path / name).rename(folder / name)
+        # The first call may end on a listing of the folder that began before the file was there.
+        for _ in range(2):
+            query.processAllAvailable()
+        return rows_of(warehouse.mart["status_durations"], "status", "total_days")
+
+    try:
+        assert land("first.parquet", ("Draft", 1), ("Final", 11)) == [("Draft", 10)]
+        assert land("late.parquet", ("Review", 4), ("Draft", 1)) == [("Draft", 3), ("Review", 7)]
+    finally:
+        query.stop()
+
+
 def test_task_freshness(replay, warehouse, awkward_dir):
     replay(partial(freshness.track_task_freshness, day=REPORTING_DAY), "task_history")
     assert_matches_sql(warehouse.control["live_task_freshness"], sql_definition("task_verdicts"), awkward_dir)
