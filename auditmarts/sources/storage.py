@@ -40,11 +40,14 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create(text.encode("utf-8"))
+
+    def create(self, content: bytes) -> None:
         """Make the file appear with its whole content or not at all; it must not exist yet."""
         pending = Location(self.spark, f"{self.uri}.{uuid.uuid4().hex}.pending")
         stream = self._files.create(pending._path, False)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._files.rename(pending._path, self._path):
