@@ -24,8 +24,9 @@ def test_large_sites_sway_a_doubtful_document_more_than_sparse_ones(spark):
     shares |= {(f"other{number}", "/"): (10 + number % 3, 10 - number % 3) for number in range(20)}
     rows = [(*site, odds) for site, (good, bad) in shares.items() for odds in [0.0, *[5.0] * good, *[-5.0] * bad]]
     scored = combine_with_sites(literal_rows(spark, rows, "host string, path string, fit double"), {"fit": 0.5})
-    doubtful = {(host, path): score for host, path, score in rows_of(scored.where("fit = 0"), "host", "path", "fit_score")}
-    assert doubtful["bad", "/"] < 0.15 < 0.35 < doubtful["sparse", "/"] < doubtful[None, None] < doubtful["good", "/"]
+    doubtful = {(row.host, row.path): row.fit_score for row in scored.where("fit = 0").collect()}
+    # A prior counts as one document at least, so a single bad neighbour can at most halve an even chance.
+    assert doubtful["bad", "/"] < 0.1 < 0.25 < doubtful["sparse", "/"] < doubtful[None, None] < doubtful["good", "/"]
     assert doubtful["bad", "/new"] < 0.2 and doubtful["good", "/spam"] < 0.2 < 0.65 < doubtful["good", "/new"]
     assert doubtful[None, None] == pytest.approx(np.mean([1 / (1 + math.exp(-row[2])) for row in rows]), abs=1e-3)
     assert scored.where("host = 'bad' AND fit = 5").agg(F.min("fit_score")).first()[0] > 0.5
