@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from auditmarts.llm.arrays import binary_column, sorted_distinct
-from auditmarts.llm.latent import BLOCK_WORDS, TERM, Passages, fit_projection, project
+from auditmarts.llm.latent import BLOCK_WORDS, TERM, Passages, fit_idf, fit_projection, project
 from auditmarts.llm.runtime import Batches, Workspace
 from auditmarts.llm.words import plain_words
 from auditmarts.operators.joins import union_all
@@ -44,7 +44,7 @@ class Criteria:
     """When a document counts as holding an item.
 
     A passage is a candidate if its cosine with a passage of the item is ``min_cosine`` in a space of ``rank``
-    dimensions, and its length along that passage is ``min_strength`` of the latter's. It is confirmed if the share
+    dimensions, and it has ``min_strength`` of that passage's weight, there and in fact. It is confirmed if the share
     ``min_overlap`` of the item's words occurs in order, or ``min_overlap_with_answer`` along with the answer, or
     ``min_run`` words in a row. An item without an answer has its last ``closing_words`` as one. Items with fewer
     than ``min_words`` occur by chance, and are no evidence.
@@ -103,12 +103,17 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, criteria: Criteria
 
 @dataclass(frozen=True)
 class _Targets:
-    """One part of the benchmark, ready to be sought: the unit vectors of its passages and the items they come from."""
+    """One part of the benchmark, ready to be sought.
+
+    Each of its passages has a latent direction and length, terms with their shares of its weight, and a source item.
+    """
 
     criteria: Criteria
     projection: np.ndarray
     directions: np.ndarray
     lengths: np.ndarray
+    terms: np.ndarray
+    shares: np.ndarray
     sources: np.ndarray
     item_ids: list[int]
     items: Passages
@@ -125,11 +130,16 @@ def _search_part(texts: DataFrame, part: pa.Table, criteria: Criteria) -> DataFr
             return literal_rows(work.spark, [], from_arrow_schema(_LEAKS))
         share = work.spark.sparkContext.broadcast
         corpus = work.table(texts.mapInArrow(partial(_number_batches, share(words)), "doc_id long, terms binary"))
-        projection = fit_projection(corpus, items, len(words) + 1, criteria.rank)
-        vectors = np.vstack([project(blocks, projection) for _, blocks in items.chunks()])
+        idf = fit_idf(corpus, items, len(words) + 1)
+        projection = fit_projection(corpus, items, idf, criteria.rank)
+        vectors = np.vstack([project(blocks, projection) for _, blocks in items.chunks(projection)])
         lengths, (sources, starts) = np.linalg.norm(vectors, axis=1), items.locate(np.arange(len(vectors)))
-        sought = (items.lengths[sources] - np.maximum(starts, 0) >= criteria.min_words) & (lengths > 0)
-        passages = vectors[sought] / lengths[sought, None], lengths[sought], sources[sought]
+        # The half-empty passages at an item's ends are contained in their neighbours.
+        needed = (starts == 0) | (starts > 0) & (starts + BLOCK_WORDS < items.lengths[sources])
+        sought = np.flatnonzero(needed & (items.lengths[sources] >= criteria.min_words) & (lengths > 0))
+        terms = items.words(sought)
+        shares = idf[terms] ** 2 / (idf[terms] ** 2).sum(axis=1, keepdims=True)
+        passages = vectors[sought] / lengths[sought, None], lengths[sought], terms, shares, sources[sought]
         targets = _Targets(criteria, projection, *passages, part["item_id"].to_pylist(), items, answers)
         return work.result(corpus.mapInArrow(partial(_search_batches, share(targets)), from_arrow_schema(_LEAKS)))
 
@@ -165,7 +175,7 @@ def _candidates(passages: Passages, targets: _Targets) -> Iterator[tuple[int, in
     """The text and first word of each passage that is close to one of an item, with that item and the cosine."""
     criteria = targets.criteria
     floors = criteria.min_strength * targets.lengths
-    for first, blocks in passages.chunks():
+    for first, blocks in passages.chunks(targets.projection):
         vectors = project(blocks, targets.projection)
         norms = np.linalg.norm(vectors, axis=1)
         strong = np.flatnonzero(norms >= floors.min(initial=np.inf))
@@ -174,11 +184,22 @@ def _candidates(passages: Passages, targets: _Targets) -> Iterator[tuple[int, in
             along = vectors[strong] @ targets.directions[block].T
             rows, sought = np.unravel_index(np.flatnonzero(along >= floors[block]), along.shape)
             cosines = along[rows, sought] / norms[strong[rows]]
-            close = cosines >= criteria.min_cosine
+            close = np.flatnonzero(cosines >= criteria.min_cosine)
+            words = passages.words(first + strong[rows[close]])
+            close = close[_shared_weight(words, sought[close] + offset, targets) >= criteria.min_strength]
             found = *passages.locate(first + strong[rows[close]]), targets.sources[block][sought[close]], cosines[close]
             yield from zip(*(column.tolist() for column in found))
 
 
+def _shared_weight(words: np.ndarray, sought: np.ndarray, targets: _Targets) -> np.ndarray:
+    """How much of each sought passage's weight a row of ``words`` really has; the latent space blurs that."""
+    terms = targets.terms[sought]
+    present = np.zeros(terms.shape, bool)
+    for column in words.T:
+        present |= terms == column[:, None]
+    return (targets.shares[sought] * present).sum(axis=1)
+
+
 def _confirm(nearby: list[int], item: int, targets: _Targets) -> dict | None:
     criteria, words = targets.criteria, targets.items.terms(item).tolist()
     common = longest_common_subsequence(words, nearby)

@@ -20,7 +20,8 @@ from auditmarts.llm.runtime import Batches, merge_arrays
 BLOCK_WORDS = 16
 TERM = np.dtype("<i4")
 
-_CHUNK_BLOCKS = 1024
+_CHUNK_BLOCKS = 2048
+_STOP_WORD_SHARE, _STOP_WORD_PASSAGES = 0.03, 20
 _OVERSAMPLING = 16
 _TASKS_PER_CORE = 2
 
@@ -54,10 +55,17 @@ class Passages:
     def terms(self, text: int) -> np.ndarray:
         return self.blocks[self.first_blocks[text] :].ravel()[: self.lengths[text]]
 
-    def chunks(self) -> Iterator[tuple[int, np.ndarray]]:
-        """The first passage and the blocks of each run of passages that is small enough for the processor's cache."""
+    def words(self, passages: np.ndarray) -> np.ndarray:
+        return np.hstack([self.blocks[passages], self.blocks[passages + 1]])
+
+    def chunks(self, matrix: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """The first passage and the blocks of each run that fits the processor's cache.
+
+        Terms whose row of ``matrix`` is zero are blanked, as they add nothing to a product.
+        """
+        effective = np.arange(len(matrix), dtype=TERM) * matrix.any(axis=1)
         for first in range(0, len(self.blocks) - 1, _CHUNK_BLOCKS):
-            yield first, self.blocks[first : first + _CHUNK_BLOCKS + 1]
+            yield first, effective.take(self.blocks[first : first + _CHUNK_BLOCKS + 1])
 
     def frequencies(self, terms: int) -> np.ndarray:
         """The number of passages with each term; the place of term 0 holds the number of all passages."""
@@ -67,48 +75,72 @@ class Passages:
         return counts
 
     def gram_times(self, matrix: np.ndarray) -> np.ndarray:
-        """``Aᵀ A matrix``, where ``A`` holds the term counts of the passages."""
-        product = np.zeros(matrix.shape)
-        for _, blocks in self.chunks():
+        """``Aᵀ A matrix``, where ``A`` holds the term counts of the passages; row 0 holds their number instead."""
+        product = np.zeros_like(matrix)
+        product[0] = len(self.blocks) - 1
+        for _, blocks in self.chunks(matrix):
             vectors = np.pad(project(blocks, matrix), [(1, 1), (0, 0)])
-            rows, columns = np.nonzero(blocks)
-            order = np.argsort(terms := blocks[rows, columns])
-            firsts = run_bounds(terms := terms[order])[:-1]
-            product[terms[firsts]] += np.add.reduceat((vectors[:-1] + vectors[1:])[rows[order]], firsts)
+            places = np.flatnonzero(blocks > 0)
+            places = places[np.argsort(blocks.ravel()[places])]
+            _add_rows(product, blocks.ravel()[places], vectors[:-1] + vectors[1:], places // BLOCK_WORDS)
         return product
 
 
 def project(blocks: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    """For each passage of ``blocks``, the sum of the rows of ``matrix`` for its words; row 0 must be zero."""
-    sums, used = np.zeros((len(blocks), matrix.shape[1]), matrix.dtype), blocks.any(axis=1)
-    sums[used] = sum(matrix.take(terms, axis=0) for terms in blocks[used].T)
+    """For each passage of ``blocks``, the sum of the rows of ``matrix`` for its terms."""
+    sums, places = np.zeros((len(blocks), matrix.shape[1]), matrix.dtype), np.flatnonzero(blocks > 0)
+    _add_rows(sums, places // BLOCK_WORDS, matrix, blocks.ravel()[places])
     return sums[:-1] + sums[1:]
 
 
-def fit_projection(corpus: DataFrame, queries: Passages, terms: int, rank: int) -> np.ndarray:
+def _add_rows(target: np.ndarray, into: np.ndarray, source: np.ndarray, rows: np.ndarray) -> None:
+    """Add each ``source[rows[i]]`` to ``target[into[i]]``, for sorted ``into``.
+
+    Step ``j`` adds the ``j``-th row of all targets that have so many, which is far quicker than ``np.add.reduceat``.
+    """
+    bounds = run_bounds(into)
+    order = np.argsort(-np.diff(bounds))
+    firsts, counts = bounds[order], np.diff(bounds)[order]
+    sums = source.take(rows[firsts], axis=0)
+    for step, active in enumerate(np.searchsorted(-counts, -np.arange(1, counts.max(initial=0))).tolist(), 1):
+        sums[:active] += source.take(rows[firsts[:active] + step], axis=0)
+    target[into[firsts]] += sums
+
+
+def fit_idf(corpus: DataFrame, queries: Passages, terms: int) -> np.ndarray:
+    """Each term's inverse frequency among all passages of ``corpus`` and ``queries``; 0 for a stop word.
+
+    A stop word must be frequent on both sides, so that a query which the corpus quotes very often keeps its words.
+    """
+    sides = queries.frequencies(terms), merge_arrays(_rows(corpus), partial(_frequencies, terms), np.zeros(terms, int))
+    ignored = np.logical_and(*(side > max(_STOP_WORD_SHARE * side[0], _STOP_WORD_PASSAGES) for side in sides))
+    ignored[0], frequencies = True, sum(sides)
+    return np.where(ignored, 0, np.log((frequencies[0] + 1) / np.maximum(frequencies, 1)))
+
+
+def fit_projection(corpus: DataFrame, queries: Passages, idf: np.ndarray, rank: int) -> np.ndarray:
     """The matrix that takes term counts to the latent space: IDF times the leading right singular vectors.
 
     The decomposed matrix has a TF-IDF row for every passage of the column ``terms`` of ``corpus`` and of ``queries``.
     Both sets weigh the same in total, or the few queries would have no say in the space in which they are sought.
     Two passes over the corpus multiply a random sketch by the Gram matrix, and the SVD is taken within its range.
     """
-    context = corpus.sparkSession.sparkContext
-    texts = corpus.select("terms").coalesce(_TASKS_PER_CORE * context.defaultParallelism)
-    in_queries = queries.frequencies(terms)
-    in_corpus = merge_arrays(texts, partial(_frequencies, terms), np.zeros(terms, np.int64))
-    frequencies = in_corpus + in_queries
-    idf = np.log((frequencies[0] + 1) / np.maximum(frequencies, 1))[:, None]
-    idf[0] = 0
+    context, texts, terms, idf = corpus.sparkSession.sparkContext, _rows(corpus), len(idf), idf[:, None]
 
     def gram_times(basis: np.ndarray) -> np.ndarray:
-        weighted = context.broadcast((idf * basis).astype(np.float32))
+        weighted = context.broadcast((idf * basis).astype(np.float32, order="C"))
         of_corpus = merge_arrays(texts, partial(_gram_times, weighted), np.zeros(basis.shape, np.float32))
-        return idf * (of_corpus / max(in_corpus[0], 1) + queries.gram_times(weighted.value) / in_queries[0])
+        return idf * sum(side / max(side[0, 0], 1) for side in (of_corpus, queries.gram_times(weighted.value)))
 
     sketch = np.random.default_rng(0).standard_normal((terms, min(rank + _OVERSAMPLING, terms)))
     basis = np.linalg.qr(gram_times(sketch)).Q
     singular_vectors = np.linalg.svd(gram_times(basis), full_matrices=False).U
-    return (idf * singular_vectors[:, :rank]).astype(np.float32)
+    return (idf * singular_vectors[:, :rank]).astype(np.float32, order="C")
+
+
+def _rows(corpus: DataFrame) -> DataFrame:
+    """Each task's product is as large as the vocabulary, so there are only a few tasks per core."""
+    return corpus.select("terms").coalesce(_TASKS_PER_CORE * corpus.sparkSession.sparkContext.defaultParallelism)
 
 
 def _frequencies(terms: int, batches: Batches) -> np.ndarray:

@@ -9,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from auditmarts.llm.decontamination import drop_contaminated, find_leaks, flag_contamination, longest_common_subsequence
-from auditmarts.llm.latent import TERM, Passages, fit_projection
+from auditmarts.llm.latent import TERM, Passages, fit_idf, fit_projection
 from auditmarts.llm.queries import contaminated_documents
 from auditmarts.sources.inputs import literal_rows
 from tests.llm.corpora import documents, edited, prose, read_table, with_clashes
@@ -67,7 +67,8 @@ def test_the_randomised_decomposition_is_nearly_as_good_as_the_exact_one(spark):
     draw = np.random.default_rng(0)
     texts = [(1 + 20 * (row % 5) + draw.integers(20, size=64)).astype(TERM) for row in range(100)]
     passages = Passages.of(np.concatenate(texts), np.arange(101) * 64)
-    projection = fit_projection(literal_rows(spark, [(text.tobytes(),) for text in texts], "terms binary"), passages, 101, 5)
+    corpus = literal_rows(spark, [(text.tobytes(),) for text in texts], "terms binary")
+    projection = fit_projection(corpus, passages, fit_idf(corpus, passages, 101), rank=5)
     frequencies = 2 * passages.frequencies(101)
     idf = np.log((frequencies[0] + 1) / frequencies[1:])
     counts = np.array([np.bincount(block, minlength=101)[1:] for block in passages.blocks])
