@@ -17,7 +17,8 @@ from tests.llm.corpora import documents, prose, read_table
 from tests.support import in_order, rows_of
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-TRICKY = [" ", "  ", "\n", "\r\n", "\t", "\xa0", "\x85", "\x1c", "\u3000", "'s", "'", "a", "the", "é", "漢", "🙂", "7", "."]
+TRICKY = [" ", "  ", "\n", "\r\n", "\t", "\xa0", "\x85", "\x1c", "\u3000"]
+TRICKY += ["'s", "'", "a", "the", "é", "漢", "🙂", "7", "."]
 
 
 @pytest.fixture(scope="module")
@@ -45,7 +46,7 @@ def test_the_alphabet_is_the_librarys():
 
 
 def test_odd_rows_round_trip(spark, other_library):
-    rows = [(1, None), (2, ""), (3, "<|endoftext|>"), (3, "<|endoftext|>"), (None, prose(0, 100_000)), (4, "a" * 20_000)]
+    rows = [(1, None), (2, ""), *[(3, "<|endoftext|>")] * 2, (None, prose(0, 100_000)), (4, "a" * 20_000)]
     vocabulary, docs = load_vocabulary(), documents(spark, rows)
     result = decode_tokens(encode_texts(docs, vocabulary), vocabulary)
     assert result.columns[: len(docs.columns)] == docs.columns

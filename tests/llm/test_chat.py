@@ -7,7 +7,14 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from auditmarts.llm.bpe import load_vocabulary
-from auditmarts.llm.chat import CONTROL_STRINGS, conversation_digests, escape, format_conversations, parse_turns, unescape
+from auditmarts.llm.chat import (
+    CONTROL_STRINGS,
+    conversation_digests,
+    escape,
+    format_conversations,
+    parse_turns,
+    unescape,
+)
 from auditmarts.sources.inputs import literal_rows
 from tests.llm.corpora import prose, with_clashes
 from tests.support import rows_of
@@ -43,7 +50,8 @@ def test_the_mask_covers_the_assistants_tokens_and_no_control_token(spark):
     assert row.text == "<turn>user<text>Say <\\/turn></turn><turn>assistant<text>Hello there</turn>"
     assert parse_turns(row.text) == [("user", "Say </turn>"), ("assistant", "Hello there")]
     tokenizer = load_vocabulary().tokenizer
-    assert [token for token, masked in zip(row.token_ids, row.loss_mask) if masked] == tokenizer.encode("Hello there").ids
+    learned = [token for token, masked in zip(row.token_ids, row.loss_mask) if masked]
+    assert learned == tokenizer.encode("Hello there").ids
     assert sum(token >= tokenizer.get_vocab_size() for token in row.token_ids) == 6
 
 

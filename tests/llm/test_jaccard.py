@@ -52,7 +52,7 @@ def test_classes_equal_brute_force_when_regions_must_be_split(spark):
 
 def test_the_threshold_itself_links_and_one_row_of_each_class_stays(spark):
     words = [f"w{number}" for number in range(30)]
-    rows = [(1, " ".join(words[:10])), (2, " ".join(words[:9])), (3, " ".join(words[10:19])), (4, " ".join(words[10:18]))]
+    rows = list(enumerate(map(" ".join, [words[:10], words[:9], words[10:19], words[10:18]]), 1))
     docs = documents(spark, [*rows, rows[0], (5, None), (6, None)])
     kept = drop_near_duplicates(docs, Similarity(width=1, percent=90))
     assert kept.columns == docs.columns
@@ -69,7 +69,8 @@ def test_the_query_matches_its_sql(spark, sample_dir):
 
 def sets_along_a_line(seed: int, count: int) -> dict[int, set]:
     draw = random.Random(seed)
-    return {row: set(range(start, start + draw.randint(20, 30))) for row in range(count) if (start := draw.randint(1, 200))}
+    starts = (draw.randint(1, 200) for _ in range(count))
+    return {row: set(range(start, start + draw.randint(20, 30))) for row, start in enumerate(starts)}
 
 
 @settings(max_examples=30, deadline=None)

@@ -3,7 +3,13 @@ import zlib
 import numpy as np
 import pytest
 
-from auditmarts.llm.language import LanguageModel, fit_language_model, identify_languages, keep_identified, make_codewords
+from auditmarts.llm.language import (
+    LanguageModel,
+    fit_language_model,
+    identify_languages,
+    keep_identified,
+    make_codewords,
+)
 from auditmarts.llm.queries import predicted_languages
 from auditmarts.sources.inputs import literal_rows
 from tests.llm.corpora import SYLLABLES, documents, prose, read_table

@@ -23,7 +23,8 @@ def brute_force(vectors: np.ndarray, queries: range, k: int) -> list[tuple]:
 
 def clustered(count: int) -> np.ndarray:
     random = np.random.default_rng(0)
-    points = random.standard_normal((32, 16))[random.integers(32, size=count)] + 0.2 * random.standard_normal((count, 16))
+    points = random.standard_normal((32, 16))[random.integers(32, size=count)]
+    points += 0.2 * random.standard_normal((count, 16))
     return points / np.linalg.norm(points, axis=1, keepdims=True)
 
 

@@ -36,14 +36,16 @@ def test_odd_rows_are_judged_too(spark):
     kinds = [("{}", 1, 0), ("{}", 1, 0), ("{} you grobnik", 1, 1), ("$$$ {} !!! $$$ ### %%% *** &&&", 0, 0)]
     docs = [(number, "h", "/", kinds[number % 4][0].format(prose(number, 20))) for number in range(200)]
     labels = [(number, *kinds[number % 4][1:]) for number in range(160)] + [(0, None, 0), (1, 1, None), (None, 1, 1)]
-    odd = [(300, None, None, None), (301, "h", None, ""), (302, None, "/", prose(0, 100_000)), *[(None, "h", "/", "a")] * 2]
+    odd = [(300, None, None, None), (301, "h", None, ""), (302, None, "/", prose(0, 100_000))]
+    odd += [(None, "h", "/", "a")] * 2
     result = rows_of(judged(spark, docs + odd, labels))
     assert len(result) == 205 and all(0 <= score <= 1 for row in result for score in row[3:])
     assert [row[1:3] for row in result[162:202]] == [(True, False), (True, False), (False, True), (False, False)] * 10
 
 
 def test_without_labels_or_documents(spark):
-    assert rows_of(judged(spark, [(1, "h", "/", "text")], []), "keep", "quality_score", "toxic_score") == [(True, 0.5, 0.5)]
+    unlabelled = judged(spark, [(1, "h", "/", "text")], [])
+    assert rows_of(unlabelled, "keep", "quality_score", "toxic_score") == [(True, 0.5, 0.5)]
     assert judged(spark, [], []).isEmpty()
 
 

@@ -21,7 +21,7 @@ from tests.support import assert_matches_sql, rows_of
 NESTED = "\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\nContent-Length: 0\r\n\r\n\r\n\r\n"
 BLOCKS = [random.Random(size).randbytes(size) for size in (0, 5, 200_000, 3000)] + [NESTED.encode()]
 KINDS = ["warcinfo", "response", "request", "response", "response"]
-MEMBERS = [compressed_record({"WARC-Type": kind, "N": n}, block, 1) for n, (kind, block) in enumerate(zip(KINDS, BLOCKS))]
+MEMBERS = [compressed_record({"WARC-Type": kind, "N": n}, BLOCKS[n], 1) for n, kind in enumerate(KINDS)]
 LAYOUTS = {
     "sized.warc.gz": b"".join(MEMBERS),
     "members.warc.gz": b"".join(gzip.compress(gzip.decompress(member)) for member in MEMBERS),
@@ -32,7 +32,8 @@ RESPONSES = api.EqualTo(("record_type",), "response")
 
 
 def reader_of(path, *filters, **options) -> WarcReader:
-    reader = WarcReader(StructType.fromDDL("n long, record_type string, payload binary"), {"path": str(path), **options})
+    schema = StructType.fromDDL("n long, record_type string, payload binary")
+    reader = WarcReader(schema, {"path": str(path), **options})
     assert not list(reader.pushFilters(list(filters)))
     return reader
 
@@ -77,10 +78,12 @@ def test_only_committed_files_are_read_and_large_ones_are_split(tmp_path):
 
 def test_odd_pages_are_archived_and_filters_give_the_same_as_sparks(spark, tmp_path):
     long = prose(0, 300_000, "cc")
-    rows = [(1, "u\r\nPage-Id: 9", NESTED), (2, None, NESTED), (3, "u", None), (4, "u", ""), (5, "u", long), (None, "u", long)]
+    rows = [(1, "u\r\nPage-Id: 9", NESTED), (2, None, NESTED), (3, "u", None), (4, "u", "")]
+    rows += [(5, "u", long), (None, "u", long)]
     pages = with_clashes(literal_rows(spark, [*rows, rows[0]], "page_id long, url string, html string"))
     archive_pages(pages, str(tmp_path), min_revisit_bytes=1)
-    records = read_warc(spark, str(tmp_path), ["page_id", "record_type", "target_uri", "payload", "record_id", "refers_to"])
+    columns = ["page_id", "record_type", "target_uri", "payload", "record_id", "refers_to"]
+    records = read_warc(spark, str(tmp_path), columns)
     assert rows_of(records.where("record_type != 'response' AND length(payload) = 0"), "page_id") == [(1,), (1,)]
     found = rows_of(records)
     assert [row[:4] for row in found] == [
