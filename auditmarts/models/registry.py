@@ -14,9 +14,13 @@ log = logging.getLogger(__name__)
 _QUALITY = "model string, path string, metric string, value double, rows_judged bigint"
 
 
+def new_model_path(warehouse: Warehouse, name: str) -> str:
+    return OwnFolder(warehouse.spark, f"{warehouse.root}/models", name).uri
+
+
 def save_model(model: PipelineModel, warehouse: Warehouse, name: str) -> str:
     """Save a model beside the earlier ones of its name, and return its path."""
-    path = OwnFolder(warehouse.spark, f"{warehouse.root}/models", name).uri
+    path = new_model_path(warehouse, name)
     model.save(path)
     return path
 

@@ -2,22 +2,21 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditmarts.functions.columns import map_value
-from auditmarts.models.registry import record_quality, save_model
+from auditmarts.models.registry import new_model_path, record_quality
+from auditmarts.operators.joins import lookup
 from auditmarts.settings import LEARNING_CUTOFF
 from auditmarts.sources.inputs import InputFolder, literal_rows
+from auditmarts.sources.storage import materialize
 from auditmarts.sources.warehouse import Warehouse
 
 SEVERITIES = ("low", "medium", "high", "critical")
 
-VOCABULARY_SIZE = 2**16
-MIN_TITLES_PER_TERM = len(SEVERITIES)
+# Log probabilities are added up in millionths, as integers, so that the order of adding can't decide a tie.
+_SCALE = 1_000_000
+_PRIOR = ""
 
 
 def label_findings(issue: DataFrame) -> DataFrame:
@@ -26,36 +25,37 @@ def label_findings(issue: DataFrame) -> DataFrame:
     return issue.withColumnRenamed("id", "issue_id").withColumn("label", F.when(severity.isin(*SEVERITIES), severity))
 
 
-def fit_severity_model(rated: DataFrame) -> PipelineModel:
-    """Fit naive Bayes to the words of the titles, which takes two passes however many there are.
+def fit_severity_model(rated: DataFrame) -> DataFrame:
+    """Naive Bayes as a table: each ``term`` of any title with its log probability under every severity.
 
-    One untitled finding of each severity serves as a prior, so that the model knows all four even with
-    nothing to learn from.
+    There is no vocabulary to cap or to collect. Every title has the empty term, whose row holds the priors, so
+    the model knows all four severities even with nothing to learn from.
     """
-    untitled = literal_rows(rated.sparkSession, [(name,) for name in SEVERITIES], "label string")
-    grade = map_value(F.col("label"), {name: float(index) for index, name in enumerate(SEVERITIES)})
-    examples = rated.unionByName(untitled, allowMissingColumns=True).select(
-        _terms(F.col("finding_title")).alias("terms"), grade.alias("grade")
-    )
-    stages = [
-        CountVectorizer(
-            inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=MIN_TITLES_PER_TERM, binary=True
-        ),
-        NaiveBayes(labelCol="grade", rawPredictionCol="", probabilityCol=""),
-    ]
-    return Pipeline(stages=stages).fit(examples)
-
-
-def suggest_severity(model: PipelineModel, findings: DataFrame) -> DataFrame:
-    scored = model.transform(findings.withColumn("terms", _terms(F.col("finding_title"))))
-    predicted = map_value(F.col("prediction").cast("int"), dict(enumerate(SEVERITIES)))
-    return scored.select("issue_id", "label", predicted.alias("predicted"))
+    terms = rated.select("label", F.explode(_terms(F.col("finding_title"))).alias("term"))
+    terms = terms.union(literal_rows(rated.sparkSession, [(None, _PRIOR)], "label string, term string"))
+    per_label = [F.count_if(F.col("label") == name).alias(name) for name in SEVERITIES]
+    counts, is_prior = materialize(terms.groupBy("term").agg(*per_label), "term-counts"), F.col("term") == _PRIOR
+    totals = counts.where(~is_prior).agg(*(F.sum(F.col(name) + 1) for name in SEVERITIES)).first()
+    weights = {
+        name: (F.log((F.col(name) + 1) / F.when(is_prior, 1).otherwise(total or 1)) * _SCALE).cast("long")
+        for name, total in zip(SEVERITIES, totals)
+    }
+    return counts.withColumns(weights)
+
+
+def suggest_severity(model: DataFrame, findings: DataFrame) -> DataFrame:
+    """The most probable severity of each finding, the lower one on a tie; unknown words don't count."""
+    terms = findings.select("issue_id", "label", F.explode(_terms(F.col("finding_title"))).alias("term"))
+    by_finding = lookup(terms, model, "term", "inner").groupBy("issue_id", "label")
+    scored = by_finding.agg(F.array(*map(F.sum, SEVERITIES)).alias("scores"))
+    best = F.array_position("scores", F.array_max("scores")).cast("int")
+    return scored.select("issue_id", "label", F.element_at(F.lit(list(SEVERITIES)), best).alias("predicted"))
 
 
 def _terms(title: Column) -> Column:
-    """All words of a title, and its first word marked as such, since titles open with their verdict."""
+    """The distinct words of a title, and its first word marked as such, since titles open with their verdict."""
     words = F.regexp_extract_all(F.lower(F.coalesce(title, F.lit(""))), F.lit(r"\p{L}+"), 0)
-    return F.array_append(words, F.concat_ws(" ", F.lit("^"), F.get(words, 0)))
+    return F.array_union(words, F.array(F.concat_ws(" ", F.lit("^"), F.get(words, 0)), F.lit(_PRIOR)))
 
 
 def finding_severity_model(
@@ -65,9 +65,10 @@ def finding_severity_model(
     warehouse, findings = Warehouse(spark, output_dir), label_findings(InputFolder(spark, data_dir)["issue"])
     entered_before = F.coalesce(F.col("metatime").cast("date") < F.lit(cutoff), F.lit(False))
     is_example = F.col("label").isNotNull() & entered_before
-    path = save_model(fit_severity_model(findings.where(is_example)), warehouse, "finding_severity")
+    path = new_model_path(warehouse, "finding_severity")
+    fit_severity_model(findings.where(is_example)).write.parquet(path)
     table = warehouse.mart.table("suggested_severity")
-    table.replace(suggest_severity(PipelineModel.load(path), findings.where(~is_example)))
+    table.replace(suggest_severity(spark.read.parquet(path), findings.where(~is_example)))
     is_right = (F.col("predicted") == F.col("label")).cast("int")
     accuracy, judged = table.read().agg(F.avg(is_right), F.count(is_right)).first()
     record_quality(warehouse, "finding_severity", path, "accuracy", accuracy, judged)

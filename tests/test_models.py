@@ -2,10 +2,11 @@ import random
 from datetime import date, datetime, time, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from auditmarts.definitions import with_dependencies
 from auditmarts.models.late_actions import late_action_risk
-from auditmarts.models.severity import SEVERITIES, finding_severity_model
+from auditmarts.models.severity import SEVERITIES, finding_severity_model, fit_severity_model, suggest_severity
 from auditmarts.models.time_to_close import expected_days
 from auditmarts.models.unusual_histories import rank_histories, unusual_audit_histories
 from auditmarts.sources.inputs import literal_rows
@@ -116,3 +117,10 @@ def test_ranks_follow_scores(spark, data_dir):
     assert scores == sorted(scores, reverse=True) and all(0 <= score < 50 for score in scores)
     assert [row.rank for row in ranked] == [scores.index(score) + 1 for score in scores]
     assert len({row.auditing_id for row in ranked}) == len(ranked)
+
+
+def test_every_telling_word_counts_however_many_there_are(spark):
+    word = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij").alias("finding_title")
+    label = F.get(F.lit(list(SEVERITIES)), (F.col("id") % 4).cast("int")).alias("label")
+    rated = spark.range(100_000).select(F.col("id").alias("issue_id"), word, label)
+    assert suggest_severity(fit_severity_model(rated), rated).where("predicted = label").count() == 100_000
