@@ -17,7 +17,7 @@ from auditmarts.sources.inputs import InputFolder, literal_rows
 
 WIDE_AUDIT_LINKS = 200
 
-_TOPIC = ["at_host", "venue", "guideline_id"]
+_TOPIC = ["kind", "venue", "guideline_id"]
 
 
 def find_repeats(issue: DataFrame, contains_pu: DataFrame, wide: Sequence[int] | None = None) -> DataFrame:
@@ -55,24 +55,31 @@ def list_venues(links: DataFrame, wide: Sequence[int]) -> DataFrame:
 
     Normally the venues are the units and each audit is its own party. That would multiply the findings of
     a ``wide`` audit by its many units. Instead the widest audit of a unit leaves it and hosts a venue of
-    its own, where it is one party and all audits that it would have met are together the other.
+    its own, where it is one party and all audits that it would have met are together the other. The other
+    wide audits leave it too: all units with the same set of them form one *circle*, in which each of them
+    is a party and the narrow audits are together one more.
     """
 
-    def attending(rows: DataFrame, at_host: bool, venue: str, party: Column | str) -> DataFrame:
-        return rows.select("auditing_id", F.lit(at_host), venue, party).toDF("auditing_id", "at_host", "venue", "party")
+    def attending(rows: DataFrame, kind: str, venue: str, party: Column | str) -> DataFrame:
+        return rows.select("auditing_id", F.lit(kind), venue, party).toDF("auditing_id", "kind", "venue", "party")
 
     if not wide:
-        return attending(links, False, "planning_unit_id", "auditing_id")
-    ranks = literal_rows(links.sparkSession, enumerate(wide), "rank int, auditing_id bigint")
-    hosts = (
-        lookup(links, ranks, "auditing_id", "inner")
+        return attending(links, "unit", "planning_unit_id", "auditing_id")
+    ranks = literal_rows(links.sparkSession, enumerate(wide), "rank bigint, auditing_id bigint")
+    ranked, rank = lookup(links, ranks, "auditing_id"), F.col("rank")
+    present = F.sort_array(F.collect_list(rank))
+    units = (
+        ranked.dropna(subset="rank")
         .groupBy("planning_unit_id")
-        .agg(F.min_by("auditing_id", "rank").alias("host"))
+        .agg(F.min(rank).alias("host"), F.slice(present, 2, len(wide)).alias("guests"))
     )
-    hosted, is_host = lookup(links, hosts, "planning_unit_id"), F.col("auditing_id").eqNullSafe(F.col("host"))
-    at_units = attending(hosted.where(~is_host), False, "planning_unit_id", "auditing_id")
-    at_hosts = attending(hosted.dropna(subset="host"), True, "host", is_host.cast("long"))
-    return at_units.union(at_hosts.distinct())
+    circles = units.where(F.size("guests") > 0).groupBy("guests").agg(F.min("planning_unit_id").alias("circle"))
+    placed = lookup(ranked, lookup(units, circles, "guests").drop("guests"), "planning_unit_id")
+    is_host = rank.eqNullSafe(F.col("host"))
+    at_units = attending(ranked.where(rank.isNull()), "unit", "planning_unit_id", "auditing_id")
+    at_hosts = attending(placed.dropna(subset="host"), "host", "host", is_host.cast("long"))
+    in_circles = attending(placed.dropna(subset="circle").where(~is_host), "circle", "circle", F.nvl(rank, F.lit(-1)))
+    return at_units.union(at_hosts.union(in_circles).distinct())
 
 
 def _earlier_sightings(sightings: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from auditmarts.functions.flags import is_set
-from auditmarts.functions.paths import BUSINESS_UNIT_WIDTH, SEPARATOR, ancestor_paths
+from auditmarts.functions.paths import SEPARATOR, ancestor_paths
 from auditmarts.operators.joins import lookup
 from auditmarts.plans.findings import AUDIT_MEASURES, measure_audits, summed_measures
 from auditmarts.plans.organisation import active_paths, unit_paths
@@ -18,7 +18,9 @@ from auditmarts.sources.storage import materialize
 # A scope is written as the path of its top node and a separator, so no grant can be mistaken for this one.
 EVERYTHING = ""
 
-WIDE_SCOPE_SHARDS = 64
+TILE_SIDE = 1000
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def scopes_of_path(path: Column) -> Column:
@@ -34,51 +36,68 @@ def user_scopes(auditor: DataFrame) -> DataFrame:
     return _active_users(auditor).select("user_id", "email", scopes.alias("scopes"))
 
 
-def visible_entities(auditor: DataFrame, universe: DataFrame, shards: int = WIDE_SCOPE_SHARDS) -> DataFrame:
+def visible_entities(auditor: DataFrame, universe: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame:
     """One row per user and entity path that they may see.
 
     Since a user's scopes don't overlap, the join yields each row once and its output needs no shuffle.
-    Scopes as wide as a business unit or wider are split into ``shards``, so that no single task has to
-    write all rows of a corporate user.
     """
-    path = F.col("cc_sort_order")
-    shard_count = F.when(F.length("scope") <= BUSINESS_UNIT_WIDTH + len(SEPARATOR), shards).otherwise(1)
-    members = (
-        active_paths(universe)
-        .withColumn("scope", F.explode(scopes_of_path(path)))
-        .withColumn("shard", F.pmod(F.hash(path), shard_count))
-    )
-    rights = (
-        user_scopes(auditor)
-        .select("user_id", "email", F.explode("scopes").alias("scope"))
-        .withColumn("shard", F.explode(F.sequence(F.lit(0), shard_count - 1)))
-    )
-    return members.join(rights, ["scope", "shard"]).select("user_id", path, "email")
+    entities = active_paths(universe).withColumn("scope", F.explode(scopes_of_path(F.col("cc_sort_order"))))
+    rights = user_scopes(auditor).select("user_id", "email", F.explode("scopes").alias("scope"))
+    return pair_by_scope(entities, rights, ["scope"], tile_side).select("user_id", "cc_sort_order", "email")
+
+
+def pair_by_scope(entities: DataFrame, rights: DataFrame, keys: list[str], tile_side: int = TILE_SIDE) -> DataFrame:
+    """Join the entities of each scope to its holders, in tiles of about ``tile_side`` of each.
+
+    Adaptive execution sees only the small inputs of this join, not their product. So both sides are counted, and the
+    tiles of a large scope are dealt to a fixed number of tasks, however deep in the tree it lies.
+    """
+
+    def strips(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(keys).agg(F.ceil(F.count(F.lit(1)) / tile_side).alias(f"{name}s"))
+
+    grid = strips(entities, "entity_strip").join(strips(rights, "holder_strip"), keys)
+    tile, tasks = [*keys, "entity_strip", "holder_strip"], int(rights.sparkSession.conf.get(_SHUFFLE_PARTITIONS))
+
+    def tiled(rows: DataFrame, identity: str, own: str, other: str) -> DataFrame:
+        dealt = lookup(rows, grid, keys, "inner").withColumn(own, F.pmod(F.xxhash64(identity), F.col(f"{own}s")))
+        copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
+        return copied.drop(f"{own}s", f"{other}s").repartition(tasks, *tile)
+
+    holders = tiled(rights, "user_id", "holder_strip", "entity_strip")
+    return tiled(entities, "cc_sort_order", "entity_strip", "holder_strip").join(holders, tile).drop(*tile[-2:])
 
 
 def count_visible_findings(sources: Tables) -> DataFrame:
     """The distinct audits that each user may see, and their findings.
 
-    Users are never paired with all their audits. Users with equal rights are counted once. The totals
-    of their largest scope are shared by all who hold it, and only the audits of their smaller scopes are
-    listed, to leave out those counted already.
+    Users are never paired with all their audits. A user's scopes are taken from the largest down, and each *step*
+    adds its scope's totals less the audits that a larger scope has too. Steps are worked out once for all who take
+    them, so any number of users with the same two divisions and a small grant of their own share the costly part.
     """
-    users = user_scopes(sources["auditor"]).withColumn("rights", F.sha2(F.to_json("scopes"), 256))
-    held = users.select("rights", F.explode("scopes").alias("scope")).distinct()
+    held = user_scopes(sources["auditor"]).select("user_id", F.explode_outer("scopes").alias("scope"))
     scope_audits = materialize(_audits_by_scope(sources, held), "scope-audits")
-    scope_totals = scope_audits.groupBy("scope").agg(*summed_measures())
-
-    # One set of rights is no longer than one user's list of grants.
-    by_size = Window.partitionBy("rights").orderBy(F.desc("audits"), "scope")
-    held = lookup(held, scope_totals, "scope", "inner").withColumn("largest", F.first("scope").over(by_size))
-    is_largest = F.col("scope") == F.col("largest")
-    smaller = lookup(held.where(~is_largest).drop(*AUDIT_MEASURES), scope_audits, "scope", "inner")
-    candidates = smaller.select("rights", F.col("largest").alias("scope"), "auditing_id", *AUDIT_MEASURES)
-    further = lookup(candidates, scope_audits, ["scope", "auditing_id"], "left_anti").distinct()
-
-    counted = held.where(is_largest).unionByName(further, allowMissingColumns=True)
-    totals = counted.groupBy("rights").agg(*summed_measures())
-    return lookup(users, totals, "rights").select("user_id", *AUDIT_MEASURES).fillna(0, AUDIT_MEASURES)
+    steps = materialize(list_steps(held, scope_audits), "scope-steps")
+    candidates = overlap_candidates(steps, scope_audits)
+    repeated = lookup(candidates, scope_audits, ["scope", "auditing_id"], "left_semi").drop("scope").distinct()
+    surplus = repeated.groupBy("step").agg(*(F.sum(name).alias(f"surplus_{name}") for name in AUDIT_MEASURES))
+    added = [F.sum(F.zeroifnull(name) - F.zeroifnull(f"surplus_{name}")).alias(name) for name in AUDIT_MEASURES]
+    return lookup(steps, surplus, "step").groupBy("user_id").agg(*added)
+
+
+def list_steps(held: DataFrame, scope_audits: DataFrame) -> DataFrame:
+    """Each held scope with its totals, its holder's ``larger`` scopes, and a ``step`` that stands for both."""
+    by_size = Window.partitionBy("user_id").orderBy(F.desc("audits"), "scope")
+    larger = F.collect_list("scope").over(by_size.rowsBetween(Window.unboundedPreceding, -1))
+    sized = lookup(held, scope_audits.groupBy("scope").agg(*summed_measures()), "scope").withColumn("larger", larger)
+    return sized.withColumn("step", F.unhex(F.sha2(F.to_json(F.array_append("larger", F.col("scope"))), 256)))
+
+
+def overlap_candidates(steps: DataFrame, scope_audits: DataFrame) -> DataFrame:
+    """The audits of each distinct step, once for each larger ``scope`` in which they may have been counted."""
+    later_steps = steps.where(F.size("larger") > 0).select("step", "scope", "larger").distinct()
+    listed = lookup(later_steps, scope_audits, "scope", "inner")
+    return listed.select("step", F.explode("larger").alias("scope"), "auditing_id", *AUDIT_MEASURES)
 
 
 def find_idle_grants(auditor: DataFrame, universe: DataFrame) -> DataFrame:

@@ -11,11 +11,11 @@ from auditmarts.entry_points import entry_points
 from auditmarts.jobs.replication import ISSUE_REPLICA
 from auditmarts.operators.conform import conform_to_schema
 from auditmarts.operators.joins import lookup, salted_lookup, with_children
-from auditmarts.plans import landing, repeats, timing, workflow
+from auditmarts.plans import landing, repeats, security, timing, workflow
 from auditmarts.plans.freshness import check_task_freshness
 from auditmarts.plans.organisation import auditing_to_division, entity_master_list
-from auditmarts.sources.inputs import InputFolder
-from tests.support import assert_matches_sql, plan_of
+from auditmarts.sources.inputs import InputFolder, literal_rows
+from tests.support import assert_matches_sql, plan_of, rows_of, table
 
 REPORTS = [name for name, run in entry_points().items() if "output_dir" not in inspect.signature(run).parameters]
 
@@ -109,3 +109,28 @@ def test_each_record_is_parsed_once(spark, small_dir):
     staged = InputFolder(spark, small_dir)["staged_records"]
     assert plan_of(landing.accepted_records(landing.parse_feed(staged))).count("regexp_extract_all") == 1
     assert plan_of(landing.identified_contacts(staged, ["T1"])).count("from_json") == 1
+
+
+def test_several_wide_audits_on_the_same_units_get_few_venues(spark):
+    audits = F.explode(F.array(F.lit(1), F.lit(2), F.lit(3), F.col("id") + 10)).alias("auditing_id")
+    links = spark.range(500).select(audits, F.col("id").alias("planning_unit_id"))
+    venues = repeats.list_venues(links, wide=[1, 2, 3]).where("auditing_id < 10").groupBy("auditing_id").count()
+    assert rows_of(venues) == [(1, 1), (2, 2), (3, 2)]
+
+
+def test_a_large_deep_scope_with_many_holders_is_spread_over_tasks(spark):
+    scope, active = " 001. 001. 001. 001", F.lit(1).alias("active")
+    universe = spark.range(300).select(F.concat(F.lit(f"{scope}."), "id").alias("cc_sort_order"), active)
+    users = table(spark, "auditor", "id, active, granted_paths", *((user, 1, [scope]) for user in range(300)))
+    pairs = security.visible_entities(users, universe, tile_side=30)
+    per_task = [rows for _, rows in rows_of(pairs.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 300 * 300 and max(per_task) < sum(per_task) / 4
+
+
+def test_users_with_the_same_two_divisions_share_the_listing_of_audits(spark):
+    grants = [(user, scope) for user in range(200) for scope in ("a", "b", f"own{user}")]
+    audits = [("a", n) for n in range(1000)] + [("b", n) for n in range(900)] + [(f"own{n}", n) for n in range(200)]
+    measures = dict.fromkeys(security.AUDIT_MEASURES, F.lit(1))
+    scope_audits = literal_rows(spark, audits, "scope string, auditing_id long").withColumns(measures)
+    steps = security.list_steps(literal_rows(spark, grants, "user_id long, scope string"), scope_audits)
+    assert security.overlap_candidates(steps, scope_audits).count() == 900 + 2 * 200
