@@ -57,7 +57,7 @@ def conform_to_schema(
     Missing and binary source columns are '' for text and null otherwise. Then null flags are false, null
     integers and decimals are 0 unless named in ``keep_nulls``, and times keep only their day, instants
     being read in ``zone``. Free text loses its ideographs and date text is normalised. A value that can't
-    take its type becomes null and, unless it was empty, is listed in ``REJECTED``.
+    take its type without losing digits becomes null and, unless it was empty, is listed in ``REJECTED``.
     """
     converted, columns, rejections = {}, [], []
     for target in schema:
@@ -68,7 +68,7 @@ def conform_to_schema(
         if target.dataType == T.StringType():
             value = _clean(name, value)
         elif target.dataType == AS_IN_SOURCE:
-            value = strip_cjk(value) if raw_type == T.StringType() and name in FREE_TEXT_COLUMNS else value
+            value = _clean(name, value) if raw_type == T.StringType() else value
         elif target.dataType != raw_type:
             rejections.append(_rejection(name, raw, value))
         if isinstance(target.dataType, _EXACT_NUMBER) and name not in keep_nulls:
@@ -132,7 +132,14 @@ def _convert(raw: Column, raw_type: T.DataType, target: T.DataType, zone: str) -
         return coerce_boolean(raw, raw_type)
     if isinstance(target, _TEMPORAL):
         return truncate_temporal(raw, raw_type, target, zone)
-    return raw if target in (raw_type, AS_IN_SOURCE) else raw.try_cast(target)
+    if target in (raw_type, AS_IN_SOURCE):
+        return raw
+    value = raw.try_cast(target)
+    if isinstance(target, _EXACT_NUMBER) and isinstance(raw_type, T.FractionalType):
+        return F.when(value.try_cast(raw_type) == raw, value)
+    if isinstance(target, T.DecimalType) and raw_type == T.StringType():
+        return F.when(value.cast("double") == raw.try_cast("double"), value)
+    return value
 
 
 def _clean(name: str, text: Column) -> Column:

@@ -85,7 +85,8 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replication_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of replication: the source values that it would turn into nulls."""
-    return count_rejects(_source_tables(spark, data_dir), InputFolder(spark, data_dir)["catalog_columns"])
+    sources, catalog = InputFolder(spark, data_dir, declared=False), InputFolder(spark, data_dir)["catalog_columns"]
+    return count_rejects({name: sources[name] for name in SOURCE_TABLES}, catalog)
 
 
 def _slashed_text(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
