@@ -6,23 +6,28 @@ import json
 import logging
 import tomllib
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from auditmarts.entry_points import entry_points
 from auditmarts.jobs.exports import refresh_from_sql
+from auditmarts.jobs.folders import convert_json_folder, load_csv_folder
+from auditmarts.jobs.hourly import run_from_database
 from auditmarts.jobs.outcome import JobFailed, conclude
-from auditmarts.jobs.replication import replicate_database
+from auditmarts.jobs.replication import configured_adjustments, replicate_database
 from auditmarts.session import build_session
-from auditmarts.settings import today
-from auditmarts.sources.files import csv_load_positional, load_parquet_by_name
+from auditmarts.settings import this_hour, today
+from auditmarts.sources.files import load_parquet_by_name, require_matching_file
 from auditmarts.sources.sinks import full_refresh
 from auditmarts.sources.warehouse import Warehouse
 from auditmarts.streaming import freshness, landing, status
 from auditmarts.streaming.runner import MAX_FILES_PER_BATCH, read_stream
 
+# Unless told otherwise, models learn from all but this last stretch and are judged on it.
+JUDGING_PERIOD = timedelta(days=181)
+
 # Each streaming job and the input table whose rows it expects.
 STREAMS = {
     "current_status": (status.track_current_status, "wal_state_log"),
@@ -32,7 +37,6 @@ STREAMS = {
     "feed_ingest": (landing.ingest_feed, "staged_records"),
     "snapshot_refresh": (landing.publish_newest_snapshot, "staged_records"),
 }
-FILE_READERS = {"csv": csv_load_positional, "parquet": load_parquet_by_name}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -54,7 +58,17 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     function = entry_points()[options.name]
-    offered = {"output_dir": options.output, "day": options.day, "strict": True}
+    adjustments = configured_adjustments(options.settings)
+    offered = {
+        "cutoff": options.day - JUDGING_PERIOD,
+        **options.settings,
+        "adjustments": adjustments,
+        "corrections": adjustments.get("wal_state_log", ()),
+        "output_dir": options.output,
+        "day": options.day,
+        "run_id": options.run_id,
+        "strict": True,
+    }
     arguments = {name: value for name, value in offered.items() if name in inspect.signature(function).parameters}
     result = function(spark, options.input, **arguments)
     if options.output and "output_dir" not in arguments:
@@ -72,13 +86,39 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _replicate(spark: SparkSession, options: argparse.Namespace) -> None:
-    settings = tomllib.loads(options.settings.read_text(encoding="utf-8"))
-    conclude("replication", replicate_database(settings, Warehouse(spark, options.output)).failed, strict=True)
+    conclude("replication", replicate_database(options.settings, Warehouse(spark, options.output)).failed, strict=True)
+
+
+def _hourly(spark: SparkSession, options: argparse.Namespace) -> None:
+    failed = run_from_database(options.settings, Warehouse(spark, options.output), options.day, options.run_id)
+    conclude("hourly run", failed, strict=True)
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
-    rows = FILE_READERS[options.format](spark, options.landing, options.schema, options.pattern)
-    full_refresh(rows, Warehouse(spark, options.output).replica.table(options.name))
+    warehouse = Warehouse(spark, options.output)
+    target, quarantine = warehouse.replica.table(options.name), warehouse.control.table(f"{options.name}_rejects")
+    if options.format == "csv":
+        files = options.landing, options.pattern, options.schema
+        outcome = load_csv_folder(*files, target, quarantine, options.allow_rejects, options.header_records)
+        conclude("load", outcome.failed, strict=True)
+    else:
+        require_matching_file(spark, options.landing, options.pattern)
+        full_refresh(load_parquet_by_name(spark, options.landing, options.schema, options.pattern), target)
+
+
+def _convert(spark: SparkSession, options: argparse.Namespace) -> None:
+    warehouse = Warehouse(spark, options.output)
+    quarantine = warehouse.control.table(f"{options.name}_unreadable")
+    convert_json_folder(options.landing, warehouse.export(options.name), quarantine, options.pattern, options.schema)
+
+
+def _expired(spark: SparkSession, options: argparse.Namespace) -> None:
+    for path in Warehouse(spark, options.output).expired(options.keep):
+        print(path)
+
+
+def _toml(path: str) -> dict:
+    return tomllib.loads(Path(path).read_text(encoding="utf-8"))
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -100,9 +140,15 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, "run a job, report or model; without --output, only show it", needs_output=False)
     run.add_argument("name", choices=entry_points(), metavar="NAME")
     run.add_argument("--input", required=True, help="folder of the input tables")
-    run.add_argument("--day", type=date.fromisoformat, default=today(), help="reporting day, by default today")
+    run.add_argument("--settings", type=_toml, default={}, help="TOML file of corrections and of the job's arguments")
     run.add_argument("--show", type=int, metavar="ROWS", help="print the first rows of the result")
 
+    hourly = command("hourly", _hourly, "run the whole hourly cycle straight from a database")
+    hourly.add_argument("settings", type=_toml, help="TOML file that names the databases and tables")
+    for dated in (run, hourly):
+        dated.add_argument("--day", type=date.fromisoformat, default=today(), help="reporting day, by default today")
+        dated.add_argument("--run-id", default=this_hour(), help="the same id resumes a run; by default the hour")
+
     stream = command("stream", _stream, "start or resume a streaming job")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--landing", required=True, help="folder in which Parquet files arrive")
@@ -110,14 +156,23 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--max-files", type=int, default=MAX_FILES_PER_BATCH, help="most files per batch")
 
     replicate = command("replicate", _replicate, "replicate tables straight from a database")
-    replicate.add_argument("settings", type=Path, help="TOML file that names the databases and tables")
+    replicate.add_argument("settings", type=_toml, help="TOML file that names the databases and tables")
 
     load = command("load", _load, "replace a replica with CSV files, by position, or Parquet files, by name")
-    load.add_argument("name", metavar="TABLE")
-    load.add_argument("--landing", required=True, help="folder of the files")
-    load.add_argument("--format", choices=FILE_READERS, required=True)
+    load.add_argument("--format", choices=["csv", "parquet"], required=True)
     load.add_argument("--schema", required=True, help="such as 'id bigint, title string'")
-    load.add_argument("--pattern", default=".*", help="regular expression for the whole path below the folder")
+    load.add_argument("--allow-rejects", action="store_true", help="load the good CSV records even if some are bad")
+    load.add_argument("--header-records", type=int, default=0, help="CSV records to skip at the start of each file")
+
+    convert = command("convert", _convert, "replace a Parquet export with the cleaned objects of JSON array files")
+    convert.add_argument("--schema", help="such as 'id bigint, title string'; by default it is inferred")
+    for of_files in (load, convert):
+        of_files.add_argument("name", metavar="TABLE")
+        of_files.add_argument("--landing", required=True, help="folder of the files")
+        of_files.add_argument("--pattern", default=".*", help="regular expression for the whole path below the folder")
+
+    expired = command("expired", _expired, "list the paths that only old versions of tables and exports need")
+    expired.add_argument("--keep", type=int, default=3, help="versions of each table that stay readable")
 
     sql = command("sql", _sql, "replace a mart table with the result of a query over the input tables")
     sql.add_argument("name", metavar="TABLE")

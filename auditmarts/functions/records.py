@@ -10,10 +10,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from auditmarts.functions.dates import iso_day
+from auditmarts.functions.text import matches_whole
+
 # A quoted or an unquoted field and its comma, directly after the previous one. The quantifiers are
 # possessive, so matching takes linear time and no stack however long a field is.
 _CSV_FIELD = r'\G("(?:[^"]++|"")*+"|(?!")[^,]*+),'
+_CSV_ENDS_IN_QUOTES = r'(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+'
 _CSV_NULLS = ("", r"\N")
+_CSV_TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?)?"
 
 # A key that follows the document and that no document can imitate.
 _REACHED_END = f"end_{uuid.uuid4().hex}"
@@ -33,6 +38,11 @@ def csv_quoting_is_intact(record: Column, fields: Column) -> Column:
     return F.array_join(fields, ",") == record
 
 
+def csv_ends_in_quotes(line: Column) -> Column:
+    """Whether the last field of a record's first line is quoted and not yet closed."""
+    return matches_whole(line, _CSV_ENDS_IN_QUOTES)
+
+
 def csv_value(field: Column) -> Column:
     r"""The text of a field; only an unquoted field that is empty or ``\N`` is null."""
     inside = F.substring(field, 2, F.length(field) - 2)
@@ -41,6 +51,42 @@ def csv_value(field: Column) -> Column:
     )
 
 
+def csv_typed(text: Column, target: T.DataType) -> Column:
+    """The value that a field spells out exactly, or null if it would have to be trimmed, rounded or guessed."""
+    match target:
+        case T.StringType():
+            return text
+        case T.DateType():
+            return iso_day(text)
+        case T.BooleanType():
+            pattern = "(?i:true|false)|[01]"
+        case T.DecimalType(precision=precision, scale=scale) if scale:
+            pattern = rf"-?[0-9]{{1,{max(precision - scale, 1)}}}(?:\.[0-9]{{1,{scale}}})?"
+        case T.IntegralType() | T.DecimalType():
+            pattern = "-?[0-9]+"
+        case T.FractionalType():
+            pattern = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?"
+        case T.TimestampNTZType():
+            pattern = _CSV_TIME
+        case T.TimestampType():
+            pattern = _CSV_TIME + "(?:Z|[-+][0-9]{2}:[0-9]{2})?"
+        case _:
+            raise TypeError(f"a CSV field can't hold {target.simpleString()}")
+    return F.when(matches_whole(text, pattern), text.try_cast(target))
+
+
+def json_objects(text: Column) -> Column:
+    """The elements, as variants, of text that is exactly one complete array of objects; null for any other text."""
+    elements = F.try_variant_get(F.try_parse_json(_enveloped(text)), "$.records", "array<variant>")
+    return F.when(F.forall(elements, lambda element: F.schema_of_variant(element).startswith("OBJECT")), elements)
+
+
+def _enveloped(text: Column) -> Column:
+    """The text as the value ``records`` of an object; null if it ends that object or adds keys to it."""
+    wrapped = F.concat(F.lit('{"records":'), text, F.lit(f',"{_REACHED_END}":true}}'))
+    return F.when(F.json_object_keys(wrapped) == F.lit(["records", _REACHED_END]), wrapped)
+
+
 def json_document(text: Column, schema: T.StructType) -> Column:
     """Parse text that should be an array of flat objects, for ``json_is_intact`` and ``json_records``.
 
@@ -49,8 +95,7 @@ def json_document(text: Column, schema: T.StructType) -> Column:
     """
     fields = [T.StructField(f.name, T.VariantType() if f.dataType == T.StringType() else f.dataType) for f in schema]
     envelope = T.StructType().add("records", T.ArrayType(T.StructType(fields))).add(_REACHED_END, "boolean")
-    wrapped = F.concat(F.lit('{"records":'), text, F.lit(f',"{_REACHED_END}":true}}'))
-    return F.from_json(wrapped, envelope.add("corrupt", "string"), _STRICT_JSON)
+    return F.from_json(_enveloped(text), envelope.add("corrupt", "string"), _STRICT_JSON)
 
 
 def json_is_intact(document: Column, schema: T.StructType) -> Column:

@@ -1,5 +1,6 @@
 """Smaller jobs that hand data on: a JSON export, a shared register, and reports defined in SQL."""
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,9 +8,10 @@ from pyspark.sql import functions as F
 
 from auditmarts.sources import sinks
 from auditmarts.sources.inputs import SOURCE_TABLES, InputFolder
-from auditmarts.sources.published import Table
 from auditmarts.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 EXPORTED_FINDING_COLUMNS = (
     "id",
     "auditing_id",
@@ -32,9 +34,10 @@ WORKLOAD_BY_AUDIT_TYPE = """
 
 def json_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the findings as JSON lines with explicit nulls, and return them as read back."""
-    folder = Warehouse(spark, output_dir).staging.table("issue_json").path
-    sinks.json_export(InputFolder(spark, data_dir)["issue"].select(*EXPORTED_FINDING_COLUMNS), folder)
-    return Table(spark, folder, "json").read()
+    export = Warehouse(spark, output_dir).export("issue_json", "json")
+    exported = export.replace(InputFolder(spark, data_dir)["issue"].select(*EXPORTED_FINDING_COLUMNS))
+    log.info("exported %d findings to %s", exported, export.path)
+    return export.read()
 
 
 def append_named_columns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

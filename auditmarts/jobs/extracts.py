@@ -24,7 +24,7 @@ def convert_extracts(staged: DataFrame, warehouse: Warehouse) -> Outcome:
     """Replace the Parquet export ``auditee`` with all readable extracts, and quarantine the other files."""
     files = landing.extract_files(staged)
     damaged = warehouse.control.table("unreadable_extracts").replace(landing.unreadable_files(files))
-    exported = warehouse.staging.table("auditee").replace(landing.parse_contacts(files))
+    exported = warehouse.export("auditee").replace(landing.parse_contacts(files))
     log.info("exported %d contacts and set %d files aside", exported, damaged)
     return Outcome({"auditee": exported, "unreadable_extracts": damaged})
 
@@ -62,7 +62,7 @@ def json_extract_to_parquet(spark: SparkSession, data_dir: str, output_dir: str
     """Turn the staged JSON extracts into cleaned Parquet, and return it."""
     warehouse = Warehouse(spark, output_dir)
     convert_extracts(InputFolder(spark, data_dir)["staged_records"], warehouse)
-    return warehouse.staging["auditee"]
+    return warehouse.export("auditee").read()
 
 
 def snapshot_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

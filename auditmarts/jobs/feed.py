@@ -10,8 +10,8 @@ from auditmarts.operators.versions import keep_greatest
 from auditmarts.plans.landing import LOAD_PATTERNS, accepted_records, parse_feed, rejected_records
 from auditmarts.sources.files import read_unpacked_records, unpack_records
 from auditmarts.sources.inputs import InputFolder
+from auditmarts.sources.keyed import KeyedTable, current_rows
 from auditmarts.sources.published import Table
-from auditmarts.sources.sinks import merge_into
 from auditmarts.sources.storage import materialized, temporary_folder
 from auditmarts.sources.warehouse import Warehouse
 
@@ -31,26 +31,22 @@ def load_feed(records: DataFrame, warehouse: Warehouse) -> Outcome:
 
 
 def merge_feed(staged: DataFrame, target: Table) -> None:
-    """Merge a batch of staged records into a table with one row per figure, rewriting only their years.
+    """Merge a batch of staged records into a table with one row per figure, writing only their figures.
 
     The table remembers which delivery each figure came from and the latest delivery wins, so batches
     may come in any order and more than once.
     """
     figures = accepted_records(parse_feed(staged), *DELIVERY_ORDER).dropna(subset=FIGURE_KEY)
     with materialized(figures, "feed-batch") as batch:
-        merge_into(
-            target.create(batch.schema),
-            batch,
-            F.year("period"),
-            lambda present: keep_greatest(present.unionByName(batch), FIGURE_KEY, DELIVERY_ORDER),
-        )
+        table = KeyedTable(target, FIGURE_KEY, batch.schema)
+        table.update(keep_greatest(batch.unionByName(table.rows_of(batch)), FIGURE_KEY, DELIVERY_ORDER))
 
 
 def csv_feed_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Unpack the landed files, load those of the feed by position, and return the loaded table."""
     warehouse, staged = Warehouse(spark, output_dir), InputFolder(spark, data_dir)["staged_records"]
     with temporary_folder(spark, "landed-files") as folder:
-        unpack_records(staged.where(~F.col("file_path").startswith("extract/")), folder)
+        unpack_records(staged, folder)
         load_feed(read_unpacked_records(spark, folder, LOAD_PATTERNS["feed"]), warehouse)
     return warehouse.replica["feed"]
 
@@ -75,4 +71,4 @@ def feed_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     span = sum(((landed > cut).cast("int") for cut in cuts or ()), F.lit(0))
     for batch in range(batches):
         merge_feed(staged.where(span == batch), table)
-    return table.read().drop("landed_at")
+    return current_rows(table).drop("landed_at")

@@ -7,16 +7,18 @@ as it was.
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from auditmarts.jobs.outcome import Outcome, conclude
-from auditmarts.operators.checks import distinct_rows_verdict, evaluate, failed_names, max_group_size
+from auditmarts.operators.checks import evaluate, failed_names, max_group_size
 from auditmarts.plans import actions, assurance, manual, organisation, timing
 from auditmarts.plans.consistency import entity_key_verdict
 from auditmarts.plans.security import visible_entities
+from auditmarts.session import concurrently
 from auditmarts.settings import REPORTING_DAY
 from auditmarts.sources.inputs import InputFolder, Tables
+from auditmarts.sources.published import Draft
 from auditmarts.sources.warehouse import Warehouse, publish_all
 
 log = logging.getLogger(__name__)
@@ -40,32 +42,41 @@ def refresh_assurance_mart(sources: Tables, dimensions: Tables, warehouse: Wareh
 
 
 def refresh_timing_mart(
-    sources: Tables, dimensions: Tables, warehouse: Warehouse, day: date = REPORTING_DAY
+    sources: Tables, dimensions: Tables, warehouse: Warehouse, day: date = REPORTING_DAY, gate_transitions: bool = False
 ) -> Outcome:
-    """Replace the four status-timing tables if entity keys and transitions are unique.
+    """Replace the four status-timing tables if the entity keys are unique.
 
-    Otherwise the summary that would have been published goes to ``refused_status_aggregation`` in the
-    control layer.
+    Transitions that several log rows give rise to are counted and reported; with ``gate_transitions`` they withhold
+    the tables too. A withheld summary goes to ``refused_status_aggregation`` in the control layer.
     """
     master_list, heavy = dimensions["entity_master_list"], timing.heavy_audits(sources["wal_state_log"])
-    transitions = timing.count_transitions(sources, dimensions["auditing_to_division"], master_list, heavy)
-    drafts = warehouse.mart.stage(
-        {
-            "status_timing_input": transitions.drop("row_count"),
-            "status_timing_fact": timing.audit_intervals(sources, day, heavy).select(*timing.FACT_COLUMNS),
-        }
-    )
-    timing_input, fact = drafts["status_timing_input"].read(), drafts["status_timing_fact"].read()
-    drafts |= warehouse.mart.stage(
-        {"status_aggregation": timing.summarise_statuses(fact), "status_moving_average": timing.trailing_mean(fact)}
-    )
-    verdicts = [entity_key_verdict(master_list), distinct_rows_verdict("transition", timing_input)]
-    if failed := failed_names(evaluate(verdicts)):
+    watch = Observation()
+
+    def stage_input() -> dict[str, Draft]:
+        transitions = timing.count_transitions(sources, dimensions["auditing_to_division"], master_list, heavy)
+        watched = transitions.observe(watch, F.count_if(F.col("row_count") > 1).alias("repeated_transitions"))
+        return warehouse.mart.stage({"status_timing_input": watched.drop("row_count")})
+
+    def stage_fact() -> dict[str, Draft]:
+        intervals = timing.audit_intervals(sources, day, heavy).select(*timing.FACT_COLUMNS)
+        staged = warehouse.mart.stage({"status_timing_fact": intervals})
+        fact = staged["status_timing_fact"].read()
+        return staged | warehouse.mart.stage(
+            {"status_aggregation": timing.summarise_statuses(fact), "status_moving_average": timing.trailing_mean(fact)}
+        )
+
+    steps = {"input": stage_input, "fact": stage_fact, "verdicts": lambda: evaluate([entity_key_verdict(master_list)])}
+    done = concurrently(warehouse.spark, steps)
+    drafts, failed, figures = done["input"] | done["fact"], failed_names(done["verdicts"]), watch.get
+    if repeated := figures["repeated_transitions"]:
+        log.warning("%d transitions come from more than one log row", repeated)
+        failed += ("transition",) if gate_transitions else ()
+    if failed:
         warehouse.control.table("refused_status_aggregation").replace(drafts["status_aggregation"].read())
         for draft in drafts.values():
             draft.discard()
-        return Outcome({}, failed)
-    return Outcome(publish_all(drafts))
+        return Outcome({}, failed, figures)
+    return Outcome(publish_all(drafts), figures=figures)
 
 
 def refresh_audit_status_mart(sources: Tables, warehouse: Warehouse, day: date = REPORTING_DAY) -> Outcome:
@@ -95,18 +106,25 @@ def assurance_mart_refresh(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def status_timing_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, day: date = REPORTING_DAY, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    day: date = REPORTING_DAY,
+    gate_transitions: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
-    """Rebuild the status-timing mart, and return its summary per status and whether it was published."""
+    """Rebuild the status-timing mart, and return its summary per status with the outcome of both checks."""
     sources, warehouse = InputFolder(spark, data_dir), Warehouse(spark, output_dir)
     dimensions = {
         "entity_master_list": organisation.list_active_entities(sources["audit_universe"]),
         "auditing_to_division": organisation.link_audits_to_divisions(sources),
     }
-    failed = refresh_timing_mart(sources, dimensions, warehouse, day).failed
+    outcome = refresh_timing_mart(sources, dimensions, warehouse, day, gate_transitions)
+    failed, repeated = outcome.failed, F.lit(outcome.figures["repeated_transitions"]).cast("long")
     conclude("status_timing_refresh", failed, strict)
     summary = warehouse.control["refused_status_aggregation"] if failed else warehouse.mart["status_aggregation"]
-    return summary.withColumn("published", F.lit(not failed))
+    checks = {"published": F.lit(not failed), "repeated_transitions": repeated, "transitions_passed": repeated == 0}
+    return summary.withColumns(checks)
 
 
 def audit_status_refresh(

@@ -12,10 +12,10 @@ from pyspark.sql.types import StructType
 
 from auditmarts.functions import records
 from auditmarts.functions.columns import computed_once
-from auditmarts.functions.dates import iso_day
 from auditmarts.functions.text import matches_whole
 from auditmarts.operators.conform import clean_text
 from auditmarts.operators.versions import diff_snapshots
+from auditmarts.sources.csv_files import parse_csv_records
 from auditmarts.sources.inputs import InputFolder
 
 # The files that each load reads, as patterns for the whole path.
@@ -26,8 +26,15 @@ LOAD_PATTERNS = {
 }
 FINISHED_MARKER = r"extract/[^/]+/complete"
 
-FEED_COLUMNS = ("unit_path", "period", "measure", "amount", "remark")
-_AMOUNT = r"-?[0-9]{1,12}(?:\.[0-9]{1,2})?"
+FEED_SCHEMA = (
+    StructType()
+    .add("unit_path", "string")
+    .add("period", "date")
+    .add("measure", "string")
+    .add("amount", "decimal(14,2)")
+    .add("remark", "string")
+)
+FEED_COLUMNS = tuple(FEED_SCHEMA.names)
 
 CONTACT_SCHEMA = (
     StructType()
@@ -51,23 +58,8 @@ def match_files(staged: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
 
 def parse_feed(staged: DataFrame) -> DataFrame:
     """The feed's staged rows with ``FEED_COLUMNS``, and the ``reason`` why a record is refused or null."""
-    content, fields = F.col("content"), F.col("fields")
-    period, amount = F.col("period_text"), F.col("amount_text")
-    names = ("unit_path", "period_text", "measure", "amount_text", "remark")
-    reason = (
-        F.when(~records.csv_quoting_is_intact(content, fields), "quoting")
-        .when(F.array_size(fields) != len(names), "field_count")
-        .when(F.col("period").isNull() & (period != ""), "period")
-        .when(F.col("amount").isNull() & (amount != ""), "amount")
-    )
-    return (
-        staged.where(matches_whole(F.col("file_path"), LOAD_PATTERNS["feed"]))
-        .withColumn("fields", records.csv_fields(content))
-        .withColumns({name: records.csv_value(F.get(fields, index)) for index, name in enumerate(names)})
-        .withColumn("period", iso_day(period))
-        .withColumn("amount", F.when(matches_whole(amount, _AMOUNT), amount.try_cast("decimal(14,2)")))
-        .select(*staged.columns, computed_once(*FEED_COLUMNS, reason.alias("reason")))
-    )
+    feed = staged.where(matches_whole(F.col("file_path"), LOAD_PATTERNS["feed"]))
+    return parse_csv_records(feed, FEED_SCHEMA).select(*staged.columns, "fields.*", "reason")
 
 
 def accepted_records(parsed: DataFrame, *provenance: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Defaults that several reports share; every job takes them as arguments too."""
 
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 from zoneinfo import ZoneInfo
 
 # The day that reports describe unless the caller names another, and the day their history begins.
@@ -16,3 +16,8 @@ LEARNING_CUTOFF = date(2024, 1, 1)
 
 def today(zone: str = WAREHOUSE_ZONE) -> date:
     return datetime.now(ZoneInfo(zone)).date()
+
+
+def this_hour() -> str:
+    """The id of an hourly run that starts now."""
+    return f"{datetime.now(UTC):%Y-%m-%dT%HZ}"

@@ -21,7 +21,7 @@ def scan_matching_files(
     earlier loads: a file is read again every time.
     """
     reader = spark.read.format(file_format).schema(schema).options(recursiveFileLookup=True, **options)
-    return reader.load(str(folder)).where(matches_whole(_path_below(Location(spark, folder)), pattern))
+    return reader.load(str(folder)).where(matches_whole(path_below(Location(spark, folder)), pattern))
 
 
 def load_parquet_by_name(spark: SparkSession, folder: str, schema: str | StructType, pattern: str = ".*") -> DataFrame:
@@ -35,27 +35,19 @@ def load_parquet_by_name(spark: SparkSession, folder: str, schema: str | StructT
     return scan_matching_files(spark, folder, "parquet", schema, pattern)
 
 
-def csv_load_positional(
-    spark: SparkSession,
-    folder: str,
-    schema: str | StructType,
-    pattern: str = ".*",
-    skip_header: bool = False,
-    multiline: bool = True,
-) -> DataFrame:
-    """Read trusted CSV files by position, with optional double quotes; a bad record fails the read.
-
-    Files can only be split among tasks without ``multiline``, which lets quoted fields hold line breaks.
-    """
-    options = {"header": skip_header, "multiLine": multiline, "escape": '"', "nullValue": r"\N", "mode": "FAILFAST"}
-    return scan_matching_files(spark, folder, "csv", schema, pattern, **options)
+def read_whole_files(spark: SparkSession, folder: str, pattern: str = ".*") -> DataFrame:
+    """The ``file_path`` below ``folder`` and the ``content`` of each non-empty text file that matches ``pattern``."""
+    files = scan_matching_files(spark, folder, "text", "content string", pattern, wholetext=True)
+    return files.select(path_below(Location(spark, folder)).alias("file_path"), "content")
 
 
-def json_scan(
-    spark: SparkSession, path: str, schema: str | StructType | None = None, array: bool = True
-) -> DataFrame:
-    """Read files that each hold one JSON array, or else JSON lines; types are inferred without a schema."""
-    return spark.read.json(str(path), schema, multiLine=array, mode="FAILFAST")
+def require_matching_file(spark: SparkSession, folder: str, pattern: str) -> None:
+    """Raise unless some file with content matches, so that a mistyped pattern can't empty a table."""
+    if not Location(spark, folder).exists():
+        raise FileNotFoundError(f"there is no folder {folder}")
+    files = spark.read.load(str(folder), "binaryFile", recursiveFileLookup=True)
+    if files.where(matches_whole(path_below(Location(spark, folder)), pattern)).where("length > 0").isEmpty():
+        raise FileNotFoundError(f"no file in {folder} matches {pattern}")
 
 
 def unpack_records(staged: DataFrame, folder: str) -> None:
@@ -80,7 +72,8 @@ def read_unpacked_records(spark: SparkSession, folder: str, pattern: str) -> Dat
     )
 
 
-def _path_below(folder: Location) -> Column:
+def path_below(folder: Location) -> Column:
+    """The path of a scanned row's file, relative to ``folder``."""
     folder_prefix = rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{folder.depth()}}}/"
     encoded = F.regexp_replace("_metadata.file_path", folder_prefix, "")
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))

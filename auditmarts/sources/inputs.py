@@ -66,6 +66,10 @@ SCHEMAS = {
     "staged_records": "file_path string, record_no bigint, landed_at timestamp, content string",
 }
 
+# A folder may also hold a source table as a later load found it.
+LATER = "_later"
+SCHEMAS |= {name + LATER: SCHEMAS[name] for name in ("auditor", "audit_universe", "contains_pu", "issue")}
+
 
 class Tables(Protocol):
     """Anything that gives a DataFrame for a table name: a folder, a database, a layer or a dict."""
@@ -89,10 +93,20 @@ class InputFolder:
         return Location(self.spark, f"{self.path}/{name}.parquet").exists()
 
     def __getitem__(self, name: str) -> DataFrame:
-        reader = self.spark.read.schema(SCHEMAS[name]) if self.declared else self.spark.read
+        reader = self.spark.read.schema(SCHEMAS[name.removesuffix(LATER)]) if self.declared else self.spark.read
         return reader.parquet(f"{self.path}/{name}.parquet")
 
 
+class LaterState:
+    """The tables of a folder as of its later load: ``<name>_later`` where there is one, else the unchanged table."""
+
+    def __init__(self, folder: InputFolder):
+        self.folder = folder
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self.folder[name + LATER if name + LATER in self.folder else name]
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A short list of settings or outcomes as a DataFrame; going through Arrow starts no Python worker."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

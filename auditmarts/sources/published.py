@@ -6,7 +6,8 @@ folder, and publishing them is the creation of one small file that names the tab
     <table>/_versions/0000000002.json
     <table>/rows-<random>/part-*.parquet
 
-A table has one writer at a time. Superseded folders stay, so that running readers are never cut off.
+A table has one writer at a time. Superseded folders stay, so that running readers are never cut off;
+``expired`` lists those that may go.
 """
 
 import json
@@ -20,16 +21,6 @@ from pyspark.sql.types import StructType
 from auditmarts.sources.inputs import literal_rows
 from auditmarts.sources.storage import Location, OwnFolder
 
-# Spark's JSON defaults would omit null fields and cut times to milliseconds.
-FORMAT_OPTIONS = {
-    "parquet": {},
-    "json": {
-        "ignoreNullFields": "false",
-        "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-        "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    },
-}
-
 _SEGMENT = "table_segment"
 
 
@@ -46,10 +37,9 @@ class Version:
 class Table:
     """A published table under ``path``; it comes into being with its first write."""
 
-    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self.file_format = file_format
         self._versions = Location(spark, f"{self.path}/_versions")
 
     def version(self) -> Version:
@@ -69,17 +59,28 @@ class Table:
         return self._scan(version.schema, chosen)
 
     def live_folders(self) -> list[str]:
-        """The folders that hold the current rows; a retention rule may clear all others."""
+        """The folders that hold the current rows."""
         return [f"{self.path}/{folder}" for folder in self.version().segments.values()]
 
+    def expired(self, keep: int) -> list[str]:
+        """The version files and folders that none of the newest ``keep`` versions, at least one, needs."""
+        files = [self._versions / name for name in self._versions.children() if name.endswith(".json")]
+        old, kept = files[: -max(keep, 1)], files[-max(keep, 1) :]
+
+        def folders(versions: list[Location]) -> set[str]:
+            segments = (Version(**json.loads(file.read_text())).segments for file in versions)
+            return {folder.partition("/")[0] for named in segments for folder in named.values()}
+
+        return [f"{self.path}/{name}" for name in sorted(folders(old) - folders(kept))] + [file.uri for file in old]
+
     def create(self, schema: str | StructType) -> "Table":
         """Publish the table without rows, unless it exists."""
         return self if self.exists() else self.clear(schema)
 
-    def clear(self, schema: str | StructType) -> "Table":
-        """Publish a version without rows or notes."""
+    def clear(self, schema: str | StructType, notes: Mapping | None = None) -> "Table":
+        """Publish a version without rows, and without the earlier notes."""
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._commit(Version(self.version().number + 1, schema.toNullable().jsonValue()))
+        self._commit(Version(self.version().number + 1, schema.toNullable().jsonValue(), notes=dict(notes or {})))
         return self
 
     def stage(self, rows: DataFrame, segment: Column | None = None) -> "Draft":
@@ -97,7 +98,7 @@ class Table:
             present = F.collect_set(_SEGMENT).alias("segments")
             writer = labelled.observe(observed, row_count, present).write.partitionBy(_SEGMENT)
         try:
-            writer.format(self.file_format).options(**FORMAT_OPTIONS[self.file_format]).save(folder.uri)
+            writer.parquet(folder.uri)
         except Exception:
             folder.remove()
             raise
@@ -119,8 +120,7 @@ class Table:
     def _scan(self, schema: dict, folders: Collection[str]) -> DataFrame:
         if not folders:
             return literal_rows(self.spark, [], StructType.fromJson(schema))
-        reader = self.spark.read.format(self.file_format).options(**FORMAT_OPTIONS[self.file_format])
-        return reader.schema(StructType.fromJson(schema)).load([f"{self.path}/{name}" for name in folders])
+        return self.spark.read.schema(StructType.fromJson(schema)).parquet(*(f"{self.path}/{name}" for name in folders))
 
     def _commit(self, version: Version) -> None:
         (self._versions / f"{version.number:010d}.json").create_text(json.dumps(asdict(version)))

@@ -27,6 +27,20 @@ class Location:
         """The number of names in the absolute form of the path."""
         return self._files.makeQualified(self._path).depth()
 
+    def parent(self) -> "Location":
+        return Location(self.spark, self._files.makeQualified(self._path).getParent().toString())
+
+    def children(self) -> list[str]:
+        """The sorted names in the folder; none if it is missing or a file."""
+        listed = self._files.listStatus(self._path) if self._files.isDirectory(self._path) else ()
+        return sorted(entry.getPath().getName() for entry in listed)
+
+    def move_to(self, target: "Location") -> None:
+        """Rename to a path that doesn't exist yet."""
+        self._files.mkdirs(target.parent()._path)
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise OSError(f"can't move {self.uri} to {target.uri}")
+
     def last_match(self, glob: str) -> "Location | None":
         """The child with the greatest name among those that match ``glob``."""
         matches = self._files.globStatus((self / glob)._path)
@@ -76,7 +90,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="auditmarts-"))
     return context.getCheckpointDir()

@@ -1,13 +1,15 @@
 """The warehouse: a folder of layers, each a folder of published tables."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from auditmarts.session import concurrently
+from auditmarts.sources.exports import SUPERSEDED, Export
+from auditmarts.sources.keyed import current_rows
 from auditmarts.sources.published import Draft, Table
-from auditmarts.sources.storage import scratch_folder
+from auditmarts.sources.storage import Location, scratch_folder
 
 
 class Layer:
@@ -21,7 +23,7 @@ class Layer:
         return Table(self.spark, f"{self.path}/{name}")
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.table(name).read()
+        return current_rows(self.table(name))
 
     def row_counts(self, names: Iterable[str]) -> dict[str, int]:
         """The number of rows that readers find in each of the named tables."""
@@ -45,7 +47,7 @@ def publish_all(drafts: Mapping[str, Draft]) -> dict[str, int]:
 class Warehouse:
     """The layers under ``root``, or under a scratch folder if there is no root.
 
-    ``staging`` holds exports on their way in, ``replica`` the copies of the sources, ``dimension`` and
+    ``staging`` holds tables on their way in, ``replica`` the copies of the sources, ``dimension`` and
     ``mart`` what is derived from them, and ``control`` rejects, check results and run records.
     """
 
@@ -57,3 +59,19 @@ class Warehouse:
         self.dimension = Layer(spark, f"{self.root}/dimension")
         self.mart = Layer(spark, f"{self.root}/mart")
         self.control = Layer(spark, f"{self.root}/control")
+
+    def export(self, name: str, file_format: str = "parquet") -> Export:
+        """The export that other tools find at ``exports/<name>``."""
+        return Export(self.spark, f"{self.root}/exports/{name}", file_format)
+
+    def expired(self, keep: int) -> Iterator[str]:
+        """The superseded exports, and all that only versions before each table's newest ``keep`` need."""
+        folders = [Location(self.spark, self.root)]
+        for folder in folders:
+            names = folder.children()
+            if "_versions" in names:
+                yield from Table(self.spark, folder.uri).expired(keep)
+            elif folder.uri.endswith(f"/{SUPERSEDED}"):
+                yield from ((folder / name).uri for name in names)
+            elif "_SUCCESS" not in names and folder.uri != f"{self.root}/checkpoints":
+                folders += [folder / name for name in names]

@@ -30,7 +30,7 @@ def track_task_freshness(
     latest_runs = latest_run_per_task(runs)
     table = warehouse.control.table("live_task_freshness")
 
-    def judge(tasks: DataFrame, _: int | None = None) -> None:
+    def judge(tasks: DataFrame, _: runner.BatchId | None = None) -> None:
         table.replace(judge_freshness(tasks, watched, day or today(zone), zone))
 
     if not table.exists():

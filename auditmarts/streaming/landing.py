@@ -26,7 +26,7 @@ def ingest_feed(staged: DataFrame, warehouse: Warehouse, interval: str | None =
     feed = warehouse.replica.table("live_feed").create(accepted(parsed).schema)
     quarantine = warehouse.control.table("live_feed_rejects").create(landing.rejected_records(parsed).schema)
 
-    def append(batch: DataFrame, batch_id: int) -> None:
+    def append(batch: DataFrame, batch_id: runner.BatchId) -> None:
         runner.append_once(quarantine, landing.rejected_records(batch), batch_id)
         runner.append_once(feed, accepted(batch), batch_id)
 
@@ -50,7 +50,7 @@ def publish_newest_snapshot(staged: DataFrame, warehouse: Warehouse, interval: s
     inbox = warehouse.staging.table("extract_inbox").create(arrivals.schema)
     replica = warehouse.replica.table("auditee").create(landing.parse_contacts(arrivals).schema)
 
-    def refresh(batch: DataFrame, batch_id: int) -> None:
+    def refresh(batch: DataFrame, batch_id: runner.BatchId) -> None:
         if not runner.is_new_batch(replica, batch_id):
             return
         # Each extract that the batch has a part of, and whether that includes its marker.
@@ -67,7 +67,7 @@ def publish_newest_snapshot(staged: DataFrame, warehouse: Warehouse, interval: s
     return runner.start("snapshot_refresh", arrivals, "append", refresh, warehouse, interval)
 
 
-def _receive(inbox: Table, files: DataFrame, last_snapshot: str, oldest_needed: str, batch_id: int) -> None:
+def _receive(inbox: Table, files: DataFrame, last_snapshot: str, oldest_needed: str, batch_id: runner.BatchId) -> None:
     """Add files to the inbox, and drop the earlier deliveries whose snapshots are all outdated."""
     draft = inbox.stage(files)
     reach = draft.base.notes.get("last_snapshots", {}) | dict.fromkeys(draft.segments, last_snapshot)

@@ -1,6 +1,8 @@
 """What all streaming jobs share: reading a landing folder, checkpoints, and harmless replays."""
 
+import json
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -8,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from auditmarts.session import where_unset
 from auditmarts.sources.inputs import SCHEMAS
 from auditmarts.sources.published import Table
-from auditmarts.sources.storage import temporary_folder
+from auditmarts.sources.storage import Location, temporary_folder
 from auditmarts.sources.warehouse import Warehouse
 
 # State lives on the executors' disks rather than in their heaps, and only its changes are checkpointed.
@@ -22,7 +24,14 @@ STATE_STORE_DEFAULTS = {
 
 MAX_FILES_PER_BATCH = 1000
 
-_LAST_BATCH = "last_batch"
+_QUERY, _LAST_BATCH = "query", "last_batch"
+
+
+class BatchId(NamedTuple):
+    """The id that Spark stores in a stream's checkpoint, and the number of a batch within that stream."""
+
+    query: str
+    number: int
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, max_files: int = MAX_FILES_PER_BATCH) -> DataFrame:
@@ -35,7 +44,7 @@ def start(
     name: str,
     stream: DataFrame,
     output_mode: str,
-    handle_batch: Callable[[DataFrame, int], None],
+    handle_batch: Callable[[DataFrame, BatchId], None],
     warehouse: Warehouse,
     interval: str | None = None,
 ) -> StreamingQuery:
@@ -48,8 +57,10 @@ def start(
     without touching the stream's state again, and its joins get adaptive execution, which Spark turns
     off inside a stateful query.
     """
+    checkpoint = Location(warehouse.spark, f"{warehouse.root}/checkpoints/{name}")
 
-    def deliver(batch: DataFrame, batch_id: int) -> None:
+    def deliver(batch: DataFrame, number: int) -> None:
+        batch_id = BatchId(json.loads((checkpoint / "metadata").read_text())["id"], number)
         with temporary_folder(warehouse.spark, name) as folder:
             batch.write.parquet(folder)
             handle_batch(warehouse.spark.read.schema(batch.schema).parquet(folder), batch_id)
@@ -57,19 +68,25 @@ def start(
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(deliver)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     with where_unset(stream.sparkSession, STATE_STORE_DEFAULTS):
-        return writer.start(checkpointLocation=f"{warehouse.root}/checkpoints/{name}")
+        return writer.start(checkpointLocation=checkpoint.uri)
 
 
-def is_new_batch(table: Table, batch_id: int) -> bool:
-    """Whether ``table`` has yet to be published with the ``batch_note`` of this batch."""
-    return batch_id > table.version().notes.get(_LAST_BATCH, -1)
+def is_new_batch(table: Table, batch_id: BatchId) -> bool:
+    """Whether ``table`` has yet to be published with the ``batch_note`` of this batch.
+
+    A new checkpoint numbers its batches from 0 and reads all input again, so it can't continue an old table.
+    """
+    notes = table.version().notes
+    if notes.get(_QUERY, batch_id.query) != batch_id.query:
+        raise RuntimeError(f"{table.path} was filled under another checkpoint: restore that, or start a new warehouse")
+    return batch_id.number > notes.get(_LAST_BATCH, -1)
 
 
-def batch_note(batch_id: int) -> dict[str, int]:
-    return {_LAST_BATCH: batch_id}
+def batch_note(batch_id: BatchId) -> dict:
+    return {_QUERY: batch_id.query, _LAST_BATCH: batch_id.number}
 
 
-def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
+def append_once(table: Table, rows: DataFrame, batch_id: BatchId) -> None:
     """Append a batch unless the table has it already; rows and batch number are published together."""
     if is_new_batch(table, batch_id):
         table.append(rows, batch_note(batch_id))

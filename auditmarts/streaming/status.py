@@ -4,7 +4,7 @@ Changes arrive weeks late, and none may be dropped or counted twice, so these jo
 state grows with the audits or the distinct changes and is kept in RocksDB. No batch rereads the log.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,21 +12,14 @@ from auditmarts.functions.dates import week_start
 from auditmarts.operators.joins import lookup
 from auditmarts.plans.organisation import audit_divisions
 from auditmarts.plans.timing import CHANGE_ORDER, dated_changes
-from auditmarts.sources.sinks import merge_into, touched_segments
+from auditmarts.sources.keyed import KeyedTable
 from auditmarts.sources.warehouse import Warehouse
 from auditmarts.streaming import runner
 
 DURATIONS = "auditing_id bigint, status string, intervals bigint, total_days bigint"
 DAILY_CHANGES = "auditing_id bigint, change_date date, status string, changes bigint, last_saved timestamp_ntz"
 WEEKLY_TRANSITIONS = "division string, week_start date, to_status string, transitions bigint"
-
-AUDITS_PER_SEGMENT = 1_000_000
-MAX_SEGMENTS = 4096
-
-
-def audit_segment() -> Column:
-    """Neighbouring ids share a segment, so that a batch about recent audits rewrites few segments."""
-    return F.pmod(F.floor(F.col("auditing_id") / AUDITS_PER_SEGMENT), F.lit(MAX_SEGMENTS))
+TRANSITION_LEDGER = "auditing_id bigint, week_start date, to_status string, transitions bigint, division string"
 
 
 def track_current_status(log: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -45,12 +38,8 @@ def track_current_status(log: DataFrame, warehouse: Warehouse, interval: str | N
             F.count(F.lit(1)).alias("log_rows"),
         )
     )
-    table = warehouse.mart.table("current_status").create(statuses.schema)
-
-    def upsert(batch: DataFrame, _: int) -> None:
-        merge_into(table, batch, audit_segment(), lambda present: _replace_audits(present, batch, batch))
-
-    return runner.start("current_status", statuses, "update", upsert, warehouse, interval)
+    table = KeyedTable(warehouse.mart.table("current_status"), ["auditing_id"], statuses.schema)
+    return runner.start("current_status", statuses, "update", lambda batch, _: table.update(batch), warehouse, interval)
 
 
 def count_division_transitions(
@@ -58,20 +47,29 @@ def count_division_transitions(
 ) -> StreamingQuery:
     """Keep the mart table ``division_transitions`` at the distinct changes per division, week and status.
 
-    Without a ``bridge``, each batch uses the ``auditing_to_division`` table that is published at the time.
+    Without a ``bridge``, each batch uses the ``auditing_to_division`` table that is published at the time. The counts
+    of a batch pass through the control table ``transition_ledger``. Those of audits that the bridge doesn't know yet
+    wait there without a division, and every later batch tries them again.
     """
     transitions = dated_changes(log).select("auditing_id", "from_status", *CHANGE_ORDER).dropDuplicates()
     table = warehouse.mart.table("division_transitions").create(WEEKLY_TRANSITIONS)
+    ledger = warehouse.control.table("transition_ledger").create(TRANSITION_LEDGER)
+
+    def assign(batch: DataFrame) -> DataFrame:
+        waiting = ledger.read().where(F.col("division").isNull()).drop("division")
+        arrived = batch.select("auditing_id", week_start(F.col("change_date")), "to_status", F.lit(1))
+        by_audit = waiting.union(arrived).groupBy("auditing_id", "week_start", "to_status")
+        counted = by_audit.agg(F.sum("transitions").alias("transitions"))
+        links = warehouse.dimension["auditing_to_division"] if bridge is None else bridge
+        divisions = audit_divisions(lookup(links, counted.select("auditing_id").distinct(), "auditing_id", "left_semi"))
+        return lookup(counted, divisions, "auditing_id")
 
-    def add(batch: DataFrame, batch_id: int) -> None:
+    def add(batch: DataFrame, batch_id: runner.BatchId) -> None:
+        if runner.is_new_batch(ledger, batch_id):
+            ledger.replace(assign(batch), runner.batch_note(batch_id))
         if not runner.is_new_batch(table, batch_id):
             return
-        links = warehouse.dimension["auditing_to_division"] if bridge is None else bridge
-        divisions = audit_divisions(lookup(links, batch.select("auditing_id").distinct(), "auditing_id", "left_semi"))
-        week = week_start(F.col("change_date")).alias("week_start")
-        added = lookup(batch, divisions, "auditing_id", "inner").select(
-            "division", week, "to_status", F.lit(1).alias("transitions")
-        )
+        added = ledger.read().dropna(subset="division").drop("auditing_id")
         # The table has a row per division, week and status whatever the volume, so it is rewritten whole.
         counts = table.read().unionByName(added).groupBy("division", "week_start", "to_status")
         table.replace(counts.agg(F.sum("transitions").alias("transitions")), runner.batch_note(batch_id))
@@ -86,19 +84,14 @@ def track_status_durations(log: DataFrame, warehouse: Warehouse, interval: str |
     takes only their daily totals, which the control table ``daily_changes`` keeps, not their changes.
     """
     changes = dated_changes(log).select("auditing_id", *CHANGE_ORDER).dropDuplicates()
-    days = warehouse.control.table("daily_changes").create(DAILY_CHANGES)
-    durations = warehouse.mart.table("status_durations").create(DURATIONS)
+    days = KeyedTable(warehouse.control.table("daily_changes"), ["auditing_id"], DAILY_CHANGES)
+    durations = KeyedTable(warehouse.mart.table("status_durations"), ["auditing_id"], DURATIONS)
 
-    def repair(batch: DataFrame, batch_id: int) -> None:
-        segments = touched_segments(batch, audit_segment())
-        if not segments:
-            return
-        if runner.is_new_batch(days, batch_id):
-            totals = add_daily_changes(days.read(segments), batch)
-            days.stage(totals, audit_segment()).publish(segments, runner.batch_note(batch_id))
-        audits = batch.select("auditing_id").distinct()
-        repaired = durations_from_days(days.read(segments).join(audits, "auditing_id", "left_semi"))
-        durations.stage(_replace_audits(durations.read(segments), audits, repaired), audit_segment()).publish(segments)
+    def repair(batch: DataFrame, batch_id: runner.BatchId) -> None:
+        totals = days.rows_of(batch)
+        if runner.is_new_batch(days.table, batch_id):
+            totals = days.update(add_daily_changes(totals, batch), runner.batch_note(batch_id))
+        durations.update(durations_from_days(totals))
 
     return runner.start("status_durations", changes, "append", repair, warehouse, interval)
 
@@ -130,7 +123,3 @@ def durations_from_days(days: DataFrame) -> DataFrame:
         )
         .where(F.col("intervals") > 0)
     )
-
-
-def _replace_audits(present: DataFrame, audits: DataFrame, replacements: DataFrame) -> DataFrame:
-    return present.join(audits, "auditing_id", "left_anti").unionByName(replacements)

@@ -2,7 +2,7 @@ import shutil
 
 from auditmarts.cli import main
 from auditmarts.entry_points import entry_points
-from tests.support import rows_of
+from tests.support import read_records, rows_of
 
 
 def test_every_entry_point_is_listed_with_its_purpose(capsys):
@@ -44,3 +44,11 @@ def test_a_query_file_replaces_a_mart_table(small_dir, warehouse, tmp_path):
     folders = ["--input", small_dir, "--output", warehouse.root]
     assert main(["sql", "chosen", str(query), "--parameters", '{"wanted": 7}', *folders]) == 0
     assert rows_of(warehouse.mart["chosen"]) == [(7,)]
+
+
+def test_settings_give_a_job_its_corrections(small_dir, warehouse, tmp_path):
+    settings, key = tmp_path / "settings.toml", read_records(small_dir, "wal_state_log")[0]["id"]
+    settings.write_text(f'corrections.wal_state_log = [[{key}, "change_date", 1999-12-31]]')
+    folders = ["--input", small_dir, "--output", warehouse.root]
+    assert main(["run", "state_log_replica", "--settings", str(settings), *folders]) == 0
+    assert rows_of(warehouse.replica["wal_state_log"].where("change_date = '1999-12-31'"), "id") == [(key,)]

@@ -35,25 +35,6 @@ def test_parquet_columns_match_by_name_in_each_file(spark, folder):
     assert rows_of(loaded) == [(1, "a", None), (2, None, None)]
 
 
-def test_csv_is_read_by_position_from_its_first_line(spark, folder):
-    (folder / "f.csv").write_text('1,"a,b"\n2,"say ""hi"""\n3,"two\nlines"\n4,\\N\n5,""\n6,\n7,C:\\new\n')
-    values = ["a,b", 'say "hi"', "two\nlines", None, "", None, "C:\\new"]
-    assert rows_of(files.csv_load_positional(spark, folder, "n int, t string")) == list(enumerate(values, 1))
-    assert files.csv_load_positional(spark, folder, "n int, t string", skip_header=True).count() == 6
-
-
-def test_a_bad_record_fails_a_trusted_csv_load(spark, folder):
-    (folder / "f.csv").write_text("1,a\ntwo,b\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED"):
-        files.csv_load_positional(spark, folder, "n int, t string").collect()
-
-
-def test_json_arrays_are_read_with_or_without_a_schema(spark, tmp_path):
-    (tmp_path / "a.json").write_text('[\n {"id": 1, "ok": true},\n {"id": 2}\n]')
-    assert rows_of(files.json_scan(spark, tmp_path)) == [(1, True), (2, None)]
-    assert rows_of(files.json_scan(spark, tmp_path, "id int")) == [(1,), (2,)]
-
-
 def test_unpacked_records_come_back_unchanged(spark, tmp_path):
     contents = ["\ufeffa", "", "1,2", '"open\n', "\r\n", "ÿ\n", "\x00审"]
     rows = [("a/b %=", number, content) for number, content in enumerate(contents, 1)]

@@ -59,7 +59,7 @@ def test_batches_can_be_merged_in_any_order_and_twice(spark, awkward_dir, wareho
         feed.merge_feed(records.where(batch), figures)
     with pytest.raises(PySparkException):
         feed.merge_feed(failing(records), figures)
-    assert_matches_sql(figures.read().drop("landed_at"), sql_definition("feed_upsert"), awkward_dir)
+    assert_matches_sql(warehouse.replica["figures"].drop("landed_at"), sql_definition("feed_upsert"), awkward_dir)
 
 
 def test_a_damaged_extract_gives_no_rows_and_is_set_aside(spark, warehouse):
@@ -67,7 +67,8 @@ def test_a_damaged_extract_gives_no_rows_and_is_set_aside(spark, warehouse):
     damaged += ['[{"id": 1.5}]', '[{"active": "yes"}]', '[{"id": 1}, {"full_name": {}}]', '[],"whole":true}']
     good = ["[]", ' [{"id": 7, "valid_date": "2024/01/02 10:00", "change_comment": "a审", "desk": 1}, {}]\n']
     extracts.convert_extracts(staged(spark, "extract/T1/auditee.json", *damaged, *good), warehouse)
-    assert rows_of(warehouse.staging["auditee"]) == [("T1", *[None] * 5), ("T1", 7, None, None, "2024-01-02", "a")]
+    exported = warehouse.export("auditee").read()
+    assert rows_of(exported) == [("T1", *[None] * 5), ("T1", 7, None, None, "2024-01-02", "a")]
     assert rows_of(warehouse.control["unreadable_extracts"], "content") == sorted((text,) for text in damaged)
 
 

@@ -4,12 +4,14 @@ import json
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from auditmarts.operators.checks import CheckFailed, uniqueness_verdict
-from auditmarts.sources import sinks, storage
+from auditmarts.sources import keyed, sinks, storage
+from auditmarts.sources.exports import Export
 from auditmarts.sources.inputs import literal_rows
 from auditmarts.sources.published import Table
 from tests.support import failing, rows_of
@@ -85,16 +87,15 @@ def test_rows_are_appended_by_column_name(spark, warehouse):
     assert rows_of(table.read()) == [(None, "y", None), (1, None, "x")]
 
 
-def test_a_merge_rewrites_only_the_segments_it_touches(spark, warehouse):
-    table, tens = warehouse.mart.table("keyed").create("id bigint"), F.floor(F.col("id") / 10)
-
-    def add(rows):
-        sinks.merge_into(table, rows, tens, lambda present: present.union(rows).distinct())
-        return set(table.live_folders())
-
-    before, after = add(spark.range(-10, 15)), add(spark.range(12, 17))
-    assert (len(after), len(after & before)) == (3, 2)
-    assert rows_of(table.read()) == [(n,) for n in range(-10, 17)]
+def test_a_keyed_update_writes_only_its_keys_and_small_deliveries_get_merged(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_DELIVERIES", 3)
+    table = keyed.KeyedTable(warehouse.mart.table("keyed"), ["id"], "id bigint, value int")
+    table.update(spark.range(10_000).withColumn("value", F.lit(0)))
+    for value in range(1, 7):
+        table.update(literal_rows(spark, [(value % 3, value)] * 2, "id bigint, value int"))
+    assert rows_of(table.rows_of(spark.range(4))) == [*[(0, 6)] * 2, *[(1, 4)] * 2, *[(2, 5)] * 2, (3, 0)]
+    assert warehouse.mart["keyed"].count() == 10_003 and len(table.table.live_folders()) <= 3
+    assert sum(pq.read_metadata(file).num_rows for file in Path(table.table.path).rglob("*.parquet")) < 10_030
 
 
 def test_sql_parameters_are_values(spark, table):
@@ -117,14 +118,37 @@ def test_a_view_shows_the_rows_that_were_current_when_it_was_pointed(spark, tabl
 
 def test_a_json_export_spells_out_nulls_and_loses_nothing(spark, tmp_path):
     values = [(1, None, None), (2, "", datetime(2024, 3, 31, 2, 30, 0, 123456)), (3, 'None "\\\r\n审😀', None)]
-    sinks.json_export(spark.range(5), tmp_path)
-    assert sinks.json_export(literal_rows(spark, values, "id int, note string, at timestamp_ntz"), tmp_path) == 3
-    export = Table(spark, tmp_path, "json")
+    export = Export(spark, tmp_path / "export", "json")
+    export.replace(spark.range(5))
+    assert export.replace(literal_rows(spark, values, "id int, note string, at timestamp_ntz")) == 3
     assert rows_of(export.read()) == values
-    lines = [line for part in Path(export.live_folders()[0]).glob("*.json") for line in part.read_bytes().splitlines()]
+    lines = [line for part in Path(export.path).rglob("*.json") for line in part.read_bytes().splitlines()]
     assert [list(json.loads(line)) for line in lines] == [["id", "note", "at"]] * 3
 
 
+def test_plain_readers_find_exactly_the_last_successful_export(spark, warehouse, tmp_path):
+    export = warehouse.export("numbers")
+    for first in (0, 10):
+        export.replace(spark.range(first, first + 2))
+    with pytest.raises(PySparkException):
+        export.replace(failing(spark.range(3)))
+    assert rows_of(spark.read.parquet(export.path, recursiveFileLookup=True)) == [(10,), (11,)]
+    assert sorted(pq.read_table(export.path)["id"].to_pylist()) == [10, 11]
+    with pytest.raises(FileExistsError):
+        Export(spark, tmp_path).replace(spark.range(1))
+
+
+def test_only_what_the_newest_versions_dont_need_is_expired(spark, warehouse):
+    table = warehouse.control.table("nested/numbers")
+    table.replace(spark.range(1))
+    (first,) = table.live_folders()
+    for write in (table.replace, table.append, table.append, *[warehouse.export("numbers").replace] * 2):
+        write(spark.range(1))
+    superseded, *of_table = sorted(warehouse.expired(keep=2), reverse=True)
+    assert "/exports/_superseded/numbers-" in superseded
+    assert of_table == [first, *(f"{table.path}/_versions/000000000{number}.json" for number in (2, 1))]
+
+
 def test_scratch_data_lies_in_the_shared_folder_and_is_cleared_after_use(spark):
     with storage.temporary_folder(spark, "test") as folder:
         spark.range(1).write.parquet(folder)

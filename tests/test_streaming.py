@@ -2,6 +2,7 @@
 
 import json
 import random
+import shutil
 from collections import Counter
 from datetime import date, timedelta
 from functools import partial
@@ -13,7 +14,9 @@ from pyspark.errors import StreamingQueryException
 from auditmarts.definitions import sql_definition, with_dependencies
 from auditmarts.plans.organisation import auditing_to_division
 from auditmarts.settings import REPORTING_DAY
+from auditmarts.sources.inputs import literal_rows
 from auditmarts.sources.published import Draft
+from auditmarts.sources.warehouse import Warehouse
 from auditmarts.streaming import freshness, landing, status
 from auditmarts.streaming.runner import read_stream
 from tests.support import arrow_table, assert_matches_sql, in_order, read_records, records, rows_of
@@ -145,3 +148,20 @@ def test_only_the_newest_finished_snapshot_is_published(deliver, warehouse):
     assert land(("T3/complete", None)) == [("T3", 2)]
     assert land(("T4/complete", None)) == []
     assert warehouse.staging["extract_inbox"].count() == 0
+
+
+def test_a_change_that_comes_before_its_audit_is_counted_once_the_bridge_has_it(spark, deliver, warehouse):
+    bridge, monday = warehouse.dimension.table("auditing_to_division"), date(2024, 1, 1)
+    change = records("id, auditing_id, to_status, change_date", (1, 7, "Draft", monday))
+    for known, expected in (([], []), *[([(7, "CORP")], [("CORP", monday, "Draft", 1)])] * 2):
+        bridge.replace(literal_rows(spark, known, "auditing_id bigint, division string"))
+        deliver(status.count_division_transitions, "wal_state_log", change)
+        assert rows_of(warehouse.mart["division_transitions"]) == expected
+
+
+def test_a_fresh_checkpoint_on_old_tables_is_an_error(spark, deliver, warehouse, tmp_path):
+    deliver(landing.ingest_feed, "staged_records", records("file_path, record_no, content", ("feed.csv", 1, ",,,,")))
+    shutil.copytree(warehouse.root, tmp_path / "copy", ignore=shutil.ignore_patterns("checkpoints"))
+    staged = read_stream(spark, tmp_path / "landing", "staged_records")
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        landing.ingest_feed(staged, Warehouse(spark, tmp_path / "copy")).awaitTermination()
