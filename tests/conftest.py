@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from auditmarts.session import build_session
+from auditmarts.sources.inputs import LATER
 from auditmarts.sources.warehouse import Warehouse
 from tests.awkward_data import awkward_tables
 from tests.support import read_records, write_tables
@@ -49,6 +50,9 @@ def replica_catalog(small_dir) -> list[dict]:
 def awkward_dir(tmp_path_factory, replica_catalog) -> str:
     tables = awkward_tables(seed=1)
     tables["catalog_columns"] += replica_catalog
+    for name, changed in awkward_tables(seed=2).items():
+        third = len(changed) // 3
+        tables[name + LATER] = changed[2:third] + tables[name][third:]
     return write_tables(tmp_path_factory.mktemp("awkward"), **tables)
 
 
