@@ -91,7 +91,8 @@ def _matched_spans(docs: DataFrame, window: int, sizing: Sizing) -> DataFrame:
         shared = shared_anchors(originals.sortWithinPartitions("doc_id", "variant"), window, shards, sizing.hot_uses)
         suspects = originals.join(shared, "doc_id").sortWithinPartitions("doc_id", "variant")
         pieces = suspects.mapInArrow(partial(_deal_pieces, window, shards), f"{_SPANS}, piece binary, shard int")
-        in_order = pieces.repartitionById(shards, "shard").sortWithinPartitions("doc_id")
+        # Writing the pieces releases all shuffles so far, which would otherwise share the disk with the next.
+        in_order = work.table(pieces).repartitionById(shards, "shard").sortWithinPartitions("doc_id")
         spans = in_order.mapInArrow(partial(_search_shard, window, sizing.batch_pieces), _SPANS)
         whole = census.where("is_copy").select("doc_id", "variant", F.lit(0).alias("start"), "end")
         by_text = spans.unionByName(whole).repartition("doc_id").groupBy("doc_id", "variant")
