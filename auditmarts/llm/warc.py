@@ -20,7 +20,9 @@ _REGISTERED = "auditmarts.warc.registered"
 
 
 def register_source(spark: SparkSession) -> SparkSession:
-    """Make ``format("warc")`` available in the session."""
+    """Make ``format("warc")`` available in the session, for the calling thread."""
+    # Spark looks Python data sources up in the thread's active session, which a new thread lacks.
+    getattr(spark._jvm, "org.apache.spark.sql.SparkSession").setActiveSession(spark._jsparkSession)
     if prepare(spark).conf.get(_REGISTERED, None) is None:
         spark.dataSource.register(WarcDataSource)
         spark.conf.set(_REGISTERED, True)

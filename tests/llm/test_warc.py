@@ -2,6 +2,7 @@
 
 import gzip
 import random
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pytest
@@ -103,4 +104,6 @@ def test_odd_pages_are_archived_and_filters_give_the_same_as_sparks(spark, tmp_p
 def test_the_query_matches_its_sql(spark, small_dir, tmp_path, copies):
     pages = [*read_table(small_dir, "pages"), {"html": None}, {"html": ""}] * copies
     write_like(tmp_path, small_dir, "pages", [page | {"page_id": number} for number, page in enumerate(pages)])
-    assert_matches_sql(archived_pages(spark, str(tmp_path)), sql_definition("archived_pages"), str(tmp_path))
+    with ThreadPoolExecutor() as another_thread:
+        result = another_thread.submit(archived_pages, spark, str(tmp_path)).result()
+    assert_matches_sql(result, sql_definition("archived_pages"), str(tmp_path))
