@@ -22,6 +22,7 @@ TERM = np.dtype("<i4")
 
 _CHUNK_BLOCKS = 2048
 _STOP_WORD_SHARE, _STOP_WORD_PASSAGES = 0.03, 20
+_MAX_IGNORED_SHARE = 0.8
 _OVERSAMPLING = 16
 _TASKS_PER_CORE = 2
 
@@ -111,9 +112,14 @@ def fit_idf(corpus: DataFrame, queries: Passages, terms: int) -> np.ndarray:
     """Each term's inverse frequency among all passages of ``corpus`` and ``queries``; 0 for a stop word.
 
     A stop word must be frequent on both sides, so that a query which the corpus quotes very often keeps its words.
+    So does a query that has hardly any others.
     """
     sides = queries.frequencies(terms), merge_arrays(_rows(corpus), partial(_frequencies, terms), np.zeros(terms, int))
-    ignored = np.logical_and(*(side > max(_STOP_WORD_SHARE * side[0], _STOP_WORD_PASSAGES) for side in sides))
+    common = np.logical_and(*(side > max(_STOP_WORD_SHARE * side[0], _STOP_WORD_PASSAGES) for side in sides))
+    ignored = common.copy()
+    for words in map(queries.terms, range(len(queries.lengths))):
+        if common[words].sum() > _MAX_IGNORED_SHARE * len(words):
+            ignored[words] = False
     ignored[0], frequencies = True, sum(sides)
     return np.where(ignored, 0, np.log((frequencies[0] + 1) / np.maximum(frequencies, 1)))
 
