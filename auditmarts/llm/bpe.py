@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
@@ -56,7 +57,7 @@ class ByteBpe:
     def _token_lengths(self) -> np.ndarray:
         return np.diff(flat_bytes(self._token_bytes)[1])
 
-    def encode(self, texts: pa.Array, offsets: bool) -> pa.Array:
+    def encode(self, texts: pa.Array, offsets: bool, verify: bool = False) -> pa.Array:
         """Encode a batch, passing each distinct word to the library only once."""
         content, bounds = flat_bytes(texts)
         cuts = _segment_bounds(content, bounds)
@@ -66,7 +67,10 @@ class ByteBpe:
         fields = {"token_ids": ids}
         if offsets:
             fields["token_starts"], fields["token_ends"] = self._offsets(ids.to_numpy(), token_bounds, content, bounds)
-        return struct_column(**{name: list_column(values, token_bounds) for name, values in fields.items()})
+        columns = {name: list_column(values, token_bounds) for name, values in fields.items()}
+        if verify:
+            columns["round_trip"] = pc.equal(self.decode(columns["token_ids"]), binary_column(content, bounds))
+        return struct_column(**columns)
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         values, token_bounds = flat_values(id_lists)
@@ -114,16 +118,18 @@ def load_vocabulary(path: str | None = None) -> ByteBpe:
     return ByteBpe({base64.b64decode(token): int(rank) for token, rank in lines})
 
 
-def encode_texts(docs: DataFrame, vocabulary: ByteBpe, offsets: bool = True) -> DataFrame:
+def encode_texts(docs: DataFrame, vocabulary: ByteBpe, offsets: bool = True, verify: bool = False) -> DataFrame:
     """Add the ``token_ids`` of each whole ``text`` and, with ``offsets``, ``token_starts`` and ``token_ends``.
 
     Offsets count code points; tokens that split a character between them each cover all of it. There are no special
     tokens. A null text has no tokens, like an empty one, and bytes that aren't UTF-8 are read as U+FFFD.
+    With ``verify``, the same pass decodes the ids and says in ``round_trip`` whether that gives the text again.
     Each row is encoded on its own. Columns with these names are replaced, and all others pass through.
     """
     shared = prepare(docs.sparkSession).sparkContext.broadcast(vocabulary)
     result_type = "token_ids array<int>" + ", token_starts array<int>, token_ends array<int>" * offsets
-    encode = batch_function(lambda texts: shared.value.encode(texts, offsets), result_type)
+    result_type += ", round_trip boolean" * verify
+    encode = batch_function(lambda texts: shared.value.encode(texts, offsets, verify), result_type)
     return with_fields(docs, encode(valid_text(F.col("text"))))
 
 
