@@ -7,7 +7,7 @@ that they were given. An empty table stays empty; each stage says what it does w
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditmarts.llm.bpe import decode_tokens, encode_texts, load_vocabulary
+from auditmarts.llm.bpe import encode_texts, load_vocabulary
 from auditmarts.llm.decontamination import drop_contaminated
 from auditmarts.llm.jaccard import Similarity, drop_near_duplicates
 from auditmarts.llm.language import fit_language_model, keep_identified
@@ -48,16 +48,9 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, and whether they decode to its text again. A null text has no tokens."""
-    vocabulary = load_vocabulary()
-    encoded = encode_texts(docs.select("doc_id", "lang", "source", "text"), vocabulary, offsets=False)
-    return decode_tokens(encoded, vocabulary).select(
-        "doc_id",
-        "lang",
-        "source",
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        (F.col("decoded_text") == F.coalesce("text", F.lit(""))).alias("round_trip"),
-    )
+    rows = docs.select("doc_id", "lang", "source", "text")
+    encoded = encode_texts(rows, load_vocabulary(), offsets=False, verify=True)
+    return encoded.drop("text").withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
 STAGES = [
