@@ -57,11 +57,12 @@ def test_a_failed_check_skips_all_later_dimensions(spark, inputs, warehouse):
 
 
 def test_the_timing_mart_is_not_replaced_when_entity_keys_repeat(spark, inputs, warehouse):
-    assert rows_of(marts.status_timing_refresh(spark, inputs(), warehouse.root)) == [("Draft", 1, 3, 3.0, 3, True)]
+    published = marts.status_timing_refresh(spark, inputs(), warehouse.root)
+    assert rows_of(published) == [("Draft", 1, 3, 3.0, 3, True, 0, True)]
     later_change = records("id, auditing_id, to_status, change_date", (3, 1, "Closed", date(2024, 1, 6)))
     inconsistent = inputs(audit_universe=SECOND_UNIT, wal_state_log=later_change)
     summary = marts.status_timing_refresh(spark, inconsistent, warehouse.root)
-    assert rows_of(summary) == [("Draft", 1, 3, 3.0, 3, False), ("Final", 1, 2, 2.0, 2, False)]
+    assert rows_of(summary) == [("Draft", 1, 3, 3.0, 3, False, 0, True), ("Final", 1, 2, 2.0, 2, False, 0, True)]
     assert list(versions(warehouse.mart).values()) == [1] * 4
     assert warehouse.mart["status_timing_fact"].count() == 2
 
