@@ -2,6 +2,7 @@
 
 import base64
 import os
+from collections.abc import Callable
 from functools import cache, cached_property
 from pathlib import Path
 
@@ -18,7 +19,7 @@ from auditmarts.llm.words import between
 
 DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
 
-_SEGMENTS_PER_CALL = 2048
+_SEGMENTS_PER_CALL = 256
 _UNKNOWN_TOKEN = "\N{REPLACEMENT CHARACTER}".encode()
 
 
@@ -28,6 +29,34 @@ def byte_alphabet() -> list[str]:
     return [chr(0x100 + hidden.index(byte) if byte in hidden else byte) for byte in range(256)]
 
 
+class SegmentMemo:
+    """The token ids of earlier segments, in at most ``max_bytes``. It never affects a result.
+
+    The last batch's segments have room first, then those that were met earliest, which tend to be the most common.
+    """
+
+    def __init__(self, max_bytes: int = 16 << 20):
+        self.max_bytes = max_bytes
+        self.segments, self.ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+
+    def recall(self, segments: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of each of the distinct ``segments``; ``encode`` gets only those that aren't remembered."""
+        places = pc.index_in(self.segments, segments).fill_null(-1).to_numpy()
+        used, sources = places >= 0, np.full(len(segments), -1)
+        sources[places[used]] = np.flatnonzero(used)
+        new = np.flatnonzero(sources < 0)
+        sources[new] = len(self.segments) + np.arange(len(new))
+        fresh = segments.take(new)
+        known, ids = pa.concat_arrays([self.segments, fresh]), pa.concat_arrays([self.ids, encode(fresh)])
+        by_priority = np.concatenate([sources, np.flatnonzero(~used)])
+        # An entry holds its text, its ids and two offsets.
+        sizes = pc.binary_length(known).to_numpy() + 4 * (ids.value_lengths().to_numpy() + 2)
+        kept = np.zeros(len(known), bool)
+        kept[by_priority[np.cumsum(sizes[by_priority]) <= self.max_bytes]] = True
+        self.segments, self.ids = known.filter(kept), ids.filter(kept)
+        return ids.take(sources)
+
+
 class ByteBpe:
     """A byte-level vocabulary. Texts are split by the usual pattern, which the library has built in:
 
@@ -57,19 +86,30 @@ class ByteBpe:
     def _token_lengths(self) -> np.ndarray:
         return np.diff(flat_bytes(self._token_bytes)[1])
 
-    def encode(self, texts: pa.Array, offsets: bool, verify: bool = False) -> pa.Array:
-        """Encode a batch, passing each distinct word to the library only once."""
+    def encode(
+        self,
+        texts: pa.Array,
+        offsets: bool,
+        verify: bool = False,
+        decode: bool = False,
+        memo: SegmentMemo | None = None,
+    ) -> pa.Array:
+        """Encode a batch. The library gets each distinct word once, and none that ``memo`` remembers."""
         content, bounds = flat_bytes(texts)
         cuts = _segment_bounds(content, bounds)
         segments = binary_column(content, cuts).view(pa.string()).dictionary_encode()
-        ids, segment_bounds = flat_values(self._encode_segments(segments.dictionary).take(segments.indices))
+        encoded = (memo or SegmentMemo(0)).recall(segments.dictionary, self._encode_segments)
+        ids, segment_bounds = flat_values(encoded.take(segments.indices))
         token_bounds = segment_bounds[np.searchsorted(cuts, bounds)]
         fields = {"token_ids": ids}
         if offsets:
             fields["token_starts"], fields["token_ends"] = self._offsets(ids.to_numpy(), token_bounds, content, bounds)
         columns = {name: list_column(values, token_bounds) for name, values in fields.items()}
+        decoded = self.decode(columns["token_ids"]) if verify or decode else None
         if verify:
-            columns["round_trip"] = pc.equal(self.decode(columns["token_ids"]), binary_column(content, bounds))
+            columns["round_trip"] = pc.equal(decoded, binary_column(content, bounds))
+        if decode:
+            columns["decoded_bytes"] = decoded
         return struct_column(**columns)
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
@@ -100,12 +140,19 @@ class ByteBpe:
 
 
 def _segment_bounds(content: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Cut before each space that touches a visible ASCII character, where the split pattern always cuts too."""
-    visible = between(content, "!", "~")
+    """Cut only where the split pattern always cuts too.
+
+    That is before a space that touches something other than white space, and where an ASCII letter is followed by
+    an ASCII character of another kind.
+    """
+    visible, letter = between(content, "!", "~"), between(content | 0x20, "a", "z")
+    # In UTF-8, all white space beyond ASCII starts with C2, E1, E2 or E3.
+    starts_visible = visible | (content > 0xC2) & ~between(content, "\xe1", "\xe3")
     follows, precedes, cuts = np.zeros((3, len(content) + 1), bool)
-    follows[1:], precedes[:-1] = visible, visible
+    follows[1:], precedes[:-1] = visible, starts_visible
     precedes[bounds] = False
     cuts[:-1] = (content == ord(" ")) & (follows[:-1] | precedes[1:])
+    cuts[1:-1] |= letter[:-1] & ~letter[1:] & (content[1:] < 0x80)
     cuts[bounds] = True
     return np.flatnonzero(cuts)
 
@@ -118,18 +165,22 @@ def load_vocabulary(path: str | None = None) -> ByteBpe:
     return ByteBpe({base64.b64decode(token): int(rank) for token, rank in lines})
 
 
-def encode_texts(docs: DataFrame, vocabulary: ByteBpe, offsets: bool = True, verify: bool = False) -> DataFrame:
+def encode_texts(
+    docs: DataFrame, vocabulary: ByteBpe, offsets: bool = True, verify: bool = False, decode: bool = False
+) -> DataFrame:
     """Add the ``token_ids`` of each whole ``text`` and, with ``offsets``, ``token_starts`` and ``token_ends``.
 
     Offsets count code points; tokens that split a character between them each cover all of it. There are no special
     tokens. A null text has no tokens, like an empty one, and bytes that aren't UTF-8 are read as U+FFFD.
-    With ``verify``, the same pass decodes the ids and says in ``round_trip`` whether that gives the text again.
+    The same pass can decode the ids again: ``decode`` adds the ``decoded_bytes``, and ``verify`` says in
+    ``round_trip`` whether they are the text.
     Each row is encoded on its own. Columns with these names are replaced, and all others pass through.
     """
-    shared = prepare(docs.sparkSession).sparkContext.broadcast(vocabulary)
+    # The memo is sent empty. Each Python worker fills its own copy and keeps it from task to task.
+    shared, memo = map(prepare(docs.sparkSession).sparkContext.broadcast, (vocabulary, SegmentMemo()))
     result_type = "token_ids array<int>" + ", token_starts array<int>, token_ends array<int>" * offsets
-    result_type += ", round_trip boolean" * verify
-    encode = batch_function(lambda texts: shared.value.encode(texts, offsets, verify), result_type)
+    result_type += ", round_trip boolean" * verify + ", decoded_bytes binary" * decode
+    encode = batch_function(lambda texts: shared.value.encode(texts, offsets, verify, decode, memo.value), result_type)
     return with_fields(docs, encode(valid_text(F.col("text"))))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditmarts.llm.bpe import decode_tokens, encode_texts, load_vocabulary
+from auditmarts.llm.bpe import encode_texts, load_vocabulary
 from auditmarts.llm.decontamination import flag_contamination
 from auditmarts.llm.jaccard import Similarity, similarity_classes
 from auditmarts.llm.language import fit_language_model, identify_languages
@@ -76,7 +76,7 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and digest its token ids and the decoded bytes."""
     docs, vocabulary = corpus_table(spark, data_dir, "documents").select("doc_id", "text"), load_vocabulary()
-    return decode_tokens(encode_texts(docs, vocabulary, offsets=False).drop("text"), vocabulary).select(
+    return encode_texts(docs, vocabulary, offsets=False, decode=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

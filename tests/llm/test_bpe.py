@@ -1,6 +1,8 @@
 import base64
 import hashlib
 import os
+import sys
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -10,7 +12,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers.pre_tokenizers import ByteLevel
 
-from auditmarts.llm.bpe import DEFAULT_RANKS, ByteBpe, byte_alphabet, decode_tokens, encode_texts, load_vocabulary
+from auditmarts.llm.bpe import (
+    DEFAULT_RANKS,
+    ByteBpe,
+    SegmentMemo,
+    byte_alphabet,
+    decode_tokens,
+    encode_texts,
+    load_vocabulary,
+)
 from auditmarts.llm.queries import token_digests
 from auditmarts.sources.inputs import literal_rows
 from tests.llm.corpora import documents, prose, read_table
@@ -39,6 +49,37 @@ def test_ids_offsets_and_round_trip_of_any_text(other_library, texts):
     assert vocabulary.decode(encoded.field("token_ids")).to_pylist() == [text.encode() for text in texts]
 
 
+def test_no_cut_between_words_changes_the_ids(other_library):
+    blanks = [chr(point) for point in range(sys.maxunicode) if chr(point).isspace()] + ["\u180e", "\u200b", "\ufeff"]
+    texts = ["".join(parts) for parts in product([" ", "\n", "\xa0", "'", "s", "Z", "ж", "7", "[", "@"], repeat=5)]
+    texts += [f"ж {first}{second} {first} ж" for first, second in product(blanks, repeat=2)]
+    encoded = load_vocabulary().encode(pa.array(texts), offsets=False)
+    assert encoded.field("token_ids").to_pylist() == [other_library.encode_ordinary(text) for text in texts]
+
+
+@pytest.mark.parametrize("max_bytes", [0, 2000, 1 << 20])
+def test_a_memo_of_any_size_changes_no_ids_and_keeps_its_bound(other_library, max_bytes):
+    memo = SegmentMemo(max_bytes)
+    for texts in [[prose(seed % 4, 300, "cc"), prose(seed, 20)] for seed in range(9)] + [[""], [], ["é" * 5000]]:
+        encoded = load_vocabulary().encode(pa.array(texts, pa.string()), offsets=False, memo=memo)
+        assert encoded.field("token_ids").to_pylist() == [other_library.encode_ordinary(text) for text in texts]
+        held = zip(memo.segments.to_pylist(), memo.ids.to_pylist(), strict=True)
+        assert sum(len(segment.encode()) + 4 * len(ids) for segment, ids in held) <= max_bytes
+
+
+def test_a_full_memo_prefers_the_segments_of_the_last_batch():
+    asked = []
+
+    def encode(segments: pa.Array) -> pa.Array:
+        asked.append("".join(segments.to_pylist()))
+        return pa.array([[ord(segment)] for segment in segments.to_pylist()], pa.list_(pa.int32()))
+
+    room_for_two = SegmentMemo(26)
+    for batch in ("ab", "ca", "ac", "b"):
+        assert room_for_two.recall(pa.array(list(batch)), encode).to_pylist() == [[ord(letter)] for letter in batch]
+    assert asked == ["ab", "c", "", "b"]
+
+
 def test_the_alphabet_is_the_librarys():
     assert sorted(byte_alphabet()) == sorted(ByteLevel.alphabet())
     with pytest.raises(ValueError, match="256 bytes"):
