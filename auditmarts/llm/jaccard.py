@@ -63,7 +63,9 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity(), r
         sets = sketches.where("size > 0").groupBy("fingerprint", "size").agg(
             F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("sample").alias("sample")
         )
-        candidates = work.table(_whole_sets(texts, _without_loners(sets, similarity), similarity))
+        # Writing these few rows releases the shuffles of the samples before the texts are shuffled.
+        suspects = work.table(_without_loners(sets, similarity).select("doc_id", "copies", "fingerprint"))
+        candidates = work.table(_whole_sets(texts, suspects, similarity))
         profiles = work.table(_profiles(candidates, similarity))
         points = profiles.groupBy("profile", "size").agg(
             F.min("doc_id").alias("id"), F.sum("copies").alias("weight"), F.first("tokens").alias("tokens")
@@ -143,7 +145,8 @@ def _without_loners(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _whole_sets(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    wanted = sets.select("doc_id", "copies", F.col("fingerprint").alias("wanted"))
+    # The sets grow with the corpus, but are small beside the texts of their partition, which thus needn't be sorted.
+    wanted = sets.withColumnRenamed("fingerprint", "wanted").hint("shuffle_hash")
     shingled = _shingled(texts.join(wanted, "doc_id"), similarity)
     return shingled.where("fingerprint = wanted").drop("wanted").dropDuplicates(["doc_id"])
 
