@@ -66,10 +66,10 @@ def link_audits_to_divisions(sources: Tables) -> DataFrame:
     Every audit appears. Its links that lead to no active path, or the lack of any link, give one row
     with a null path.
     """
-    audits = sources["auditing"].select(F.col("id").alias("auditing_id"))
-    links = with_children(audits, sources["contains_pu"].distinct(), "auditing_id")
+    audits, links = sources["auditing"].select(F.col("id").alias("auditing_id")), sources["contains_pu"]
     resolved = lookup(links, unit_paths(sources["audit_universe"]), "planning_unit_id")
-    bridge = resolved.select("auditing_id", "cc_sort_order").distinct()
+    covered = resolved.select("auditing_id", "cc_sort_order").distinct()
+    bridge = with_children(audits, covered, "auditing_id", keys_in=links)
     return bridge.withColumn("division", classify_division(F.col("cc_sort_order")))
 
 
