@@ -18,24 +18,20 @@ SKETCH_PRECISION = 14
 def exact_profile(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """``row_count``, ``null_count`` and ``distinct_count`` per table and column, empty tables included.
 
-    Cells are counted by value before the shuffle, so a column with few values sends few rows.
+    Each table has a shuffle of its own, before which cells are counted by value, so a column with few values sends
+    few rows.
     """
     names = [(table, column) for table, rows in tables.items() for column in rows.columns]
     numbers = {name: number for number, name in enumerate(names)}
-    cells = literal_rows(spark, [], "column_no int, whole bigint, text string")
+    values = literal_rows(spark, [], "column_no int, whole bigint, text string, count bigint")
     for table, rows in tables.items():
         row_cells = F.array([_cell(numbers[table, field.name], field) for field in rows.schema])
-        cells = cells.union(rows.select(F.inline(row_cells)))
+        values = values.union(rows.select(F.inline(row_cells)).groupBy("column_no", "whole", "text").count())
     missing = F.col("whole").isNull() & F.col("text").isNull()
-    totals = (
-        cells.groupBy("column_no", "whole", "text")
-        .count()
-        .groupBy("column_no")
-        .agg(
-            F.sum("count").alias("row_count"),
-            F.sum(F.when(missing, F.col("count"))).alias("null_count"),
-            F.count_if(~missing).alias("distinct_count"),
-        )
+    totals = values.groupBy("column_no").agg(
+        F.sum("count").alias("row_count"),
+        F.sum(F.when(missing, F.col("count"))).alias("null_count"),
+        F.count_if(~missing).alias("distinct_count"),
     )
     listed = [(number, *name) for name, number in numbers.items()]
     columns = literal_rows(spark, listed, "column_no int, table_name string, column_name string")
