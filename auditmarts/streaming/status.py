@@ -13,6 +13,7 @@ from auditmarts.operators.joins import lookup
 from auditmarts.plans.organisation import audit_divisions
 from auditmarts.plans.timing import CHANGE_ORDER, dated_changes
 from auditmarts.sources.keyed import KeyedTable
+from auditmarts.sources.storage import materialize
 from auditmarts.sources.warehouse import Warehouse
 from auditmarts.streaming import runner
 
@@ -54,15 +55,14 @@ def count_division_transitions(
     transitions = dated_changes(log).select("auditing_id", "from_status", *CHANGE_ORDER).dropDuplicates()
     table = warehouse.mart.table("division_transitions").create(WEEKLY_TRANSITIONS)
     ledger = warehouse.control.table("transition_ledger").create(TRANSITION_LEDGER)
+    given = None if bridge is None else materialize(audit_divisions(bridge), "divisions")
 
     def assign(batch: DataFrame) -> DataFrame:
         waiting = ledger.read().where(F.col("division").isNull()).drop("division")
         arrived = batch.select("auditing_id", week_start(F.col("change_date")), "to_status", F.lit(1))
         by_audit = waiting.union(arrived).groupBy("auditing_id", "week_start", "to_status")
         counted = by_audit.agg(F.sum("transitions").alias("transitions"))
-        links = warehouse.dimension["auditing_to_division"] if bridge is None else bridge
-        divisions = audit_divisions(lookup(links, counted.select("auditing_id").distinct(), "auditing_id", "left_semi"))
-        return lookup(counted, divisions, "auditing_id")
+        return lookup(counted, published_divisions(warehouse) if given is None else given, "auditing_id")
 
     def add(batch: DataFrame, batch_id: runner.BatchId) -> None:
         if runner.is_new_batch(ledger, batch_id):
@@ -77,6 +77,15 @@ def count_division_transitions(
     return runner.start("division_transitions", transitions, "append", add, warehouse, interval)
 
 
+def published_divisions(warehouse: Warehouse) -> DataFrame:
+    """Each audit's divisions, which are worked out once for every version of the published bridge."""
+    bridge, reduced = warehouse.dimension.table("auditing_to_division"), warehouse.control.table("audit_divisions")
+    note = {"bridge_version": bridge.version().number}
+    if reduced.version().notes != note:
+        reduced.replace(audit_divisions(bridge.read()), note)
+    return reduced.read()
+
+
 def track_status_durations(log: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Keep the mart table ``status_durations`` at each audit's closed intervals and days per status.
 

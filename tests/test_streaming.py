@@ -159,6 +159,15 @@ def test_a_change_that_comes_before_its_audit_is_counted_once_the_bridge_has_it(
         assert rows_of(warehouse.mart["division_transitions"]) == expected
 
 
+def test_the_bridge_is_reduced_once_per_version(spark, warehouse):
+    bridge = warehouse.dimension.table("auditing_to_division")
+    for version, division in enumerate(["CORP", "GFPS"], start=1):
+        bridge.replace(literal_rows(spark, [(7, division)] * 2, "auditing_id bigint, division string"))
+        for _ in range(2):
+            assert rows_of(status.published_divisions(warehouse)) == [(7, division)]
+        assert warehouse.control.table("audit_divisions").version().number == version
+
+
 def test_a_fresh_checkpoint_on_old_tables_is_an_error(spark, deliver, warehouse, tmp_path):
     deliver(landing.ingest_feed, "staged_records", records("file_path, record_no, content", ("feed.csv", 1, ",,,,")))
     shutil.copytree(warehouse.root, tmp_path / "copy", ignore=shutil.ignore_patterns("checkpoints"))
