@@ -9,7 +9,7 @@ from auditmarts.functions.dates import parse_date_text
 from auditmarts.functions.flags import is_set
 from auditmarts.functions.paths import classify_division
 from auditmarts.operators.joins import lookup
-from auditmarts.plans.organisation import link_audits_to_divisions, trace_entities
+from auditmarts.plans.organisation import divisions_of_audits, trace_entities
 from auditmarts.settings import REPORTING_DAY
 from auditmarts.sources.inputs import InputFolder, Tables
 
@@ -112,4 +112,4 @@ def audit_coverage(spark: SparkSession, data_dir: str, day: date = REPORTING_DAY
 def findings_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard totals of findings by division, severity and year, with all subtotals."""
     sources = InputFolder(spark, data_dir)
-    return cube_findings(sources["issue"], link_audits_to_divisions(sources))
+    return cube_findings(sources["issue"], divisions_of_audits(sources))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from auditmarts.functions.flags import is_set
 from auditmarts.operators.joins import lookup, union_all
-from auditmarts.plans.organisation import active_paths, audit_divisions, link_audits_to_divisions
+from auditmarts.plans.organisation import active_paths, divisions_of_audits
 from auditmarts.plans.security import EVERYTHING, pair_by_scope, scopes_of_path, user_scopes
 from auditmarts.sources.inputs import InputFolder, LaterState, Tables
 
@@ -72,8 +72,7 @@ def _standing(own: Tables, other: Tables, name: str) -> DataFrame:
     is_closed = is_set(F.col("closed"))
     fates = other["issue"].select("id", F.when(is_closed, "closed").otherwise("open").alias(name))
     findings = own["issue"].where(~is_closed).select("id", "auditing_id").join(fates, "id", "left")
-    divisions = audit_divisions(link_audits_to_divisions(own))
-    return lookup(findings.fillna("absent", name), divisions, "auditing_id", "inner").drop("auditing_id")
+    return lookup(findings.fillna("absent", name), divisions_of_audits(own), "auditing_id", "inner").drop("auditing_id")
 
 
 def security_map_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditmarts.functions.flags import is_set
-from auditmarts.functions.paths import business_unit_path, classify_division
+from auditmarts.functions.paths import NO_DIVISION, business_unit_path, classify_division
 from auditmarts.operators.hierarchy import resolve_chains, tree_flat
 from auditmarts.operators.joins import lookup, with_children
 from auditmarts.sources.inputs import InputFolder, Tables
@@ -78,6 +78,19 @@ def audit_divisions(bridge: DataFrame) -> DataFrame:
     return bridge.select("auditing_id", "division").distinct()
 
 
+def divisions_of_audits(sources: Tables) -> DataFrame:
+    """The rows of ``audit_divisions``, for reports that need no paths and so no bridge.
+
+    An audit has only a dozen divisions at most, however many units it covers. Its links are therefore reduced
+    before they are shuffled by audit, and both they and the audits are read once.
+    """
+    resolved = lookup(sources["contains_pu"], unit_paths(sources["audit_universe"]), "planning_unit_id")
+    labels = F.collect_set(classify_division(F.col("cc_sort_order"))).alias("divisions")
+    audits = sources["auditing"].select(F.col("id").alias("auditing_id"))
+    covered = audits.join(resolved.groupBy("auditing_id").agg(labels), "auditing_id", "left")
+    return covered.select("auditing_id", F.explode(F.coalesce("divisions", F.lit([NO_DIVISION]))).alias("division"))
+
+
 def assign_business_units(master_list: DataFrame) -> DataFrame:
     """Each entity's division, and the business unit whose path is the start of the entity's."""
     path = F.col("cc_sort_order")

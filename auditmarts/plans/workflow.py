@@ -10,7 +10,7 @@ from auditmarts.functions.dates import hour_number
 from auditmarts.operators.joins import lookup, salted_lookup
 from auditmarts.operators.profiling import SKETCH_PRECISION
 from auditmarts.operators.sequences import as_of_join, heavy_keys, with_neighbours
-from auditmarts.plans.organisation import audit_divisions, link_audits_to_divisions
+from auditmarts.plans.organisation import audit_divisions, divisions_of_audits
 from auditmarts.plans.timing import (
     audit_intervals,
     closed,
@@ -209,4 +209,4 @@ def approx_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame
 def approx_active_audits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the audits and people at work per division and month, with totals."""
     sources = InputFolder(spark, data_dir)
-    return estimate_activity(sources["wal_state_log"], link_audits_to_divisions(sources))
+    return estimate_activity(sources["wal_state_log"], divisions_of_audits(sources))

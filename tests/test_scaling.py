@@ -13,7 +13,7 @@ from auditmarts.operators.conform import conform_to_schema
 from auditmarts.operators.joins import lookup, salted_lookup, with_children
 from auditmarts.plans import landing, repeats, security, timing, workflow
 from auditmarts.plans.freshness import check_task_freshness
-from auditmarts.plans.organisation import auditing_to_division, entity_master_list
+from auditmarts.plans.organisation import audit_divisions, auditing_to_division, divisions_of_audits, entity_master_list
 from auditmarts.sources.inputs import InputFolder, literal_rows
 from tests.support import assert_matches_sql, plan_of, rows_of, table
 
@@ -100,6 +100,18 @@ def test_replication_neither_shuffles_nor_reads_what_it_drops(spark, small_dir):
     assert "attachment" not in read and "internal_note" not in read and "Exchange" not in plan
 
 
+def test_divisions_are_the_same_with_and_without_the_bridge(spark, data_dir):
+    from_bridge = audit_divisions(auditing_to_division(spark, data_dir))
+    assert rows_of(divisions_of_audits(InputFolder(spark, data_dir))) == rows_of(from_bridge)
+
+
+@pytest.mark.parametrize("name", ["findings_cube", "approx_active_audits"])
+def test_totals_by_division_read_audits_and_links_once(spark, configure, small_dir, name):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    plan = plan_of(entry_points()[name](spark, small_dir))
+    assert (plan.count("/auditing.parquet"), plan.count("/contains_pu.parquet")) == (1, 1)
+
+
 def test_the_monitor_reads_only_the_watched_tasks(spark, small_dir):
     plan = plan_of(check_task_freshness(InputFolder(spark, small_dir)["task_history"], ["A", "B"]))
     assert "PushedFilters: [In(name, [A,B])]" in plan
