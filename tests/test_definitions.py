@@ -9,13 +9,14 @@ from auditmarts.entry_points import entry_points
 from auditmarts.session import concurrently
 from tests.support import assert_matches_sql, in_order
 
-# Estimates, learned scores and the run that feeds on its own output have tests of their own.
+# Estimates, learned scores, checksums and the run that feeds on its own output have tests of their own.
 WITHOUT_SQL = {
     "approx_active_audits",
     "approx_column_profile",
     "finding_severity_model",
     "hourly_reporting_run",
     "late_action_risk",
+    "replica_reconciliation",
     "unusual_audit_histories",
 }
 
