@@ -1,8 +1,9 @@
 """Finding benchmark items in a corpus, quoted or paraphrased, by latent semantic retrieval.
 
-Every passage of every document is compared with the benchmark's passages by cosine in a latent space. Around each
-candidate, the words of the document are then checked against the whole item: by their longest common subsequence,
-which survives insertions, omissions and replaced words, and by whether the item's answer is there.
+Every passage of every document is compared with the benchmark's passages by cosine in a latent space. That space
+blurs, so an exact index of the items' words adds the candidates that it misses. Around each candidate, the words of
+the document are then checked against the whole item: by their longest common subsequence, which survives insertions,
+omissions and replaced words, and by whether the item's answer is there.
 """
 
 import math
@@ -10,6 +11,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from auditmarts.llm.arrays import binary_column, sorted_distinct
+from auditmarts.llm.clues import Clues
 from auditmarts.llm.latent import BLOCK_WORDS, TERM, Passages, fit_idf, fit_projection, project
 from auditmarts.llm.runtime import Batches, Workspace
 from auditmarts.llm.words import plain_words
@@ -48,6 +51,8 @@ class Criteria:
     ``min_overlap`` of the item's words occurs in order, or ``min_overlap_with_answer`` along with the answer, or
     ``min_run`` words in a row. An item without an answer has its last ``closing_words`` as one. Items with fewer
     than ``min_words`` occur by chance, and are no evidence.
+
+    A passage with ``min_run`` words of an item in a row around it is a candidate whatever its cosine and strength.
     """
 
     rank: int = 128
@@ -106,6 +111,7 @@ class _Targets:
     """One part of the benchmark, ready to be sought.
 
     Each of its passages has a latent direction and length, terms with their shares of its weight, and a source item.
+    An item is checked against a passage and as many words on either side as ``reaches`` says.
     """
 
     criteria: Criteria
@@ -118,6 +124,8 @@ class _Targets:
     item_ids: list[int]
     items: Passages
     answers: Passages
+    reaches: np.ndarray
+    clues: list[Clues]
 
 
 def _search_part(texts: DataFrame, part: pa.Table, criteria: Criteria) -> DataFrame:
@@ -140,10 +148,17 @@ def _search_part(texts: DataFrame, part: pa.Table, criteria: Criteria) -> DataFr
         terms = items.words(sought)
         shares = idf[terms] ** 2 / (idf[terms] ** 2).sum(axis=1, keepdims=True)
         passages = vectors[sought] / lengths[sought, None], lengths[sought], terms, shares, sources[sought]
-        targets = _Targets(criteria, projection, *passages, part["item_id"].to_pylist(), items, answers)
+        reaches, clues = items.lengths + answers.lengths, _clues(items, criteria)
+        targets = _Targets(criteria, projection, *passages, part["item_id"].to_pylist(), items, answers, reaches, clues)
         return work.result(corpus.mapInArrow(partial(_search_batches, share(targets)), from_arrow_schema(_LEAKS)))
 
 
+def _clues(items: Passages, criteria: Criteria) -> list[Clues]:
+    """Every stretch of an item that is a leak on its own."""
+    lengths = items.lengths * (items.lengths >= criteria.min_words)
+    return [Clues.of([items.terms(item)[:length] for item, length in enumerate(lengths)], criteria.min_run)]
+
+
 def _number_terms(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words, bounds = plain_words(texts)
     return (pc.index_in(words, vocabulary).fill_null(-1).to_numpy() + 1).astype(TERM), bounds
@@ -160,12 +175,14 @@ def _search_batches(shared: Broadcast, batches: Batches) -> Batches:
     targets = shared.value
     for batch in batches:
         passages, doc_ids, leaks = Passages.of_column(batch["terms"]), batch["doc_id"].to_pylist(), {}
-        for row, start, item, cosine in _candidates(passages, targets):
+        for row, start, item, cosine in chain(_candidates(passages, targets), _exact_candidates(passages, targets)):
             if leaks.get((row, item), {}).get("overlap") != 1:
-                reach = targets.items.lengths[item] + targets.answers.lengths[item]
+                reach = targets.reaches[item]
                 nearby = passages.terms(row)[max(start - reach, 0) : start + 2 * BLOCK_WORDS + reach]
                 evidence = _confirm(nearby.tolist(), item, targets)
                 if evidence and evidence["overlap"] > leaks.get((row, item), {}).get("overlap", 0):
+                    if cosine is None:
+                        cosine = _cosine(passages.terms(row)[max(start, 0) : start + 2 * BLOCK_WORDS], item, targets)
                     leaks[row, item] = {"doc_id": doc_ids[row], "item_id": targets.item_ids[item], "cosine": cosine}
                     leaks[row, item] |= evidence
         yield pa.RecordBatch.from_pylist(list(leaks.values()), _LEAKS)
@@ -191,6 +208,21 @@ def _candidates(passages: Passages, targets: _Targets) -> Iterator[tuple[int, in
             yield from zip(*(column.tolist() for column in found))
 
 
+def _exact_candidates(passages: Passages, targets: _Targets) -> Iterator[tuple[int, int, int, None]]:
+    """The same for each passage with enough clues to an item; the cosine is left until the passage is confirmed."""
+    for clues in targets.clues:
+        for found, items in clues.search(passages, targets.reaches):
+            for row, start, item in zip(*(column.tolist() for column in (*passages.locate(found), items))):
+                yield row, start, item, None
+
+
+def _cosine(terms: np.ndarray, item: int, targets: _Targets) -> float:
+    """The cosine of a passage with the closest passage of the item; 0 if either has no weight in the latent space."""
+    vector = targets.projection[terms].sum(axis=0)
+    first, end = np.searchsorted(targets.sources, [item, item + 1])
+    return float(max(targets.directions[first:end] @ vector, default=0) / (np.linalg.norm(vector) or 1))
+
+
 def _shared_weight(words: np.ndarray, sought: np.ndarray, targets: _Targets) -> np.ndarray:
     """How much of each sought passage's weight a row of ``words`` really has; the latent space blurs that."""
     terms = targets.terms[sought]

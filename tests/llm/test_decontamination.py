@@ -98,3 +98,17 @@ def test_the_query_flags_the_documents_that_quote_an_item_and_no_unrelated_one(s
 
     flagged = {row.doc_id for row in contaminated_documents(spark, sample_dir).where("contaminated").collect()}
     assert set() < sharing(13) <= flagged <= sharing(6)
+
+
+def test_the_shortest_quote_that_counts_is_found_at_every_offset(spark):
+    def stretches(text: str, length: int) -> list[str]:
+        words = text.split()
+        return [" ".join(words[at : at + length]) for at in range(len(words) - length + 1)]
+
+    items = [(seed, prose(seed, 30 + 2 * seed), None) for seed in range(20)]
+    quotes = [quote for _, text, _ in items for length in (12, 13) for quote in stretches(text, length)]
+    rows = [(doc_id, hidden(quote, doc_id)) for doc_id, quote in enumerate(quotes)] + [(-1, quotes[-1])]
+    owners = {quote: item_id for item_id, text, _ in items for quote in stretches(text, 13)}
+    expected = {(doc_id, owners[quote]) for doc_id, text in rows for quote in stretches(text, 13) if quote in owners}
+    found = rows_of(find_leaks(documents(spark, rows), benchmark(spark, items)), "doc_id", "item_id")
+    assert len(found) == len(expected) and set(found) == expected
