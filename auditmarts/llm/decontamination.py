@@ -40,6 +40,7 @@ _LEAKS = pa.schema(
     }
 )
 _QUERY_BLOCK = 2048
+_ANSWER_CLUE_WORDS = 5
 
 
 @dataclass(frozen=True)
@@ -52,7 +53,8 @@ class Criteria:
     ``min_run`` words in a row. An item without an answer has its last ``closing_words`` as one. Items with fewer
     than ``min_words`` occur by chance, and are no evidence.
 
-    A passage with ``min_run`` words of an item in a row around it is a candidate whatever its cosine and strength.
+    A passage with enough of an item's words around it to be confirmed is a candidate whatever its cosine and
+    strength, so the size of the benchmark has no bearing on which leaks are found.
     """
 
     rank: int = 128
@@ -148,15 +150,40 @@ def _search_part(texts: DataFrame, part: pa.Table, criteria: Criteria) -> DataFr
         terms = items.words(sought)
         shares = idf[terms] ** 2 / (idf[terms] ** 2).sum(axis=1, keepdims=True)
         passages = vectors[sought] / lengths[sought, None], lengths[sought], terms, shares, sources[sought]
-        reaches, clues = items.lengths + answers.lengths, _clues(items, criteria)
+        reaches, clues = items.lengths + answers.lengths, _clues(items, answers, idf, criteria)
         targets = _Targets(criteria, projection, *passages, part["item_id"].to_pylist(), items, answers, reaches, clues)
         return work.result(corpus.mapInArrow(partial(_search_batches, share(targets)), from_arrow_schema(_LEAKS)))
 
 
-def _clues(items: Passages, criteria: Criteria) -> list[Clues]:
-    """Every stretch of an item that is a leak on its own."""
-    lengths = items.lengths * (items.lengths >= criteria.min_words)
-    return [Clues.of([items.terms(item)[:length] for item, length in enumerate(lengths)], criteria.min_run)]
+def _clues(items: Passages, answers: Passages, idf: np.ndarray, criteria: Criteria) -> list[Clues]:
+    """What a text can't lack if it is to be confirmed: a run, the start of the answer, or some of the rarest words.
+
+    A short answer occurs too often to be a clue, so its item is sought by the words that the lower overlap takes.
+    """
+    sought = []
+    for item, length in enumerate(items.lengths.tolist()):
+        words, answer, share = items.terms(item), _answer(items, answers, item, criteria), criteria.min_overlap
+        if length < criteria.min_words:
+            words, answer = words[:0], answer[:0]
+        if len(answer) < _ANSWER_CLUE_WORDS:
+            answer, share = answer[:0], min(share, criteria.min_overlap_with_answer)
+        sought.append((words, answer[:_ANSWER_CLUE_WORDS], *_rarest_words(words, idf, share)))
+    texts, openings, rarest, needed = zip(*sought)
+    return [Clues.of(texts, criteria.min_run), Clues.of(openings, _ANSWER_CLUE_WORDS), Clues.of(rarest, 1, needed)]
+
+
+def _rarest_words(words: np.ndarray, idf: np.ndarray, share: float) -> tuple[np.ndarray, int]:
+    """The rarest of ``words``, and how many of them any text has that has ``share`` of all.
+
+    Each common word that is left out counts as present, so leaving it out saves work and loses no text.
+    """
+    least = 1 + sum(count / len(words) < share for count in range(1, len(words)))
+    granted = 2 * least // 3
+    return words[np.argsort(idf[words], kind="stable")[granted:]], least - granted
+
+
+def _answer(items: Passages, answers: Passages, item: int, criteria: Criteria) -> np.ndarray:
+    return answers.terms(item) if answers.lengths[item] else items.terms(item)[-criteria.closing_words :]
 
 
 def _number_terms(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -238,7 +265,7 @@ def _confirm(nearby: list[int], item: int, targets: _Targets) -> dict | None:
     overlap = common / len(words)
     if overlap < min(criteria.min_overlap, criteria.min_overlap_with_answer) and common < criteria.min_run:
         return None
-    answer = targets.answers.terms(item).tolist() or words[-criteria.closing_words :]
+    answer = _answer(targets.items, targets.answers, item, criteria).tolist()
     run, answered = longest_common_run(words, nearby), longest_common_run(answer, nearby) == len(answer)
     if overlap >= (criteria.min_overlap_with_answer if answered else criteria.min_overlap) or run >= criteria.min_run:
         return {"overlap": overlap, "longest_run": run, "answer_found": answered}

@@ -112,3 +112,45 @@ def test_the_shortest_quote_that_counts_is_found_at_every_offset(spark):
     expected = {(doc_id, owners[quote]) for doc_id, text in rows for quote in stretches(text, 13) if quote in owners}
     found = rows_of(find_leaks(documents(spark, rows), benchmark(spark, items)), "doc_id", "item_id")
     assert len(found) == len(expected) and set(found) == expected
+
+
+def test_every_whole_or_edited_item_of_a_large_part_is_found(spark):
+    items = [(number, prose(100_000 + number, 6 + number % 54), None) for number in range(3200)]
+    rows = [(number, hidden(text, number)) for number, text, _ in items]
+    rows += [(~number, hidden(edited(text, number, len(text.split()) // 4), number)) for number, text, _ in items]
+    found = rows_of(find_leaks(documents(spark, rows), benchmark(spark, items)), "doc_id", "item_id", "overlap")
+    whole = sum(doc_id == item_id and overlap == 1 for doc_id, item_id, overlap in found)
+    reworded = sum(doc_id == ~item_id for doc_id, item_id, _ in found)
+    assert (whole, reworded) == (len(items), len(items))
+
+
+def test_the_leaks_equal_those_from_checking_every_passage_against_every_item(spark):
+    def spelled(words: list[str]) -> str:
+        return f" {' '.join(words)} "
+
+    def best_overlap(text: list[str], item: list[str], answer: list[str]) -> float:
+        best, reach = 0, len(item) + len(answer)
+        runs = [spelled(item[at : at + 13]) for at in range(len(item) - 12)]
+        for start in range(-16, len(text), 16):
+            nearby = text[max(start - reach, 0) : start + 32 + reach]
+            overlap, line = longest_common_subsequence(item, nearby) / len(item), spelled(nearby)
+            if overlap >= (0.5 if spelled(answer or item[-5:]) in line else 0.7) or any(run in line for run in runs):
+                best = max(best, overlap)
+        return best
+
+    items = [(seed, prose(seed, 6 + 2 * seed), prose(500 + seed, (0, 1, 7)[seed % 3])) for seed in range(18)]
+    items.append((18, "ka ki ka ki ka ki ku ku", ""))
+    passages = [
+        f"{edited(text, tenths, len(text.split()) * tenths // 10)} {answer}"
+        for _, text, answer in items
+        for tenths in range(7)
+    ]
+    rows = [(doc_id, hidden(passage, doc_id, 0)) for doc_id, passage in enumerate(passages)]
+    expected = [
+        (doc_id, item_id, overlap)
+        for doc_id, text in rows
+        for item_id, item, answer in items
+        if (overlap := best_overlap(text.split(), item.split(), answer.split()))
+    ]
+    found = rows_of(find_leaks(documents(spark, rows), benchmark(spark, items)), "doc_id", "item_id", "overlap")
+    assert len(found) == len(expected) and set(found) == set(expected)
