@@ -1,40 +1,48 @@
-"""A logistic classifier of whole texts, from their make-up and from telling words that it learns."""
+"""A logistic classifier of whole texts, from their make-up and from every word of the texts that it learns from."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditmarts.llm import arrays
-from auditmarts.llm.runtime import Workspace, batch_function, valid_text
+from auditmarts.llm.runtime import batch_function, prepare, valid_text
 from auditmarts.llm.words import between, plain_words
 
-MAX_TELLING_WORDS = 128
-
 # The likelihood-ratio statistic that a word unrelated to the label exceeds once in a million.
 _MIN_STATISTIC = 24.0
 _PENALTY, _NEWTON_STEPS = 0.1, 25
+# There are more words than texts, so a word without clear evidence is held near zero, or it would learn label noise.
+_DOUBTFUL_PENALTY = 100.0
 _MAKE_UP_FEATURES = 15
+_CHUNK_WORDS = 1 << 15
 
 
 @dataclass(frozen=True)
 class TextClassifier:
-    """For each of the ``targets``, a column of ``weights`` and the share of positive labels among the ``priors``."""
+    """For each of the ``targets``, a column of ``weights`` and the share of positive labels among the ``priors``.
+
+    The weights of the make-up come first, then one for each of the ``words``. Both arrays are broadcast.
+    """
 
     targets: tuple[str, ...]
     priors: tuple[float, ...]
-    words: np.ndarray
-    weights: np.ndarray
+    words: Broadcast
+    weights: Broadcast
 
     def log_odds(self, text: Column) -> Column:
         """A struct with the log odds of each target."""
 
         def judge(texts: pa.Array) -> pa.Array:
-            return arrays.struct_column(**dict(zip(self.targets, self.weights.T @ _features(texts, self.words).T)))
+            features = _Features.of(_describe(texts), self.words.value)
+            return arrays.struct_column(**dict(zip(self.targets, map(features.times, self.weights.value.T))))
 
         return batch_function(judge, ", ".join(f"{target} double" for target in self.targets))(valid_text(text))
 
@@ -51,44 +59,20 @@ def fit_text_classifier(
     known = labels.select("doc_id", *targets).dropna("all", subset=list(targets)).groupBy("doc_id").agg(*means)
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_size)
     texts = docs.select("doc_id", valid_text(F.col("text")).alias("text")).join(F.broadcast(chosen), "doc_id")
-    with Workspace(docs.sparkSession, "classifier") as work:
-        tasks = work.spark.sparkContext.defaultParallelism
-        sample = work.table(texts.groupBy("text").agg(*means).repartition(tasks, "text"))
-        words = _telling_words(sample, targets)
-
-        def describe(column: pa.Array) -> pa.Array:
-            features = _features(column, words)
-            return arrays.list_column(features.ravel(), np.arange(len(column) + 1) * features.shape[1])
-
-        examples = sample.select(batch_function(describe, "array<float>")("text").alias("features"), *targets).toArrow()
-    features = pc.list_flatten(examples["features"]).to_numpy().reshape(-1, _MAKE_UP_FEATURES + len(words))
-    priors, weights = zip(*(_fit_logistic(features, examples[target].to_numpy()) for target in targets))
-    return TextClassifier(tuple(targets), priors, words, np.column_stack(weights))
-
-
-def _distinct_words(texts: pa.Array) -> pa.Array:
-    words, bounds = plain_words(texts)
-    return pa.array([arrays.sorted_distinct(row) for row in np.split(words.view(np.int64), bounds[1:-1])])
-
-
-def _telling_words(sample: DataFrame, targets: Sequence[str]) -> np.ndarray:
-    """The hashes of the words in whose texts some label is most clearly more or less frequent than in all."""
-    rates = sample.agg(*((F.zeroifnull(F.sum(target)) + 1) / (F.count(target) + 2) for target in targets)).first()
-
-    def statistic(target: str, rate: float) -> Column:
-        texts, positive = F.count(target), F.zeroifnull(F.sum(target))
-        cells = (positive, texts * rate), (texts - positive, texts * (1 - rate))
-        return 2 * sum(F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0) for seen, expected in cells)
-
-    listed = sample.select(*targets, batch_function(_distinct_words, "array<long>")("text").alias("words"))
-    strength = F.greatest(F.lit(0.0), *map(statistic, targets, rates)).alias("strength")
-    scored = listed.select(*targets, F.explode("words").alias("word")).groupBy("word").agg(strength)
-    best = scored.where(F.col("strength") >= _MIN_STATISTIC).orderBy(F.desc("strength"), "word")
-    return np.array([row.word for row in best.limit(MAX_TELLING_WORDS).collect()], np.int64).view(np.uint64)
-
-
-def _features(texts: pa.Array, telling: np.ndarray) -> np.ndarray:
-    """A constant, length, shares of kinds of characters, variety of words, and which telling words occur."""
+    context = prepare(docs.sparkSession).sparkContext
+    sample = texts.groupBy("text").agg(*means).repartition(context.defaultParallelism, "text")
+    describe = batch_function(_describe, "make_up array<float>, words array<long>")
+    examples = sample.select(describe("text").alias("described"), F.xxhash64("text").alias("order"), *targets).toArrow()
+    examples = examples.sort_by("order")
+    described = examples["described"].combine_chunks()
+    words = pc.unique(described.field("words").flatten()).to_numpy()
+    features = _Features.of(described, words)
+    priors, weights = zip(*(_fit_target(features, examples[target].to_numpy()) for target in targets))
+    return TextClassifier(tuple(targets), priors, context.broadcast(words), context.broadcast(np.column_stack(weights)))
+
+
+def _describe(texts: pa.Array) -> pa.Array:
+    """Each text's distinct ``words``, and its ``make_up``: a constant, length, kinds of characters and variety."""
     (content, bounds), (words, word_bounds) = arrays.flat_bytes(texts), plain_words(texts)
     sizes, counts, rows = np.diff(bounds), np.diff(word_bounds), arrays.rows_of(word_bounds)
     capitals, digits, blanks = between(content, "A", "Z"), between(content, "0", "9"), content <= ord(" ")
@@ -96,31 +80,129 @@ def _features(texts: pa.Array, telling: np.ndarray) -> np.ndarray:
     symbols = (content < 0x80) & ~(between(content, "a", "z") | capitals | digits | blanks | stops)
     kinds = capitals, digits, stops, symbols, content == ord("\n")
     shares = [np.diff(np.searchsorted(np.flatnonzero(kind), bounds)) / np.maximum(sizes, 1) for kind in kinds]
-    keyed = arrays.sorted_distinct(rows << 32 | (words >> np.uint64(32)).view(np.int64))
-    shares.append(1 - np.bincount(keyed >> 32, minlength=len(texts)) / np.maximum(counts, 1))
-    present = np.zeros((len(texts), len(telling)), np.float32)
-    found = pc.index_in(words, pa.array(telling)).fill_null(-1).to_numpy()
-    present[rows[found >= 0], found[found >= 0]] = 1
+    numbered = pc.dictionary_encode(words.view(np.int64))
+    keyed = arrays.sorted_distinct(rows << 32 | numbered.indices.to_numpy())
+    distinct = np.bincount(keyed >> 32, minlength=len(texts))
+    shares.append(1 - distinct / np.maximum(counts, 1))
     lengths = np.log1p(counts), np.log1p(sizes / np.maximum(counts, 1))
-    return np.column_stack([np.ones(len(texts)), *lengths, *shares, *np.sqrt(shares), present]).astype(np.float32)
+    make_up = np.column_stack([np.ones(len(texts)), *lengths, *shares, *np.sqrt(shares)]).astype(np.float32)
+    return arrays.struct_column(
+        make_up=arrays.list_column(make_up.ravel(), np.arange(len(texts) + 1) * _MAKE_UP_FEATURES),
+        words=arrays.list_column(numbered.dictionary.take(keyed & 0xFFFFFFFF), arrays.bounds_of(distinct)),
+    )
+
+
+@dataclass(frozen=True)
+class _Features:
+    """A matrix with a row per text: its ``make_up``, then a sparse 0/1 column for each of ``width`` words."""
+
+    make_up: np.ndarray
+    columns: np.ndarray
+    bounds: np.ndarray
+    width: int
+
+    @classmethod
+    def of(cls, described: pa.Array, vocabulary: np.ndarray) -> "_Features":
+        make_up = described.field("make_up").flatten().to_numpy().reshape(-1, _MAKE_UP_FEATURES)
+        words, bounds = arrays.flat_values(described.field("words"))
+        found = pc.index_in(words, pa.array(vocabulary)).fill_null(-1).to_numpy()
+        bounds = bounds - np.searchsorted(np.flatnonzero(found < 0), bounds)
+        return cls(make_up.astype(np.float64), found[found >= 0].astype(np.intp), bounds, len(vocabulary))
+
+    @cached_property
+    def chunks(self) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The rows that have words, with their columns and bounds, in runs that fit the processor's cache."""
+        rows = np.flatnonzero(np.diff(self.bounds))
+        bounds = np.append(self.bounds[rows], len(self.columns))
+        return [
+            (rows[first:end], self.columns[bounds[first] : bounds[end]], bounds[first : end + 1] - bounds[first])
+            for first, end in pairwise(arrays.run_bounds(bounds[:-1] // _CHUNK_WORDS))
+        ]
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        product = self.make_up @ weights[:_MAKE_UP_FEATURES]
+        for rows, columns, bounds in self.chunks:
+            product[rows] += np.add.reduceat(weights[_MAKE_UP_FEATURES:].take(columns), bounds[:-1])
+        return product
+
+    def column_sums(self, per_text: np.ndarray) -> np.ndarray:
+        return np.concatenate([per_text @ self.make_up, self.word_sums(per_text)])
+
+    def word_sums(self, per_text: np.ndarray) -> np.ndarray:
+        sums = np.zeros(self.width)
+        for rows, columns, bounds in self.chunks:
+            np.add.at(sums, columns, np.repeat(per_text[rows], np.diff(bounds)))
+        return sums
+
+
+def _fit_target(features: _Features, labels: np.ndarray) -> tuple[float, np.ndarray]:
+    """The smoothed share of positive labels, and a weight for every feature.
+
+    A word is telling, and gets the light penalty, if its texts have clearly more or fewer positive labels than the
+    last fit expects. The overall share is no fair measure, as one large group of like texts distorts it.
+    """
+    known, labels = (~np.isnan(labels)).astype(np.float64), np.nan_to_num(labels)
+    prior = float((labels.sum() + 1) / (known.sum() + 2))
+    texts, positive = features.word_sums(known), features.word_sums(labels)
+
+    def surprising(expected: np.ndarray) -> np.ndarray:
+        cells = np.maximum([(positive, expected), (texts - positive, texts - expected)], 1e-9)
+        return 2 * sum(seen * np.log(seen / due) for seen, due in cells) >= _MIN_STATISTIC
 
+    telling, weights = np.zeros(features.width, bool), np.zeros(_MAKE_UP_FEATURES + features.width)
+    while True:
+        light = np.pad(telling, (_MAKE_UP_FEATURES, 0), constant_values=True)
+        weights = _fit_logistic(features, labels, known, np.where(light, _PENALTY, _DOUBTFUL_PENALTY), weights)
+        added = surprising(features.word_sums(known * _chances(features.times(weights)))) & ~telling
+        if not added.any():
+            return prior, weights
+        telling |= added
 
-def _fit_logistic(features: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
-    """The smoothed share of positive labels, and weights by Newton's method under a ridge penalty."""
-    features, labels = features[~np.isnan(labels)].astype(np.float64), labels[~np.isnan(labels)]
+
+def _fit_logistic(
+    features: _Features, labels: np.ndarray, known: np.ndarray, penalties: np.ndarray, weights: np.ndarray
+) -> np.ndarray:
+    """Improve ``weights`` on the ``known`` labels by Newton's method, under a ridge penalty for each feature."""
 
     def loss(weights: np.ndarray) -> float:
-        logits = features @ weights
-        return np.sum(np.logaddexp(0, logits) - labels * logits) + _PENALTY * weights @ weights / 2
+        logits = features.times(weights)
+        return np.sum(known * np.logaddexp(0, logits) - labels * logits) + np.sum(penalties * weights**2) / 2
 
-    weights = np.zeros(features.shape[1])
     for _ in range(_NEWTON_STEPS):
-        chances = (1 + np.tanh(features @ weights / 2)) / 2
-        curvature = features.T * (chances * (1 - chances)) @ features + _PENALTY * np.eye(len(weights))
-        step = np.linalg.solve(curvature, features.T @ (chances - labels) + _PENALTY * weights)
+        chances = known * _chances(features.times(weights))
+        gradient = features.column_sums(chances - labels) + penalties * weights
+        step = _newton_step(features, chances * (1 - chances), penalties, gradient)
         if np.abs(step).max() < 1e-4:
             break
-        while loss(weights - step) > loss(weights):
+        current = loss(weights)
+        while loss(weights - step) > current:
             step /= 2
-        weights -= step
-    return float((labels.sum() + 1) / (len(labels) + 2)), weights
+        weights = weights - step
+    return weights
+
+
+def _newton_step(features: _Features, variances: np.ndarray, penalties: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+    """Divide the gradient by the curvature, which is too large to be built, by conjugate gradients.
+
+    The preconditioner is the curvature itself for the make-up, and its diagonal for the words.
+    """
+    block = features.make_up.T * variances @ features.make_up + np.diag(penalties[:_MAKE_UP_FEATURES])
+    inverse, diagonal = np.linalg.inv(block), features.word_sums(variances) + penalties[_MAKE_UP_FEATURES:]
+
+    def precondition(vector: np.ndarray) -> np.ndarray:
+        return np.concatenate([inverse @ vector[:_MAKE_UP_FEATURES], vector[_MAKE_UP_FEATURES:] / diagonal])
+
+    step, residual, direction = np.zeros(len(gradient)), gradient, precondition(gradient)
+    error = first_error = np.sum(residual * direction)
+    while error > first_error / 100:
+        curved = features.column_sums(variances * features.times(direction)) + penalties * direction
+        length = error / np.sum(direction * curved)
+        step, residual = step + length * direction, residual - length * curved
+        eased, previous = precondition(residual), error
+        error = np.sum(residual * eased)
+        direction = eased + error / previous * direction
+    return step
+
+
+def _chances(logits: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(logits / 2)) / 2

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from auditmarts.llm.quality import combine_with_sites, judge_documents
 from auditmarts.llm.queries import corpus_table, document_quality
 from auditmarts.sources.inputs import literal_rows
-from tests.llm.corpora import prose, read_table, with_clashes
+from tests.llm.corpora import edited, prose, read_table, with_clashes
 from tests.support import rows_of
 
 
@@ -61,3 +61,17 @@ def test_held_out_accuracy(spark, data_root):
 def test_the_query_judges_every_document(spark, small_dir):
     expected = sorted((row["doc_id"],) for row in read_table(small_dir, "documents"))
     assert rows_of(document_quality(spark, small_dir).where("keep IS NOT NULL"), "doc_id") == expected
+
+
+@pytest.mark.parametrize("copies_are_toxic", [0, 1])
+def test_near_copies_with_a_third_of_the_labels_hide_no_insult(spark, copies_are_toxic):
+    def text(number: int, insults: bool) -> str:
+        return f"{prose(number, 30)} {'grobnik' if insults else 'melodin'}{'abcdefghij'[number // 20 % 10]}"
+
+    rows = [(text(number, number % 20 == 0), 1, int(number % 20 == 0)) for number in range(1600)]
+    rows += [(edited(prose(0, 361, "bb"), seed, 3), 0, copies_are_toxic) for seed in range(800)]
+    labels = [(doc_id, *row[1:]) for doc_id, row in enumerate(rows)]
+    docs = [(doc_id, "h", "/", row[0]) for doc_id, row in enumerate(rows)]
+    docs += [(number, "h", "/", text(number, number % 20 == 0)) for number in range(3000, 4000)]
+    flagged = rows_of(judged(spark, docs, labels).where("doc_id >= 3000 AND is_toxic"), "doc_id")
+    assert len(flagged) == 50 and all(doc_id % 20 == 0 for (doc_id,) in flagged)
