@@ -75,10 +75,25 @@ def csv_typed(text: Column, target: T.DataType) -> Column:
     return F.when(matches_whole(text, pattern), text.try_cast(target))
 
 
-def json_objects(text: Column) -> Column:
-    """The elements, as variants, of text that is exactly one complete array of objects; null for any other text."""
-    elements = F.try_variant_get(F.try_parse_json(_enveloped(text)), "$.records", "array<variant>")
-    return F.when(F.forall(elements, lambda element: F.schema_of_variant(element).startswith("OBJECT")), elements)
+def json_variant(text: Column) -> Column:
+    """Parse text that should be an array of any objects, for ``json_holds_objects`` and ``json_objects``.
+
+    The text is set inside an array, before a mark that takes the second place only after exactly one value.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_REACHED_END}"]')))
+
+
+def json_holds_objects(variant: Column) -> Column:
+    """Whether the text was exactly one complete array of objects; never null."""
+    reached_end = F.try_variant_get(variant, "$[1]", "string") == _REACHED_END
+    # Only an object can become a struct, and for a struct without fields none of its values is converted.
+    shapes = F.try_variant_get(variant, "$[0]", "array<struct<>>")
+    return F.coalesce(reached_end & F.forall(shapes, F.isnotnull), F.lit(False))
+
+
+def json_objects(variant: Column, target: T.DataType) -> Column:
+    """The objects, as an array of ``target``, where ``json_holds_objects``; a value that doesn't fit is an error."""
+    return F.variant_get(variant, "$[0]", T.ArrayType(target).json())
 
 
 def _enveloped(text: Column) -> Column:

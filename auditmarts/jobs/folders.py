@@ -5,13 +5,14 @@ import logging
 import re
 from typing import NamedTuple
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import DataType, StringType, StructType, VariantType
 
 from auditmarts.functions.columns import column_named, computed_once
 from auditmarts.functions.dates import is_slashed_date
-from auditmarts.functions.records import json_objects
+from auditmarts.functions.records import json_holds_objects, json_objects, json_variant
 from auditmarts.jobs.outcome import Outcome
 from auditmarts.operators.conform import clean_text
 from auditmarts.sources.csv_files import parse_csv_records, read_csv_records
@@ -67,29 +68,44 @@ def convert_json_folder(
     A file that is anything but one complete array of objects gives no rows and goes to ``quarantine``. Without a
     ``schema``, columns and types come from all objects; with one, a value that doesn't fit fails the conversion.
     A failure, or the lack of any matching file, keeps the previous export.
+
+    Given a ``schema``, each file is parsed once, straight into the export. That pass notes the names of the
+    unreadable files, and only those are opened again.
     """
     require_matching_file(export.spark, folder, pattern)
-    files = read_whole_files(export.spark, folder, pattern)
-    parsed = files.select("*", computed_once(json_objects(F.col("content")).alias("objects")))
-    damage = F.when(F.col("objects").isNull(), F.struct("file_path", "content"))
-    contents = parsed.select(damage.alias("damage"), F.explode_outer("objects").alias("object"))
-    with materialized(contents, "json-objects") as read:
-        unreadable = quarantine.replace(read.dropna(subset="damage").select("damage.*"))
-        objects, watch = read.where(F.col("object").isNotNull()), Observation()
-        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema or _common_schema(objects)
-        rows = clean_text(objects.select(F.col("object").cast(schema).alias("row")).select("row.*"))
-        texts = [field.name for field in schema if field.dataType == StringType()]
-        slashed = F.array(*(F.count_if(is_slashed_date(column_named(name))) for name in texts)).cast("array<long>")
-        row_count = export.replace(rows.observe(watch, F.to_json(slashed).alias("slashed")))
+    files, damage, watch = read_whole_files(export.spark, folder, pattern), Observation(), Observation()
+    parsed = files.select("*", computed_once(json_variant(F.col("content")).alias("variant")))
+    judged = parsed.withColumn("intact", json_holds_objects(F.col("variant")))
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema or _common_schema(judged)
+
+    damaged = F.collect_list(F.when(~F.col("intact"), F.col("file_path")))
+    objects = _objects(judged.observe(damage, F.to_json(damaged).alias("paths")), schema)
+    rows = clean_text(objects.select("object.*"))
+    texts = [field.name for field in schema if field.dataType == StringType()]
+    slashed = F.array(*(F.count_if(is_slashed_date(column_named(name))) for name in texts)).cast("array<long>")
+    try:
+        with export.replacing(rows.observe(watch, F.to_json(slashed).alias("slashed"))) as row_count:
+            unreadable = quarantine.replace(files.where(F.col("file_path").isin(json.loads(damage.get["paths"]))))
+    except Exception as error:
+        # A pass that broke off hasn't seen every file.
+        quarantine.replace(judged.where(~F.col("intact")).select(files.columns))
+        if isinstance(error, SparkRuntimeException) and error.__context__:
+            # Callers get a value that doesn't fit as a Py4JJavaError, like a failed read or write.
+            raise error.__context__ from None
+        raise
     counts = json.loads(watch.get["slashed"])
     conversion = Conversion(row_count, unreadable, sorted(name for name, count in zip(texts, counts) if count))
     log.info("%s: %s", export.path, conversion)
     return conversion
 
 
-def _common_schema(objects: DataFrame) -> StructType:
+def _objects(judged: DataFrame, target: DataType) -> DataFrame:
+    return judged.where("intact").select(F.explode(json_objects(F.col("variant"), target)).alias("object"))
+
+
+def _common_schema(judged: DataFrame) -> StructType:
     """Values of mixed or unknown type become text. Parquet needs a column, so without any key there is ``value``."""
-    (described,) = objects.agg(F.schema_of_variant_agg("object")).first()
+    (described,) = _objects(judged, VariantType()).agg(F.schema_of_variant_agg("object")).first()
     if described in (None, "VOID", "OBJECT<>"):
         return StructType().add("value", "string")
     return StructType.fromDDL(re.sub(r"\b(VOID|VARIANT)(?=[,>])", "STRING", described).replace("OBJECT<", "STRUCT<"))

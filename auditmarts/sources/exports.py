@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +44,12 @@ class Export:
         The rows are written beside it and swapped in by renaming, so a failure keeps the previous export. That
         one moves to the sibling folder ``_superseded``. A folder that holds anything but an export is refused.
         """
+        with self.replacing(rows) as row_count:
+            return row_count
+
+    @contextmanager
+    def replacing(self, rows: DataFrame) -> Iterator[int]:
+        """Like ``replace``, but the written rows are swapped in only once the ``with`` block has succeeded."""
         present = self._folder.children()
         if present and _SCHEMA_FILE not in present:
             raise FileExistsError(f"{self.path} holds files that are no export")
@@ -51,10 +59,10 @@ class Export:
             counted = rows.observe(observed, F.count(F.lit(1)).alias("row_count"))
             counted.write.save(draft.uri, self.file_format, **FORMAT_OPTIONS[self.file_format])
             (draft / _SCHEMA_FILE).create_text(rows.schema.json())
+            yield observed.get["row_count"]
         except Exception:
             draft.remove()
             raise
         if self._folder.exists():
             self._folder.move_to(parent / SUPERSEDED / f"{self.path.rpartition('/')[2]}-{uuid.uuid4().hex}")
         draft.move_to(self._folder)
-        return observed.get["row_count"]

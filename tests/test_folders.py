@@ -4,6 +4,7 @@ import csv
 import io
 import random
 from decimal import Decimal
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +13,7 @@ from py4j.protocol import Py4JJavaError
 from auditmarts.jobs.folders import convert_json_folder, load_csv_folder
 from auditmarts.plans import landing
 from auditmarts.sources.csv_files import read_csv_records
-from tests.support import rows_of, table
+from tests.support import plan_of, rows_of, table
 
 DAMAGED_JSON = ['[{"id":1}],"x":1', '[{"id":2}],"records":[{"id":3}]', "[] []"]
 DAMAGED_JSON += ['[{"id":4}', '{"id":5}', '[{"id":6},null]']
@@ -81,6 +82,42 @@ def test_json_arrays_become_a_cleaned_export_and_other_files_are_set_aside(wareh
     assert convert_json_folder(str(folder), export, quarantine, pattern=r"7\.json") == (0, 0, [])
 
 
+def test_json_files_are_parsed_once_straight_into_the_export(spark, warehouse, folder, monkeypatch):
+    (folder / "whole.json").write_text('[{"id":1},{}]')
+    (folder / "cut.json").write_text('[{"id":2}')
+    plans, frame = [], type(spark.range(0))
+    writer = frame.write.fget
+    monkeypatch.setattr(frame, "write", property(lambda rows: plans.append(plan_of(rows)) or writer(rows)))
+    export, quarantine = warehouse.export("t"), warehouse.control.table("unreadable")
+    assert convert_json_folder(str(folder), export, quarantine, schema="id int") == (2, 1, [])
+    assert [plan.count("parseJson") + plan.count("jsonObjectKeys") for plan in plans] == [1, 0]
+
+
+def test_only_exactly_one_array_of_objects_gives_rows(warehouse, folder):
+    damaged = ['[{"id":1}]]', '[{"id":1}],[]', '[{"id":1}],"end"]', '[[{"id":1}]', '[[{"id":1}]]', " ", "null", '"[]"']
+    damaged += ['[{"id":"no number"},1]', '["{}"]', '[{"id":1},]', '[{"id":1,"id":2}]', "[{'id':1}]", '[{"id":1}],"']
+    for number, text in enumerate([*damaged, ' [{"id":7,"more":{"a":[1]}}]\n']):
+        (folder / f"{number:02d} +%.json").write_text(text)
+    export, quarantine = warehouse.export("t"), warehouse.control.table("unreadable")
+    assert convert_json_folder(str(folder), export, quarantine, schema="id int") == (1, len(damaged), [])
+    assert rows_of(export.read()) == [(7,)]
+    assert rows_of(quarantine.read()) == [(f"{number:02d} +%.json", text) for number, text in enumerate(damaged)]
+
+
+def test_a_failed_conversion_still_names_unreadable_files_and_keeps_the_export(warehouse, folder, monkeypatch):
+    export, quarantine = warehouse.export("t"), warehouse.control.table("unreadable")
+    (folder / "whole.json").write_text('[{"id":1,"note":"x"}]')
+    convert_json_folder(str(folder), export, quarantine, schema="id int")
+    (folder / "cut.json").write_text("[")
+    with pytest.raises(Py4JJavaError, match="INVALID_VARIANT_CAST"):
+        convert_json_folder(str(folder), export, quarantine, schema="note int")
+    assert rows_of(quarantine.read()) == [("cut.json", "[")]
+    monkeypatch.setattr(quarantine, "replace", Mock(side_effect=OSError))
+    with pytest.raises(OSError):
+        convert_json_folder(str(folder), export, quarantine, schema="note string")
+    assert pq.read_table(export.path).to_pydict() == {"id": [1]}
+
+
 def test_staged_extracts_with_anything_after_their_array_give_no_rows(spark):
     files = [("extract/T/auditee.json", text) for text in DAMAGED_JSON]
     staged = table(spark, "staged_records", "file_path, content", *files)
