@@ -19,6 +19,7 @@ from auditmarts.session import concurrently
 from auditmarts.settings import REPORTING_DAY
 from auditmarts.sources.inputs import InputFolder, Tables
 from auditmarts.sources.published import Draft
+from auditmarts.sources.storage import materialize
 from auditmarts.sources.warehouse import Warehouse, publish_all
 
 log = logging.getLogger(__name__)
@@ -117,7 +118,7 @@ def status_timing_refresh(
     sources, warehouse = InputFolder(spark, data_dir), Warehouse(spark, output_dir)
     dimensions = {
         "entity_master_list": organisation.list_active_entities(sources["audit_universe"]),
-        "auditing_to_division": organisation.link_audits_to_divisions(sources),
+        "auditing_to_division": materialize(organisation.link_audits_to_divisions(sources), "bridge"),
     }
     outcome = refresh_timing_mart(sources, dimensions, warehouse, day, gate_transitions)
     failed, repeated = outcome.failed, F.lit(outcome.figures["repeated_transitions"]).cast("long")

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from auditmarts.functions.columns import map_value
+from auditmarts.functions.columns import computed_once, map_value
 from auditmarts.functions.text import full_name
 from auditmarts.operators.checks import check_unique_key, group_sizes, largest_first
 from auditmarts.operators.joins import lookup, salted_lookup
@@ -54,21 +54,36 @@ def count_transitions(
 
     Repeats are counted while the log is still narrow, before it is multiplied by the entities of each
     audit. The wide rows are shuffled only where they may coincide with another audit's, that is, where
-    the audit is unknown or has no number of its own.
+    the audit is unknown or has no number of its own. One shuffle by audit serves both the count and the
+    join; only rows without an audit, and audits with very many rows or entities, are spread more finely.
+    ``bridge`` is read more than once, so it should be a stored table.
     """
     log = sources["wal_state_log"]
+    heavy = heavy_audits(log, heavy)
+    ordinary = _is_ordinary([*heavy, *heavy_keys(bridge, "auditing_id")])
     named = lookup(log, _names(sources["auditor"], "auditor_id", "auditor"), "auditor_id")
-    changes = group_sizes(named, ["auditing_id", "auditor", "from_status", *CHANGE_ORDER])
-    audited = materialize(_audited_entities(sources, bridge, master_list), "audited-entities")
-    located = salted_lookup(changes, audited, "auditing_id", heavy_audits(log, heavy), CHANGE_ORDER)
+    change = ["auditing_id", "auditor", "from_status", *CHANGE_ORDER]
+    gathered = group_sizes(named.where(ordinary).repartition("auditing_id"), change)
+    spread = group_sizes(named.where(~ordinary), change)
+    audited = _audited_entities(sources, bridge, master_list)
+    located = gathered.join(audited.where(ordinary), "auditing_id", "left").unionByName(
+        salted_lookup(spread, audited.where(~ordinary), "auditing_id", heavy, CHANGE_ORDER)
+    )
 
     rank = map_value(F.col("to_status"), {status: rank for rank, status in enumerate(WORKFLOW, 1)})
-    described = located.withColumns({"ws_sort_order": rank * 10, "ws_status_rank": rank})
-    distinctive = F.col("has_own_number").eqNullSafe(True)
+    # If the two filters on this flag were pushed into the joins, each would get shuffles of its own.
+    flagged = located.select("*", computed_once(F.col("has_own_number").eqNullSafe(True).alias("distinctive")))
+    described = flagged.withColumns({"ws_sort_order": rank * 10, "ws_status_rank": rank})
+    distinctive = F.col("distinctive")
     merged = described.where(~distinctive).groupBy(*TRANSITION_COLUMNS).agg(F.sum("row_count").alias("row_count"))
     return described.where(distinctive).select(merged.columns).union(merged)
 
 
+def _is_ordinary(large: Sequence[int]) -> Column:
+    """Whether a row belongs to an audit, and to none of the ``large`` ones; never null."""
+    return F.col("auditing_id").isNotNull() & ~F.col("auditing_id").isin(list(large))
+
+
 def _audited_entities(sources: Tables, bridge: DataFrame, master_list: DataFrame) -> DataFrame:
     """All that the timing input tells about an audit, once for each of its paths and locations."""
     auditing = sources["auditing"]
@@ -82,7 +97,7 @@ def _audited_entities(sources: Tables, bridge: DataFrame, master_list: DataFrame
         (F.col("a_number").isNotNull() & F.col("row_count").isNull()).alias("has_own_number"),
     )
     locations = master_list.select("cc_sort_order", *LOCATION_COLUMNS).distinct()
-    return lookup(lookup(bridge.drop("division"), audits, "auditing_id", "inner"), locations, "cc_sort_order")
+    return lookup(bridge.drop("division"), locations, "cc_sort_order").join(audits, "auditing_id")
 
 
 def _names(auditor: DataFrame, key: str, name: str) -> DataFrame:
@@ -107,10 +122,26 @@ def status_intervals(log: DataFrame, day: date = REPORTING_DAY, heavy: Sequence[
     The last interval is open and ends on ``day``, or on its own start if that is later. The changes of the
     ``heavy`` audits, by default those with very many, are sorted hour by hour in parallel.
     """
-    changes = dated_changes(log).select("auditing_id", *CHANGE_ORDER).distinct()
+    heavy = heavy_audits(log, heavy)
+    intervals = _ordinary_intervals(log, day, heavy)
+    return intervals.unionByName(_heavy_intervals(log, day, heavy)) if heavy else intervals
+
+
+def _ordinary_intervals(log: DataFrame, day: date, heavy: Sequence[int]) -> DataFrame:
+    """One shuffle by audit serves to drop repeats, to order the changes, and for a plain join on the audit."""
+    changes = dated_changes(log).where(_is_ordinary(heavy)).select("auditing_id", *CHANGE_ORDER)
+    return _intervals(changes.repartition("auditing_id").distinct(), day, ())
+
+
+def _heavy_intervals(log: DataFrame, day: date, heavy: Sequence[int]) -> DataFrame:
+    changes = dated_changes(log).where(~_is_ordinary(heavy)).select("auditing_id", *CHANGE_ORDER)
+    return _intervals(changes.distinct(), day, heavy)
+
+
+def _intervals(changes: DataFrame, day: date, heavy: Sequence[int]) -> DataFrame:
     start = F.col("change_date")
     end = F.coalesce(F.col("next.change_date"), F.greatest(start, F.lit(day)))
-    return with_neighbours(changes, "auditing_id", CHANGE_ORDER, _change_block(), heavy_audits(log, heavy)).select(
+    return with_neighbours(changes, "auditing_id", CHANGE_ORDER, _change_block(), heavy).select(
         "auditing_id",
         F.col("position").alias("step_no"),
         F.col("to_status").alias("status"),
@@ -141,7 +172,11 @@ def audit_intervals(sources: Tables, day: date = REPORTING_DAY, heavy: Sequence[
     audits = sources["auditing"].select(
         F.col("id").alias("auditing_id"), F.col("a_number").alias("audit_number"), "audit_type"
     )
-    return salted_lookup(status_intervals(log, day, heavy), audits, "auditing_id", heavy, ["start_date", "metatime"])
+    intervals = _ordinary_intervals(log, day, heavy).join(audits, "auditing_id", "left")
+    if not heavy:
+        return intervals
+    spread, large = _heavy_intervals(log, day, heavy), audits.where(~_is_ordinary(heavy))
+    return intervals.unionByName(salted_lookup(spread, large, "auditing_id", heavy, ["start_date", "metatime"]))
 
 
 def summarise_statuses(intervals: DataFrame) -> DataFrame:
@@ -201,4 +236,4 @@ def status_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _transitions_of(sources: Tables) -> DataFrame:
     master_list = list_active_entities(sources["audit_universe"])
-    return count_transitions(sources, link_audits_to_divisions(sources), master_list)
+    return count_transitions(sources, materialize(link_audits_to_divisions(sources), "bridge"), master_list)

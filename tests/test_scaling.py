@@ -1,6 +1,7 @@
 """What must hold for the plans to work on large and lopsided tables."""
 
 import inspect
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -41,6 +42,19 @@ def largest_share(rows) -> float:
     return max(tasks.value_counts().field("counts").to_pylist()) / len(tasks)
 
 
+def shuffled_rows(rows, *columns: str) -> int:
+    """How many rows with all of ``columns`` are shuffled to compute ``rows``; needs adaptive execution off."""
+
+    def below(node) -> int:
+        carries = node.nodeName() == "Exchange" and set(columns) <= set(node.schema().fieldNames())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if carries else 0
+        return own + sum(below(node.children().apply(number)) for number in range(node.children().size()))
+
+    afresh = rows.select("*")
+    afresh.collect()
+    return below(afresh._jdf.queryExecution().executedPlan())
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_reports_need_no_broadcast_no_cross_join_and_no_python(spark, configure, awkward_dir, name):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
@@ -89,6 +103,40 @@ def test_cutting_up_audits_changes_no_result(spark, awkward_dir, heavy):
         assert_matches_sql(result, sql_definition(name), awkward_dir)
 
 
+@pytest.mark.parametrize("heavy", [[], [0]], ids=["no heavy audit", "one heavy audit"])
+def test_the_timing_mart_gathers_the_changes_of_an_ordinary_audit_once(spark, configure, heavy):
+    configure(AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"})
+    audits = range(1000)
+    changes = [(audit, day, date(2024, 1, day)) for audit in audits for day in range(1, 6)]
+    sources = {
+        "wal_state_log": table(spark, "wal_state_log", "auditing_id, auditor_id, change_date", *changes),
+        "auditing": table(spark, "auditing", "id, a_number", *((audit, f"A{audit}") for audit in audits)),
+        "auditor": table(spark, "auditor", "id, lastname", (1, "x")),
+    }
+    links = [(audit, "p", "d") for audit in audits]
+    bridge = literal_rows(spark, links, "auditing_id long, cc_sort_order string, division string")
+    master_list = table(spark, "audit_universe", "cc_sort_order, city", ("p", "c"))
+    transitions = timing.count_transitions(sources, bridge, master_list, heavy)
+    intervals = timing.audit_intervals(sources, heavy=heavy)
+    assert transitions.count() == intervals.count() == len(changes)
+    assert shuffled_rows(intervals, "metatime") == pytest.approx(len(changes), rel=0.01)
+    assert shuffled_rows(transitions, "metatime") == pytest.approx(2 * len(changes), rel=0.01)
+    assert shuffled_rows(transitions, "auditing_id", "city") == pytest.approx(len(audits), rel=0.2)
+
+
+def test_the_transitions_of_a_hot_audit_and_of_no_audit_are_spread_over_tasks(spark, configure):
+    configure(AS_IF_LARGE)
+    saved = F.timestamp_seconds(F.col("id") * 60).cast("timestamp_ntz")
+    log = lopsided(spark).select(F.when(F.col("id") % 3 != 1, F.col("k")).alias("auditing_id"), saved.alias("metatime"))
+    sources = {
+        "wal_state_log": log.unionByName(table(spark, "wal_state_log"), allowMissingColumns=True),
+        "auditing": table(spark, "auditing", "id, a_number", (1, "A1")),
+        "auditor": table(spark, "auditor"),
+    }
+    bridge = literal_rows(spark, [(1, "p", "d")], "auditing_id long, cc_sort_order string, division string")
+    assert largest_share(timing.count_transitions(sources, bridge, table(spark, "audit_universe"))) < 1 / 6
+
+
 def test_the_findings_of_a_wide_audit_are_not_multiplied_by_its_units(spark):
     links = lopsided(spark, 3000).select(F.col("k").alias("auditing_id"), (F.col("id") % 500).alias("planning_unit_id"))
     assert repeats.list_venues(links.distinct(), wide=[1]).where("auditing_id = 1").count() == 1
